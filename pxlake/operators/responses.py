@@ -60,29 +60,33 @@ def response_context(store: Store) -> DataFrame:
         F.array_size(J.get_arr(F.col("v"), "$.item")).cast("int").alias("item_count"))
 
 
+def _node_struct(x, path, depth: int):
+    return F.struct(x.alias("node"), J.get_str(x, "$.linkId").alias("link_id"),
+                    path.alias("path"), F.lit(depth).alias("depth"))
+
+
+def _expand_level(depth: int):
+    """Lambda mapping a parent node to its children's node structs at ``depth``."""
+    def children(p):
+        return F.transform(_children(p["node"]), lambda x: _node_struct(
+            x, F.concat(p["path"], F.lit("/"), F.coalesce(J.get_str(x, "$.linkId"), F.lit(""))),
+            depth))
+    return children
+
+
 def with_item_nodes(df: DataFrame, body: str = "v", max_depth: int = MAX_ITEM_DEPTH) -> DataFrame:
     """Add ``nodes``: array<struct<node, link_id, path, depth>> in breadth-first order.
 
     Rows whose items nest deeper than ``max_depth`` fail the job.
     """
-    def node_struct(x, path, depth):
-        link = J.get_str(x, "$.linkId")
-        return F.struct(x.alias("node"), link.alias("link_id"), path.alias("path"),
-                        F.lit(depth).alias("depth"))
-
     top = F.coalesce(J.get_arr(F.col(body), "$.item"), _empty_variant_array())
     out = df.withColumn("_lvl1", F.transform(
-        top, lambda x: node_struct(x, F.coalesce(J.get_str(x, "$.linkId"), F.lit("")), 1)))
+        top, lambda x: _node_struct(x, F.coalesce(J.get_str(x, "$.linkId"), F.lit("")), 1)))
     names = ["_lvl1"]
     for depth in range(2, max_depth + 1):
         prev = names[-1]
         name = f"_lvl{depth}"
-        out = out.withColumn(name, F.flatten(F.transform(
-            F.col(prev), lambda p, d=depth: F.transform(
-                _children(p["node"]),
-                lambda x: node_struct(x, F.concat(p["path"], F.lit("/"),
-                                                  F.coalesce(J.get_str(x, "$.linkId"), F.lit(""))),
-                                      d)))))
+        out = out.withColumn(name, F.flatten(F.transform(F.col(prev), _expand_level(depth))))
         names.append(name)
     too_deep = F.exists(F.col(names[-1]), lambda p: F.size(_children(p["node"])) > 0)
     out = out.filter(F.when(too_deep, F.raise_error(F.lit(
