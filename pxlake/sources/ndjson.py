@@ -38,7 +38,7 @@ def read_ndjson_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Lines with cleaned text, parsed body, type, id and reject reason (NULL if valid)."""
-    clean = F.regexp_replace(F.regexp_replace(F.col("line"), "^﻿", ""), r"\s+$", "")
+    clean = F.regexp_replace(F.regexp_replace(F.col("line"), "^\ufeff", ""), r"\s+$", "")
     df = lines.select("file_name", "line_no", clean.alias("text"))
     df = df.filter(F.col("text").rlike(r"\S"))
     v = J.parse(F.col("text"))
