@@ -143,9 +143,8 @@ class FactMaintainer:
             present = {r[0] for r in staged.select("bucket").distinct().collect()}
             emptied = [b for b in touched if b not in present]
             for b in emptied:
-                empty = spark.read.parquet(self.path(name)).filter(F.lit(False))
                 target = f"{self.path(name)}/bucket={b}"
-                empty.drop("bucket").write.mode("overwrite").parquet(target)
+                staged.filter(F.lit(False)).drop("bucket").write.mode("overwrite").parquet(target)
         return spark.read.parquet(self.path(name))
 
 
