@@ -45,6 +45,16 @@ def current_resources(store: Store, types: Iterable[str] | None = None,
     ver = (store.res_ver
            .filter((F.col("res_encoding") == "JSON") & F.col("res_text_vc").isNotNull())
            .select("res_id", "res_ver", "res_encoding", "res_text_vc"))
+    if not few:
+        # Hash-partition the bodies on the join keys: the distribution a
+        # sort-merge join needs anyway, so it adds no shuffle at scale, and it
+        # keeps the CPU-heavy JSON work spread over many tasks even when a
+        # snapshot is one large file or adaptive execution broadcasts the
+        # registry side.
+        # A fixed count (the session's shuffle partitions) keeps adaptive
+        # execution from merging these CPU-bound partitions by byte size.
+        parts = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
+        ver = ver.repartition(parts, "res_id", "res_ver")
     return (reg.join(ver, ["res_id", "res_ver"], "inner")
             .select("res_id", "res_type", "res_ver", "res_updated", "res_published",
                     "res_deleted_at", F.col("fhir_id").alias("logical_id"), "res_encoding",
@@ -52,11 +62,17 @@ def current_resources(store: Store, types: Iterable[str] | None = None,
 
 
 def current_parsed(store: Store, types: Iterable[str] | None = None,
-                   few: bool = False) -> DataFrame:
-    """Current resources whose body parses as JSON, with the body as VARIANT ``v``."""
-    return (current_resources(store, types, few)
-            .withColumn("v", J.parse(F.col("res_jsonb")))
-            .filter(F.col("v").isNotNull()))
+                   few: bool = False, require_parseable: bool = True) -> DataFrame:
+    """Current resources with the body as VARIANT ``v``.
+
+    With ``require_parseable`` rows whose body is not valid JSON are dropped;
+    otherwise they keep a NULL ``v``.  The parse is guarded by a registry
+    column so that the optimizer cannot push it below the join, where it
+    would parse the bodies of every resource type.
+    """
+    v = F.when(F.col("res_type").isNotNull(), J.parse(F.col("res_jsonb")))
+    out = current_resources(store, types, few).withColumn("v", v)
+    return out.filter(F.col("v").isNotNull()) if require_parseable else out
 
 
 def newest_per_url(defs: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pxlake.operators.joins import broadcast_if_small
 from pxlake.sources.store import Store
 
 # Deepest item nesting unrolled; deeper items fail the job instead of being lost.
-MAX_ITEM_DEPTH = 12
+MAX_ITEM_DEPTH = 32
 
 CONTEXT_COLUMNS = ["res_id", "res_ver", "qr_id", "res_updated", "authored_ts",
                    "questionnaire_ref", "patient_ref", "encounter_ref", "clinician_ref"]
@@ -37,9 +37,14 @@ def _children(node: Column) -> Column:
     return F.coalesce(J.get_arr(node, "$.item"), _empty_variant_array())
 
 
-def responses(store: Store) -> DataFrame:
-    """Current QuestionnaireResponses with parsed context columns and body ``v``."""
-    qr = current_parsed(store, ["QuestionnaireResponse"])
+def responses(store: Store, require_parseable: bool = True) -> DataFrame:
+    """Current QuestionnaireResponses with parsed context columns and body ``v``.
+
+    ``require_parseable=False`` keeps unparseable bodies with a NULL ``v``;
+    they have no items, so answer-level results are the same without the
+    extra filter.
+    """
+    qr = current_parsed(store, ["QuestionnaireResponse"], require_parseable=require_parseable)
     v = F.col("v")
     return qr.select(
         "res_id", "res_ver", F.col("logical_id").alias("qr_id"), "res_updated", "v",
@@ -60,12 +65,13 @@ def response_context(store: Store) -> DataFrame:
         F.array_size(J.get_arr(F.col("v"), "$.item")).cast("int").alias("item_count"))
 
 
-def _node_struct(x, path, depth: int):
+def _node_struct(x, path, depth):
+    depth = F.lit(depth) if isinstance(depth, int) else depth
     return F.struct(x.alias("node"), J.get_str(x, "$.linkId").alias("link_id"),
-                    path.alias("path"), F.lit(depth).alias("depth"))
+                    path.alias("path"), depth.cast("int").alias("depth"))
 
 
-def _expand_level(depth: int):
+def _expand(depth):
     """Lambda mapping a parent node to its children's node structs at ``depth``."""
     def children(p):
         return F.transform(_children(p["node"]), lambda x: _node_struct(
@@ -77,27 +83,34 @@ def _expand_level(depth: int):
 def with_item_nodes(df: DataFrame, body: str = "v", max_depth: int = MAX_ITEM_DEPTH) -> DataFrame:
     """Add ``nodes``: array<struct<node, link_id, path, depth>> in breadth-first order.
 
-    Rows whose items nest deeper than ``max_depth`` fail the job.
+    One ``aggregate`` walks the levels: its state holds every node so far
+    and the current frontier; each step replaces the frontier by the
+    flattened children of its nodes.  Rows whose items nest deeper than
+    ``max_depth`` fail the job.
     """
     top = F.coalesce(J.get_arr(F.col(body), "$.item"), _empty_variant_array())
-    out = df.withColumn("_lvl1", F.transform(
-        top, lambda x: _node_struct(x, F.coalesce(J.get_str(x, "$.linkId"), F.lit("")), 1)))
-    names = ["_lvl1"]
-    for depth in range(2, max_depth + 1):
-        prev = names[-1]
-        name = f"_lvl{depth}"
-        out = out.withColumn(name, F.flatten(F.transform(F.col(prev), _expand_level(depth))))
-        names.append(name)
-    too_deep = F.exists(F.col(names[-1]), lambda p: F.size(_children(p["node"])) > 0)
-    out = out.filter(F.when(too_deep, F.raise_error(F.lit(
-        f"response items nest deeper than {max_depth} levels; raise max_depth")))
-        .otherwise(F.lit(True)))
-    return out.withColumn("nodes", F.concat(*[F.col(n) for n in names])).drop(*names)
+    level1 = F.transform(
+        top, lambda x: _node_struct(x, F.coalesce(J.get_str(x, "$.linkId"), F.lit("")), 1))
+    init = F.struct(level1.alias("all"), level1.alias("frontier"))
+
+    def step(acc, depth):
+        nxt = F.flatten(F.transform(acc["frontier"], _expand(depth)))
+        return F.struct(F.concat(acc["all"], nxt).alias("all"), nxt.alias("frontier"))
+
+    walked = F.aggregate(F.sequence(F.lit(2), F.lit(max(max_depth, 2))), init, step)
+    out = df.withColumn("_walk", walked)
+    # The depth check is part of the projection, not a filter, so that the
+    # optimizer cannot push it (and the level walk) below the join.
+    too_deep = F.exists(F.col("_walk.frontier"), lambda p: F.size(_children(p["node"])) > 0)
+    nodes = F.when(too_deep, F.raise_error(F.lit(
+        f"response items nest deeper than {max_depth} levels; raise max_depth"))
+    ).otherwise(F.col("_walk.all"))
+    return out.withColumn("nodes", nodes).drop("_walk")
 
 
 def item_tree(store: Store, max_depth: int = MAX_ITEM_DEPTH) -> DataFrame:
     """One row per item node of every current response, breadth-first numbered."""
-    nodes = with_item_nodes(responses(store).select("res_id", "v"), max_depth=max_depth)
+    nodes = with_item_nodes(responses(store, False).select("res_id", "v"), max_depth=max_depth)
     return (nodes.select("res_id", F.posexplode("nodes").alias("_pos", "n"))
             .select("res_id", (F.col("_pos") + 1).cast("long").alias("node_pos"),
                     F.col("n.depth").cast("int").alias("depth"),
@@ -108,7 +121,7 @@ def item_tree(store: Store, max_depth: int = MAX_ITEM_DEPTH) -> DataFrame:
 
 def answers(store: Store, max_depth: int = MAX_ITEM_DEPTH) -> DataFrame:
     """One row per answer at any depth, with context, node and answer positions."""
-    resp = with_item_nodes(responses(store), max_depth=max_depth)
+    resp = with_item_nodes(responses(store, False), max_depth=max_depth)
     nodes = resp.select(*CONTEXT_COLUMNS, F.posexplode("nodes").alias("_npos", "n"))
     return (nodes.select(*CONTEXT_COLUMNS, (F.col("_npos") + 1).cast("long").alias("node_pos"),
                          F.col("n.link_id").alias("item_linkid"),
@@ -221,7 +234,7 @@ def answer_fact(store: Store, newest_concepts: bool = True,
 
 def flat_answer_fact(store: Store) -> DataFrame:
     """Answers of top-level items only, with the raw concept ordinal; no numbering."""
-    resp = responses(store)
+    resp = responses(store, False)
     top = resp.select("res_id", "qr_id", "authored_ts", "patient_ref", "encounter_ref",
                       "clinician_ref", "questionnaire_ref",
                       F.explode(J.get_arr(F.col("v"), "$.item")).alias("item"))
@@ -309,7 +322,7 @@ def missing_answers(store: Store, required: DataFrame, questionnaire_urls: DataF
 
 def response_narrative(store: Store, mode: str = "NREQ") -> DataFrame:
     """XHTML summary per response: 'linkId: value' lines in answer order."""
-    resp = with_item_nodes(responses(store).select("res_id", "v"))
+    resp = with_item_nodes(responses(store, False).select("res_id", "v"))
 
     def line(n, a):
         kind = answer_kind(a)
