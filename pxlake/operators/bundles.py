@@ -52,7 +52,8 @@ def chunk_assign(df: DataFrame, order: list[Column], size: int, work_path: str)
 
 
 def bundle_name(prefix: str, chunk: Column) -> Column:
-    return F.concat(F.lit(prefix + "_batch_bundle_"), F.lpad(chunk.cast("string"), 3, "0"),
+    """``{prefix}_batch_bundle_{chunk:03d}.json``; numbers past 999 keep all their digits."""
+    return F.concat(F.lit(prefix + "_batch_bundle_"), F.format_string("%03d", chunk),
                     F.lit(".json"))
 
 

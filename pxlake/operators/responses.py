@@ -94,8 +94,11 @@ def with_item_nodes(df: DataFrame, body: str = "v", max_depth: int = MAX_ITEM_DE
     init = F.struct(level1.alias("all"), level1.alias("frontier"))
 
     def step(acc, depth):
+        # Once a row's tree is exhausted the state passes through unchanged,
+        # so the remaining levels cost a size check instead of an array copy.
         nxt = F.flatten(F.transform(acc["frontier"], _expand(depth)))
-        return F.struct(F.concat(acc["all"], nxt).alias("all"), nxt.alias("frontier"))
+        grown = F.struct(F.concat(acc["all"], nxt).alias("all"), nxt.alias("frontier"))
+        return F.when(F.size(acc["frontier"]) == 0, acc).otherwise(grown)
 
     walked = F.aggregate(F.sequence(F.lit(2), F.lit(max(max_depth, 2))), init, step)
     out = df.withColumn("_walk", walked)

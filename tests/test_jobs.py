@@ -37,6 +37,14 @@ def test_chunks_of_fixed_size(spark):
         B.chunk_assign(df, [F.col("k")], 0, _fresh(spark, "chunks"))
 
 
+def test_bundle_names_keep_every_digit(spark):
+    df = spark.createDataFrame([(1,), (42,), (999,), (1000,), (123456,)], "chunk long")
+    names = [r[0] for r in df.select(B.bundle_name("qr", F.col("chunk"))).collect()]
+    assert names == ["qr_batch_bundle_001.json", "qr_batch_bundle_042.json",
+                     "qr_batch_bundle_999.json", "qr_batch_bundle_1000.json",
+                     "qr_batch_bundle_123456.json"]
+
+
 def test_nps_example(spark):
     from decimal import Decimal
     rows = [(i, "ppnq-q9", 1, Decimal(v), dt.datetime(2024, 3, 10)) for i, v in enumerate([10, 9, 8, 6])]
