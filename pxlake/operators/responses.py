@@ -177,15 +177,30 @@ def answer_kind(a: Column) -> Column:
     return kind
 
 
-def numeric_value(a: Column, ordinal: Column, value_integer: Column, value_decimal: Column,
-                  value_boolean: Column) -> Column:
+def score_keys(a: Column) -> dict[str, Column]:
+    """Which of the keys the score falls back on are present (JSON null counts)."""
+    return {"has_integer": J.has_key(a, "$.valueInteger"),
+            "has_decimal": J.has_key(a, "$.valueDecimal"),
+            "has_boolean": J.has_key(a, "$.valueBoolean")}
+
+
+def score_from_keys(ordinal: Column, value_integer: Column, value_decimal: Column,
+                    value_boolean: Column, has_integer: Column, has_decimal: Column,
+                    has_boolean: Column) -> Column:
     """Concept ordinal, else integer, else decimal, else boolean as 1/0 (null gives 0)."""
     dec = "decimal(38,10)"
     return (F.when(ordinal.isNotNull(), ordinal.cast(dec))
-            .when(J.has_key(a, "$.valueInteger"), value_integer.cast(dec))
-            .when(J.has_key(a, "$.valueDecimal"), value_decimal.cast(dec))
-            .when(J.has_key(a, "$.valueBoolean"),
-                  F.when(value_boolean, F.lit(1)).otherwise(F.lit(0)).cast(dec)))
+            .when(has_integer, value_integer.cast(dec))
+            .when(has_decimal, value_decimal.cast(dec))
+            .when(has_boolean, F.when(value_boolean, F.lit(1)).otherwise(F.lit(0)).cast(dec)))
+
+
+def numeric_value(a: Column, ordinal: Column, value_integer: Column, value_decimal: Column,
+                  value_boolean: Column) -> Column:
+    """Concept ordinal, else integer, else decimal, else boolean as 1/0 (null gives 0)."""
+    keys = score_keys(a)
+    return score_from_keys(ordinal, value_integer, value_decimal, value_boolean,
+                           keys["has_integer"], keys["has_decimal"], keys["has_boolean"])
 
 
 FACT_COLUMNS = ["res_id", "qr_id", "res_updated", "authored_ts", "questionnaire_ref",

@@ -1,29 +1,46 @@
 """Keep the answer fact and the domain trend current while store rows stream in.
 
-New registry rows and version rows arrive as two file streams.  Each
-micro-batch is merged into bucketed state tables (latest registry row per
-resource, every version body), and only the buckets that received rows are
-recomputed and overwritten:
-
-* ``registry`` and ``versions``: store state, partitioned by ``bucket``.
-* ``fact``: the scored answer fact of the responses in each bucket.
-* ``trend_parts``: per bucket, sums and counts per (survey, month, domain).
-
-A version that arrives before its registry row waits in ``versions`` and is
-picked up when the registry row lands in its bucket.  Progress is kept in
-the query's checkpoint; every batch rewrites whole buckets from state, so a
-batch replayed after a failure gives the same tables.
+New registry rows and version rows arrive as two file streams.  The store's
+own rule - a resource's current body is the version its newest registry row
+points at - is kept in two parts:
+
+* **Pairing, in Spark's state store.**  A stream-stream inner join on
+  ``(res_id, res_ver)`` pairs every registry row with the version body it
+  points at, whichever arrives first; the unmatched side waits in the join
+  state (RocksDB when configured, see ``pxlake.session``).  Only bodies that
+  can ever be current enter the join: JSON encoding, a body, and a response
+  or survey-definition resource type.  Each pair is an *image* of the
+  resource under one registry row.
+* **Choosing, on read.**  Every micro-batch appends its own partition
+  (``batch_id=N``) of registry pointers, response answers, response heads,
+  definition images and trend contributions.  Readers take each resource's
+  newest registry row; if it is live, the newest image under exactly that
+  row counts, otherwise nothing does.  A pointer that moves, or a deletion,
+  therefore replaces all answers of a response; a pointer at a version
+  without a usable body leaves the response without answers.
+
+A micro-batch costs work in proportion to its own rows, never a rewrite of
+the state.  A batch replayed after a failure overwrites only its own
+partitions with the same rows, and the query's checkpoint records progress,
+so a restart neither loses nor repeats answers.
+
+Answers are stored with typed values but without the concept lookup; the
+display and score are attached on read from the current definitions, so a
+changed CodeSystem rescoring old answers needs no rebuild.  Trend
+contributions (sums and counts per response, survey, month and domain) are
+computed per batch with the definitions current at that batch; a batch that
+changes definitions recomputes every contribution once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
-                               TimestampType)
+from pyspark.sql.types import (LongType, StringType, StructField, StructType, TimestampType)
 
 from pxlake.operators import metrics as M
 from pxlake.operators import responses as R
+from pxlake.operators.current import DEFINITION_TYPES
 from pxlake.operators.definitions import item_domains
 from pxlake.sources.store import store_from_frames
 
@@ -36,116 +53,176 @@ VERSION_SCHEMA = StructType([
     StructField("res_id", LongType()), StructField("res_ver", LongType()),
     StructField("res_encoding", StringType()), StructField("res_text_vc", StringType())])
 
-EVENT_COLUMNS = ["kind", "res_id", "res_type", "res_ver", "res_updated", "res_published",
-                 "res_deleted_at", "fhir_id", "res_encoding", "res_text_vc"]
+REGISTRY_COLUMNS = [f.name for f in REGISTRY_SCHEMA.fields]
+VERSION_COLUMNS = [f.name for f in VERSION_SCHEMA.fields]
+# A registry row is identified by the resource, its update time and the version it names.
+POINTER_KEY = ["res_id", "res_updated", "res_ver"]
+TRACKED_TYPES = ("QuestionnaireResponse",) + tuple(DEFINITION_TYPES)
 
+# Stored answer columns: the fact's columns that do not depend on definitions,
+# plus what the score needs.
+ANSWER_COLUMNS = ["res_id", "res_ver", "qr_id", "res_updated", "authored_ts", "questionnaire_ref",
+                  "patient_ref", "encounter_ref", "clinician_ref", "item_linkid",
+                  "answer_ordinal", "value_string", "value_integer", "value_decimal",
+                  "value_boolean", "value_datetime", "value_date", "value_coding_system",
+                  "value_code", "own_display", "answer_kind", "has_integer", "has_decimal",
+                  "has_boolean", "answer_json"]
 
-def _events(registry: DataFrame, versions: DataFrame) -> DataFrame:
-    r = registry.select(F.lit("registry").alias("kind"), "res_id", "res_type", "res_ver",
-                        "res_updated", "res_published", "res_deleted_at", "fhir_id",
-                        F.lit(None).cast("string").alias("res_encoding"),
-                        F.lit(None).cast("string").alias("res_text_vc"))
-    v = versions.select(F.lit("version").alias("kind"), "res_id",
-                        F.lit(None).cast("string").alias("res_type"), "res_ver",
-                        F.lit(None).cast("timestamp").alias("res_updated"),
-                        F.lit(None).cast("timestamp").alias("res_published"),
-                        F.lit(None).cast("timestamp").alias("res_deleted_at"),
-                        F.lit(None).cast("string").alias("fhir_id"), "res_encoding", "res_text_vc")
-    return r.unionByName(v)
 
+# ------------------------------------------------------------------ tables
 
-class FactMaintainer:
-    """foreachBatch handler that upserts store state and recomputes touched buckets."""
+def _table(spark: SparkSession, state_dir: str, name: str) -> DataFrame | None:
+    """A state table, or None before its first partition is written."""
+    path = f"{state_dir.rstrip('/')}/{name}"
+    try:
+        return spark.read.parquet(path)
+    except Exception as exc:  # the table's first batch has not been written yet
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+
+
+def _write_batch(df: DataFrame, state_dir: str, name: str, batch_id: int) -> None:
+    """Write ``df`` as partition ``batch_id`` of table ``name``, replacing a replayed one."""
+    (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(f"{state_dir.rstrip('/')}/{name}"))
+
+
+def live_pointers(pointers: DataFrame) -> DataFrame:
+    """POINTER_KEY of each resource's newest registry row, when it is not deleted.
+
+    Newest is the greatest (res_updated, res_ver); a partial max aggregate
+    reduces repeated rows before the shuffle.
+    """
+    newest = (pointers.groupBy("res_id")
+              .agg(F.max(F.struct("res_updated", "res_ver", "res_deleted_at")).alias("p")))
+    return (newest.filter(F.col("p.res_deleted_at").isNull())
+            .select("res_id", "p.res_updated", "p.res_ver"))
+
+
+def current_rows(rows: DataFrame, heads: DataFrame, pointers: DataFrame) -> DataFrame:
+    """Rows of the newest batch holding each resource's live image.
+
+    ``heads`` lists (POINTER_KEY, batch_id) for every image a batch handled,
+    with or without rows, so a newer image with no rows hides older ones.
+    """
+    chosen = (heads.join(live_pointers(pointers), POINTER_KEY, "left_semi")
+              .groupBy(*POINTER_KEY).agg(F.max("batch_id").alias("batch_id")))
+    return rows.join(chosen, POINTER_KEY + ["batch_id"], "left_semi")
+
+
+def _current_definitions(spark: SparkSession, state_dir: str):
+    """Store of the current survey definitions (few rows), or None without any."""
+    defs = _table(spark, state_dir, "definitions")
+    pointers = _table(spark, state_dir, "pointers")
+    if defs is None or pointers is None:
+        return None
+    cur = current_rows(defs, defs.select(*POINTER_KEY, "batch_id"), pointers)
+    return store_from_frames(spark, hfj_resource=cur.select(*REGISTRY_COLUMNS),
+                             hfj_res_ver=cur.select(*VERSION_COLUMNS))
+
+
+def _concepts(spark: SparkSession, defs) -> DataFrame:
+    if defs is None:
+        return spark.createDataFrame(
+            [], "_cs_system string, _cs_code string, _cs_display string, "
+                "_cs_ordinal decimal(38,10)")
+    return R.concept_lookup(defs)
 
-    def __init__(self, state_dir: str, buckets: int = 64, with_trend: bool = False):
-        self.state_dir = state_dir.rstrip("/")
-        self.buckets = buckets
-        self.with_trend = with_trend
 
-    def path(self, name: str) -> str:
-        return f"{self.state_dir}/{name}"
+def _domains(spark: SparkSession, defs) -> DataFrame:
+    if defs is None:
+        return spark.createDataFrame([], "questionnaire_url string, link_id string, "
+                                         "domain_code string")
+    return item_domains(defs)
 
-    def _read(self, spark: SparkSession, name: str, schema: StructType) -> DataFrame:
-        try:
-            return spark.read.parquet(self.path(name))
-        except Exception:
-            empty = StructType(list(schema.fields) + [StructField("bucket", IntegerType())])
-            return spark.createDataFrame([], empty)
 
-    def _bucket(self, col="res_id"):
-        return F.pmod(F.col(col), F.lit(self.buckets)).cast("int")
+def score_stored(answers: DataFrame, concepts: DataFrame) -> DataFrame:
+    """Stored answers -> fact rows: concept display and score attached."""
+    joined = answers.join(concepts, (answers["value_coding_system"] == concepts["_cs_system"])
+                          & (answers["value_code"] == concepts["_cs_code"]), "left")
+    score = R.score_from_keys(F.col("_cs_ordinal"), F.col("value_integer"),
+                              F.col("value_decimal"), F.col("value_boolean"),
+                              F.col("has_integer"), F.col("has_decimal"), F.col("has_boolean"))
+    return (joined.withColumn("value_display", F.coalesce(F.col("own_display"),
+                                                          F.col("_cs_display")))
+            .withColumn("numeric_value", score))
+
+
+def _stored_answers(images: DataFrame) -> DataFrame:
+    """Answers of response images with typed values and their answer number."""
+    store = store_from_frames(images.sparkSession, hfj_resource=images.select(*REGISTRY_COLUMNS),
+                              hfj_res_ver=images.select(*VERSION_COLUMNS))
+    a = R.answers(store)
+    ans = F.col("ans")
+    typed = R.typed_values(ans)
+    keys = R.score_keys(ans)
+    # One image per registry row, so numbering within (registry row, linkId)
+    # equals numbering within the response.
+    w = Window.partitionBy(*POINTER_KEY, "item_linkid").orderBy("node_pos", "answer_pos")
+    return (a.select("*", *[c.alias(n) for n, c in typed.items()],
+                     *[c.alias(n) for n, c in keys.items()],
+                     R.answer_kind(ans).alias("answer_kind"),
+                     F.to_json(ans).alias("answer_json"))
+            .withColumn("answer_ordinal", F.row_number().over(w).cast("long"))
+            .select(*ANSWER_COLUMNS))
+
+
+def _contributions(fact: DataFrame, domains: DataFrame) -> DataFrame:
+    scored = M.scored_answers(fact, domains)
+    return (scored.groupBy(*POINTER_KEY, "questionnaire_url", "month", "domain_code")
+            .agg(F.sum("numeric_value").alias("_sum"), F.count("*").alias("_n")))
+
+
+# ------------------------------------------------------------ batch handler
+
+class FactMaintainer:
+    """foreachBatch handler: append the batch's partitions of every state table."""
+
+    def __init__(self, state_dir: str, with_trend: bool = False):
+        self.state_dir = state_dir.rstrip("/")
+        self.with_trend = with_trend
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.withColumn("bucket", self._bucket()).persist()
-        # At most ``buckets`` values: the set of buckets this batch touches.
-        touched = [r[0] for r in batch.select("bucket").distinct().collect()]
-        if not touched:
-            batch.unpersist()
+        # The batch runs the stateful join once; later steps read the written rows.
+        # The folder is reused, and a replayed batch rewrites it.
+        staged = f"{self.state_dir}/staging/batch"
+        batch.write.mode("overwrite").parquet(staged)
+        batch = spark.read.parquet(staged)
+        pointers = batch.filter(F.col("kind") == "pointer").select(*REGISTRY_COLUMNS)
+        images = (batch.filter(F.col("kind") == "image")
+                  .select(*REGISTRY_COLUMNS, "res_encoding", "res_text_vc")
+                  .dropDuplicates(POINTER_KEY))
+        _write_batch(pointers, self.state_dir, "pointers", batch_id)
+        defs = images.filter(F.col("res_type").isin(list(DEFINITION_TYPES)))
+        _write_batch(defs, self.state_dir, "definitions", batch_id)
+        responses = images.filter(F.col("res_type") == "QuestionnaireResponse")
+        _write_batch(_stored_answers(responses), self.state_dir, "answers", batch_id)
+        _write_batch(responses.select(*POINTER_KEY), self.state_dir, "heads", batch_id)
+        if not self.with_trend:
             return
-        in_touched = F.col("bucket").isin(touched)
-        reg_old = self._read(spark, "registry", REGISTRY_SCHEMA).filter(in_touched)
-        ver_old = self._read(spark, "versions", VERSION_SCHEMA).filter(in_touched)
-        reg_new = batch.filter(F.col("kind") == "registry").select(
-            *[f.name for f in REGISTRY_SCHEMA.fields], "bucket")
-        ver_new = batch.filter(F.col("kind") == "version").select(
-            *[f.name for f in VERSION_SCHEMA.fields], "bucket")
-        # Latest registry row per resource; one row per (res_id, res_ver) version.
-        reg = (reg_old.unionByName(reg_new).groupBy("res_id", "bucket")
-               .agg(F.max(F.struct("res_updated", "res_ver", "res_type", "res_published",
-                                   "res_deleted_at", "fhir_id")).alias("r"))
-               .select("res_id", "r.res_type", "r.res_ver", "r.res_updated", "r.res_published",
-                       "r.res_deleted_at", "r.fhir_id", "bucket"))
-        ver = (ver_old.unionByName(ver_new).groupBy("res_id", "res_ver", "bucket")
-               .agg(F.max(F.struct("res_encoding", "res_text_vc")).alias("v"))
-               .select("res_id", "res_ver", "v.res_encoding", "v.res_text_vc", "bucket"))
-        self._overwrite(reg, "registry", f"registry_{batch_id}")
-        self._overwrite(ver, "versions", f"versions_{batch_id}")
-        batch.unpersist()
-        # Recompute the fact of the touched buckets from the full state; the
-        # code systems used for scoring may sit in any bucket.
-        store = store_from_frames(spark, hfj_resource=self._read(spark, "registry", REGISTRY_SCHEMA),
-                                  hfj_res_ver=self._read(spark, "versions", VERSION_SCHEMA))
-        touched_store = store_from_frames(
-            spark, hfj_resource=store.resource.filter(in_touched)
-            .drop("bucket"), hfj_res_ver=store.res_ver.filter(in_touched).drop("bucket"))
-        concepts = R.concept_lookup(store_from_frames(
-            spark, hfj_resource=store.resource.drop("bucket"),
-            hfj_res_ver=store.res_ver.drop("bucket")))
-        scored = R.score_answers(R.answers(touched_store), concepts)
-        from pyspark.sql import Window
-        w = Window.partitionBy("res_id", "res_ver", "item_linkid").orderBy("node_pos", "answer_pos")
-        fact = (scored.withColumn("answer_ordinal", F.row_number().over(w).cast("long"))
-                .select(*R.FACT_COLUMNS).withColumn("bucket", self._bucket()))
-        fact = self._overwrite(fact, "fact", f"fact_{batch_id}", touched)
-        if self.with_trend:
-            full = store_from_frames(spark, hfj_resource=store.resource.drop("bucket"),
-                                     hfj_res_ver=store.res_ver.drop("bucket"))
-            scored_f = M.scored_answers(fact.filter(in_touched), item_domains(full))
-            parts = (scored_f.groupBy("bucket", "questionnaire_url", "month", "domain_code")
-                     .agg(F.sum("numeric_value").alias("_sum"), F.count("*").alias("_n")))
-            self._overwrite(parts, "trend_parts", f"trend_parts_{batch_id}", touched)
-
-    def _overwrite(self, df: DataFrame, name: str, staging: str,
-                   touched: list[int] | None = None) -> DataFrame:
-        """Replace the touched buckets of table ``name`` with ``df``.
-
-        ``df`` is staged first because it may read the table it replaces.
-        Buckets that end up empty are cleared by writing an empty bucket.
-        """
-        spark = df.sparkSession
-        stage = self.path("staging/" + staging)
-        df.write.mode("overwrite").parquet(stage)
-        staged = spark.read.parquet(stage)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.path(name)))
-        if touched is not None:
-            present = {r[0] for r in staged.select("bucket").distinct().collect()}
-            emptied = [b for b in touched if b not in present]
-            for b in emptied:
-                target = f"{self.path(name)}/bucket={b}"
-                staged.filter(F.lit(False)).drop("bucket").write.mode("overwrite").parquet(target)
-        return spark.read.parquet(self.path(name))
+        definitions = _current_definitions(spark, self.state_dir)
+        concepts, domains = _concepts(spark, definitions), _domains(spark, definitions)
+        if defs.limit(1).count() == 0:
+            # Only this batch's responses need contributions.
+            stored = _table(spark, self.state_dir, "answers")
+            if stored is None:
+                return
+            fact = score_stored(stored.filter(F.col("batch_id") == batch_id), concepts)
+            considered = responses.select(*POINTER_KEY)
+        else:
+            # Definitions changed: every current response is scored afresh.
+            heads = _table(spark, self.state_dir, "heads")
+            if heads is None:
+                return
+            fact = score_stored(maintained_answers(spark, self.state_dir), concepts)
+            considered = (heads.join(live_pointers(spark.read.parquet(
+                f"{self.state_dir}/pointers")), POINTER_KEY, "left_semi")
+                .select(*POINTER_KEY).distinct())
+        _write_batch(_contributions(fact, domains), self.state_dir, "contributions", batch_id)
+        _write_batch(considered, self.state_dir, "contribution_heads", batch_id)
 
 
 def _source(spark: SparkSession, folder: str, schema: StructType, glob: str,
@@ -156,28 +233,70 @@ def _source(spark: SparkSession, folder: str, schema: StructType, glob: str,
     return reader.parquet(folder)
 
 
+def _null(name: str, dtype: str) -> Column:
+    return F.lit(None).cast(dtype).alias(name)
+
+
+def maintenance_events(registry: DataFrame, versions: DataFrame) -> DataFrame:
+    """Pointer rows (every registry row) and images (registry row joined to its body)."""
+    usable = (versions
+              .filter((F.col("res_encoding") == "JSON") & F.col("res_text_vc").isNotNull())
+              .filter(F.get_json_object(F.col("res_text_vc"), "$.resourceType")
+                      .isin(list(TRACKED_TYPES))))
+    tracked = registry.filter(F.col("res_type").isin(list(TRACKED_TYPES)))
+    images = (tracked.join(usable, ["res_id", "res_ver"], "inner")
+              .select(F.lit("image").alias("kind"), *REGISTRY_COLUMNS,
+                      "res_encoding", "res_text_vc"))
+    pointers = registry.select(F.lit("pointer").alias("kind"), *REGISTRY_COLUMNS,
+                               _null("res_encoding", "string"), _null("res_text_vc", "string"))
+    return images.unionByName(pointers)
+
+
 def start_maintenance(spark: SparkSession, registry_dir: str, versions_dir: str,
                       state_dir: str, checkpoint: str, with_trend: bool = False,
-                      buckets: int = 64, available_now: bool = True, max_files: int | None = None,
+                      available_now: bool = True, max_files: int | None = None,
                       registry_glob: str = "*.parquet", versions_glob: str = "*.parquet"):
     """Start the streaming query over two folders of Parquet files that keep receiving
     new files; with ``available_now`` it stops when the current input is drained."""
     registry = _source(spark, registry_dir, REGISTRY_SCHEMA, registry_glob, max_files)
     versions = _source(spark, versions_dir, VERSION_SCHEMA, versions_glob, max_files)
-    handler = FactMaintainer(state_dir, buckets, with_trend)
-    writer = (_events(registry, versions).writeStream.foreachBatch(handler)
+    handler = FactMaintainer(state_dir, with_trend)
+    writer = (maintenance_events(registry, versions).writeStream.foreachBatch(handler)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="30 seconds")
     return writer.start()
 
 
+# ------------------------------------------------------------------ readers
+
+def maintained_answers(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Stored answers of every response's live image."""
+    answers = _table(spark, state_dir, "answers")
+    heads = _table(spark, state_dir, "heads")
+    pointers = _table(spark, state_dir, "pointers")
+    if answers is None or heads is None or pointers is None:
+        no_images = spark.createDataFrame([], StructType(REGISTRY_SCHEMA.fields
+                                                         + VERSION_SCHEMA.fields[2:]))
+        return _stored_answers(no_images)
+    return current_rows(answers, heads, pointers)
+
+
 def maintained_fact(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{state_dir.rstrip('/')}/fact").drop("bucket")
+    """The answer fact as the stream has built it so far."""
+    concepts = _concepts(spark, _current_definitions(spark, state_dir))
+    return score_stored(maintained_answers(spark, state_dir), concepts).select(*R.FACT_COLUMNS)
 
 
 def maintained_trend(spark: SparkSession, state_dir: str) -> DataFrame:
-    parts = spark.read.parquet(f"{state_dir.rstrip('/')}/trend_parts")
-    return (parts.groupBy("questionnaire_url", "month", "domain_code")
+    """Mean score and answer count per survey, month and domain from the contributions."""
+    contrib = _table(spark, state_dir, "contributions")
+    heads = _table(spark, state_dir, "contribution_heads")
+    pointers = _table(spark, state_dir, "pointers")
+    if contrib is None or heads is None or pointers is None:
+        return spark.createDataFrame([], "questionnaire_url string, month string, "
+                                         "domain_code string, score double, n bigint")
+    return (current_rows(contrib, heads, pointers)
+            .groupBy("questionnaire_url", "month", "domain_code")
             .agg((F.sum("_sum") / F.sum("_n")).cast("double").alias("score"),
                  F.sum("_n").cast("long").alias("n")))

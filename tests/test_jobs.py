@@ -179,3 +179,34 @@ def test_stream_handles_late_registry_and_moved_pointer(spark, tmp_path):
                            (8, "QuestionnaireResponse", 1, t2, t, t2, "8")], REGISTRY_SCHEMA) \
         .write.mode("append").parquet(reg_dir)
     assert run() == [(7, "disagree")]
+
+
+def test_stream_definitions_after_responses(spark, sf_small, tmp_path):
+    """Responses stream in before the survey definitions; the end state equals the batch."""
+    from pxlake.operators.current import DEFINITION_TYPES
+    from pxlake.streaming.maintain import maintained_fact, maintained_trend, start_maintenance
+    reg_dir, ver_dir = str(tmp_path / "reg"), str(tmp_path / "ver")
+    state, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
+    store = load_store(spark, sf_small)
+    is_def = F.col("res_type").isin(list(DEFINITION_TYPES))
+    store.res_ver.coalesce(1).write.parquet(ver_dir)
+    store.resource.filter(~is_def).coalesce(1).write.mode("append").parquet(reg_dir)
+    store.resource.filter(is_def).coalesce(1).write.mode("append").parquet(reg_dir)
+
+    def run():
+        q = start_maintenance(spark, reg_dir, ver_dir, state, ckpt, with_trend=True, max_files=1)
+        q.awaitTermination()
+
+    run()
+    cols = ["res_id", "item_linkid", "answer_ordinal", "value_code", "value_display",
+            "answer_kind", "numeric_value"]
+    batch = sorted(tuple(r) for r in R.answer_fact(store).select(*cols).collect())
+    assert sorted(tuple(r) for r in maintained_fact(spark, state).select(*cols).collect()) == batch
+    trend_b = sorted((r.questionnaire_url, r.month, r.domain_code, r.n, round(r.score, 6))
+                     for r in Q.domain_trend(spark, sf_small).collect())
+    trend_s = sorted((r.questionnaire_url, r.month, r.domain_code, r.n, round(r.score, 6))
+                     for r in maintained_trend(spark, state).collect())
+    assert trend_s == trend_b
+    # A restart with no new input changes nothing.
+    run()
+    assert maintained_fact(spark, state).count() == len(batch)
