@@ -89,9 +89,14 @@ def model_reply_validation(replies: DataFrame) -> DataFrame:
 
 
 def accepted_answers(validated: DataFrame) -> DataFrame:
-    """One row per kept entry of accepted replies; coding system defaults to nps-scale."""
-    a = validated.filter(F.col("accepted")).select("reply_id", "encounter_ref",
-                                                  F.explode("kept").alias("x"))
+    """One row per kept entry of accepted replies; coding system defaults to nps-scale.
+
+    Rows are chosen by exploding NULL for rejected replies rather than by a
+    filter: a filter on ``accepted`` would be pushed below the projection
+    and evaluate the whole validation inside the predicate again.
+    """
+    a = validated.select("reply_id", "encounter_ref",
+                         F.explode(F.when(F.col("accepted"), F.col("kept"))).alias("x"))
     e = F.col("x.e")
     kind = _kind(e)
     is_q9 = F.col("x.link_id") == NPS_LINK_ID
@@ -111,16 +116,17 @@ def accepted_answers(validated: DataFrame) -> DataFrame:
 
 def rejected_replies(validated: DataFrame, replies: DataFrame) -> DataFrame:
     """Rejected replies with their reason and raw content, for quarantine."""
-    rej = validated.filter(~F.col("accepted")).select("reply_id", "reason")
+    rej = validated.select("reply_id", F.explode(F.when(~F.col("accepted"), F.array("reason")))
+                           .alias("reason"))
     return rej.join(replies.select("reply_id", "encounter_ref", "attempt", "content"), "reply_id")
 
 
 def clamp_nps(validated: DataFrame) -> DataFrame:
     """Coded ppnq-q9 entries of accepted replies, forced into the 0-10 scale."""
-    a = validated.filter(F.col("accepted")).select(
-        "reply_id", F.get(F.filter(F.col("kept"), lambda x: x["link_id"] == F.lit(NPS_LINK_ID)), 0)
-        .alias("x"))
-    a = a.filter(F.col("x").isNotNull() & (_kind(F.col("x.e")) == "coding"))
+    # kept holds at most one entry per linkId, so this yields at most one row per reply.
+    coded_q9 = F.filter(F.col("kept"), lambda x: (x["link_id"] == F.lit(NPS_LINK_ID))
+                        & (_kind(x["e"]) == "coding"))
+    a = validated.select("reply_id", F.explode(F.when(F.col("accepted"), coded_q9)).alias("x"))
     raw = J.get_str(F.col("x.e"), "$.valueCoding.code")
     code = clamp_code(raw)
     return a.select("reply_id", raw.alias("raw_code"), code.alias("code"),

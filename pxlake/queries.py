@@ -364,11 +364,12 @@ def _replies(spark, root):
 
 def model_reply_validation(spark, root):
     replies = _replies(spark, root)
-    validated = V.validate_replies(replies)
     out = _out(spark, root, "stg/model_replies")
-    validated.drop("kept").write.mode("overwrite").parquet(f"{out}/validated")
-    V.accepted_answers(validated).write.mode("overwrite").parquet(f"{out}/accepted_answers")
-    V.rejected_replies(validated, replies).write.mode("overwrite").parquet(f"{out}/quarantine")
+    # Validate once; the three outputs are cut from the written result.
+    checked = B.materialize(V.validate_replies(replies), f"{out}/checked")
+    checked.drop("kept").write.mode("overwrite").parquet(f"{out}/validated")
+    V.accepted_answers(checked).write.mode("overwrite").parquet(f"{out}/accepted_answers")
+    V.rejected_replies(checked, replies).write.mode("overwrite").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/validated")
 
 
