@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pxlake.functions import json as J
-from pxlake.operators.joins import broadcast_if_small
+from pxlake.operators.joins import MAX_BROADCAST_ROWS
 from pxlake.sources.store import Store
 
 CURRENT_COLUMNS = ["res_id", "res_type", "res_ver", "res_updated", "res_published",
@@ -22,6 +22,9 @@ CURRENT_COLUMNS = ["res_id", "res_type", "res_ver", "res_updated", "res_publishe
 
 DEFINITION_TYPES = ("Questionnaire", "CodeSystem", "ValueSet")
 
+# Registry rows a ``few=True`` read may broadcast; more fall back to a shuffle join.
+MAX_FEW_ROWS = MAX_BROADCAST_ROWS
+
 
 def live_registry(store: Store, types: Iterable[str] | None = None) -> DataFrame:
     reg = store.resource.filter(F.col("res_deleted_at").isNull())
@@ -35,17 +38,25 @@ def current_resources(store: Store, types: Iterable[str] | None = None,
     """One row per live resource with the body its registry row points at.
 
     ``few=True`` says the selected registry rows are expected to be few (the
-    survey definitions): after a size check they are broadcast, so the large
-    version table is only scanned, never shuffled, to find their bodies.
+    survey definitions): after a size check they are broadcast, and their
+    id range is pushed into the scan of the version table, so that large
+    table is neither shuffled nor read in full to find their bodies.
     """
     reg = live_registry(store, types)
-    if few:
-        reg = broadcast_if_small(reg.select("res_id", "res_type", "res_ver", "res_updated",
-                                            "res_published", "res_deleted_at", "fhir_id"))
     ver = (store.res_ver
            .filter((F.col("res_encoding") == "JSON") & F.col("res_text_vc").isNotNull())
            .select("res_id", "res_ver", "res_encoding", "res_text_vc"))
-    if not few:
+    if few:
+        reg = reg.select("res_id", "res_type", "res_ver", "res_updated", "res_published",
+                         "res_deleted_at", "fhir_id")
+        # One small job proves the size bound and finds the id range.
+        n, lo, hi = reg.agg(F.count("*"), F.min("res_id"), F.max("res_id")).first()
+        if n <= MAX_FEW_ROWS:
+            # The id range reaches the Parquet scan of the version table, whose
+            # row-group statistics then skip the bodies of other resources.
+            ver = ver.filter(F.col("res_id").between(lo, hi) if n else F.lit(False))
+            reg = F.broadcast(reg)
+    else:
         # Hash-partition the bodies on the join keys: the distribution a
         # sort-merge join needs anyway, so it adds no shuffle at scale, and it
         # keeps the CPU-heavy JSON work spread over many tasks even when a
