@@ -45,6 +45,16 @@ def json_type(v: Column, path: str | None = None) -> Column:
     return F.when(value.isNotNull(), F.schema_of_variant(value))
 
 
+def is_object_value(v: Column, path: str | None = None) -> Column:
+    """True when the value (at ``path``) is a JSON object, else False.
+
+    Casting to an empty struct looks at the top level only, where a type
+    name (``json_type``) describes the whole value, which for a large object
+    costs far more.
+    """
+    return F.try_variant_get(v, path or "$", "struct<>").isNotNull()
+
+
 def is_string(t: Column) -> Column:
     return t == F.lit("STRING")
 

@@ -114,7 +114,7 @@ def resource_dir_scan(spark: SparkSession, paths: str | list[str],
     files = read_whole_files(spark, paths).withColumn("v", J.parse(F.col("text")))
     rt = J.get_str(F.col("v"), "$.resourceType")
     problem = (F.when(F.col("v").isNull(), "invalid JSON")
-               .when(~F.coalesce(J.is_object(J.json_type(F.col("v"))) & rt.isNotNull(), F.lit(False)),
+               .when(~F.coalesce(J.is_object_value(F.col("v")) & rt.isNotNull(), F.lit(False)),
                      "not a FHIR resource"))
     classified = files.withColumn("problem", problem).withColumn("res_type", rt)
     problems = classified.filter(F.col("problem").isNotNull()).select("file_name", "problem")
@@ -179,7 +179,7 @@ def bundle_ingest(spark: SparkSession, paths: str | list[str]):
     """(entries, rejects) of every entry of every batch or transaction Bundle file."""
     files = read_whole_files(spark, paths).withColumn("v", J.parse(F.col("text")))
     v = F.col("v")
-    ok = (F.coalesce(J.is_object(J.json_type(v)), F.lit(False))
+    ok = (J.is_object_value(v)
           & (J.get_str(v, "$.resourceType") == "Bundle")
           & J.get_str(v, "$.type").isin("batch", "transaction")
           & J.get_arr(v, "$.entry").isNotNull())

@@ -138,8 +138,8 @@ def reference_occurrences(store: Store) -> DataFrame:
             .filter(F.col("ref").isNotNull()))
 
 
-def resource_links(store: Store) -> tuple[DataFrame, DataFrame]:
-    """(edges, rejects): references resolved to current resources, and the rest.
+def resolve_references(store: Store) -> DataFrame:
+    """Every reference occurrence with its target id, NULL when it does not resolve.
 
     A 'Type/id' reference resolves to the current resource of that type whose
     logical id is ``id``.  The join on (type, id) may be skewed by a hot
@@ -151,7 +151,19 @@ def resource_links(store: Store) -> tuple[DataFrame, DataFrame]:
     targets = current_resources(store).select(
         F.col("res_type").alias("_t"), F.col("logical_id").alias("_i"),
         F.col("res_id").alias("target_resource_id"))
-    resolved = occ.join(targets, ["_t", "_i"], "left")
+    return occ.join(targets, ["_t", "_i"], "left")
+
+
+def resource_links(store: Store, resolved: DataFrame | None = None
+                   ) -> tuple[DataFrame, DataFrame]:
+    """(edges, rejects): references resolved to current resources, and the rest.
+
+    ``resolved`` is the output of :func:`resolve_references` when the caller
+    has already computed (and stored) it, so that both results come from one
+    pass over the bodies.
+    """
+    if resolved is None:
+        resolved = resolve_references(store)
     edges = (resolved.filter(F.col("target_resource_id").isNotNull())
              .select("src_resource_id", "src_path", "target_resource_id",
                      F.col("_t").alias("target_resource_type")))

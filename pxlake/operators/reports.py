@@ -15,7 +15,7 @@ JOB_ID_FIELD = r'"jobId"\s*:\s*"([^"]*)"'
 
 def _issues(body: Column) -> Column:
     v = J.parse(body)
-    is_oo = J.is_object(J.json_type(v)) & (J.get_str(v, "$.resourceType") == "OperationOutcome")
+    is_oo = J.is_object_value(v) & (J.get_str(v, "$.resourceType") == "OperationOutcome")
     return F.when(F.coalesce(is_oo, F.lit(False)),
                   F.coalesce(J.get_arr(v, "$.issue"),
                              F.try_variant_get(F.parse_json(F.lit("[]")), "$", "array<variant>")))

@@ -20,11 +20,11 @@ NPS_LINK_ID = "ppnq-q9"
 def _entries(content: Column) -> Column:
     """Entries as structs (pos, link_id, e, is_obj) of an answers object, else NULL."""
     v = J.parse(content)
-    is_obj = J.is_object(J.json_type(v))
+    is_obj = J.is_object_value(v)
     arr = F.when(is_obj, J.get_arr(v, "$.answers"))
     return F.transform(arr, lambda e, i: F.struct(
         (i + 1).cast("int").alias("pos"), J.get_str(e, "$.linkId").alias("link_id"),
-        e.alias("e"), J.is_object(J.json_type(e)).alias("is_obj")))
+        e.alias("e"), J.is_object_value(e).alias("is_obj")))
 
 
 def _first_per_link(entries: Column) -> Column:
@@ -38,7 +38,7 @@ def _first_per_link(entries: Column) -> Column:
 
 def _kind(e: Column) -> Column:
     return (F.when(J.is_string(J.json_type(e, "$.valueString")), "string")
-            .when(J.is_object(J.json_type(e, "$.valueCoding")), "coding")
+            .when(J.is_object_value(e, "$.valueCoding"), "coding")
             .otherwise("none"))
 
 

@@ -186,7 +186,11 @@ def encounter_header_export(spark, root):
 
 
 def resource_links(spark, root):
-    edges, rejects = E.resource_links(_store(spark, root))
+    store = _store(spark, root)
+    # Resolve once; edges and rejects are both cut from the stored result.
+    resolved = B.materialize(E.resolve_references(store),
+                             _out(spark, root, "stg/resource_link_resolution"))
+    edges, rejects = E.resource_links(store, resolved)
     rejects.write.mode("overwrite").parquet(_out(spark, root, "stg/resource_link_rejects"))
     return edges
 

@@ -43,11 +43,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     df = df.filter(F.col("text").rlike(r"\S"))
     v = J.parse(F.col("text"))
     df = df.withColumn("v", v)
-    t = F.when(F.col("v").isNotNull(), F.schema_of_variant(F.col("v")))
     rt_type = J.json_type(F.col("v"), "$.resourceType")
     id_type = J.json_type(F.col("v"), "$.id")
     reason = (F.when(F.col("v").isNull(), "not JSON")
-              .when(~J.is_object(t), "not an object")
+              .when(~J.is_object_value(F.col("v")), "not an object")
               .when(~F.coalesce(J.is_string(rt_type) & J.is_string(id_type), F.lit(False)),
                     "no resourceType or id"))
     return (df.withColumn("reason", reason)
@@ -55,17 +54,24 @@ def classify_lines(lines: DataFrame) -> DataFrame:
             .withColumn("logical_id", J.get_str(F.col("v"), "$.id")))
 
 
+# Rows are selected below without a filter on ``reason``: such a filter is
+# pushed under the projection and would parse every line once per use of
+# the parsed value inside the predicate.
+
 def ndjson_rejects(lines: DataFrame) -> DataFrame:
     """Rejected lines with file_name, line_no and reason."""
-    return (classify_lines(lines).filter(F.col("reason").isNotNull())
-            .select("file_name", "line_no", "reason", F.col("text").alias("line")))
+    bad = F.when(F.col("reason").isNotNull(),
+                 F.array(F.struct("reason", F.col("text").alias("line"))))
+    return (classify_lines(lines).select("file_name", "line_no", F.explode(bad).alias("r"))
+            .select("file_name", "line_no", "r.reason", "r.line"))
 
 
 def ndjson_resources(lines: DataFrame) -> DataFrame:
     """One row per distinct (res_type, logical_id) among valid lines; latest line wins."""
-    valid = classify_lines(lines).filter(F.col("reason").isNull())
-    winners = (valid.groupBy("res_type", "logical_id")
-               .agg(F.max(F.struct("file_name", "line_no", "text")).alias("w")))
+    valid_line = F.when(F.col("reason").isNull(), F.struct("file_name", "line_no", "text"))
+    winners = (classify_lines(lines).groupBy("res_type", "logical_id")
+               .agg(F.max(valid_line).alias("w"))
+               .filter(F.col("w").isNotNull()))
     return winners.select(
         "res_type", "logical_id",
         stable_id64(F.col("res_type"), F.col("logical_id")).alias("res_id"),
