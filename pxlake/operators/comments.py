@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pxlake.functions.arrays import explode_input
 from pxlake.functions.text import nfkc_lower, not_blank, words
 from pxlake.functions.times import month_in_zone
 from pxlake.operators.joins import broadcast_if_small
@@ -78,7 +79,7 @@ def keyword_counts(fact: DataFrame, stop_words: DataFrame, k: int = 20) -> DataF
                   .agg(F.count("*").alias("count")))
         return _top_terms(counts, k)
     stop = _stop_set(stop_words)
-    unigrams = (c.select(F.explode("w").alias("term"))
+    unigrams = (c.select(F.explode(explode_input(F.col("w"))).alias("term"))
                 .join(stop, F.col("term") == F.col("_stop"), "left_anti")
                 .select("term", F.lit(1).alias("n_words")))
     pairs = c.select(F.explode(F.zip_with(

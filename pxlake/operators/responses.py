@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pxlake.functions import json as J
+from pxlake.functions.arrays import explode_input, keep_rows
 from pxlake.functions.text import xml_escape
 from pxlake.functions.times import parse_fhir_datetime
 from pxlake.operators.current import current_parsed, current_resources
@@ -114,7 +115,7 @@ def with_item_nodes(df: DataFrame, body: str = "v", max_depth: int = MAX_ITEM_DE
 def item_tree(store: Store, max_depth: int = MAX_ITEM_DEPTH) -> DataFrame:
     """One row per item node of every current response, breadth-first numbered."""
     nodes = with_item_nodes(responses(store, False).select("res_id", "v"), max_depth=max_depth)
-    return (nodes.select("res_id", F.posexplode("nodes").alias("_pos", "n"))
+    return (nodes.select("res_id", F.posexplode(explode_input(F.col("nodes"))).alias("_pos", "n"))
             .select("res_id", (F.col("_pos") + 1).cast("long").alias("node_pos"),
                     F.col("n.depth").cast("int").alias("depth"),
                     F.col("n.link_id").alias("link_id"), F.col("n.path").alias("path"),
@@ -125,7 +126,8 @@ def item_tree(store: Store, max_depth: int = MAX_ITEM_DEPTH) -> DataFrame:
 def answers(store: Store, max_depth: int = MAX_ITEM_DEPTH) -> DataFrame:
     """One row per answer at any depth, with context, node and answer positions."""
     resp = with_item_nodes(responses(store, False), max_depth=max_depth)
-    nodes = resp.select(*CONTEXT_COLUMNS, F.posexplode("nodes").alias("_npos", "n"))
+    nodes = resp.select(*CONTEXT_COLUMNS,
+                        F.posexplode(explode_input(F.col("nodes"))).alias("_npos", "n"))
     return (nodes.select(*CONTEXT_COLUMNS, (F.col("_npos") + 1).cast("long").alias("node_pos"),
                          F.col("n.link_id").alias("item_linkid"),
                          F.posexplode(J.get_arr(F.col("n.node"), "$.answer"))
@@ -356,7 +358,7 @@ def response_narrative(store: Store, mode: str = "NREQ") -> DataFrame:
     all_answers = F.flatten(F.transform(F.col("nodes"), lambda n: F.transform(
         F.coalesce(J.get_arr(n["node"], "$.answer"), _empty_variant_array()),
         lambda a: F.struct(line(n, a).alias("line")))))
-    out = resp.select("res_id", all_answers.alias("_a")).filter(F.size("_a") > 0)
+    out = keep_rows(resp.select("res_id", all_answers.alias("_a")), F.size("_a") > 0)
     lines = F.filter(F.transform(F.col("_a"), lambda s: s["line"]), lambda x: x.isNotNull())
     head = F.lit('<div xmlns="http://www.w3.org/1999/xhtml">' + mode.upper() + " QR<br/>")
     return out.select("res_id", F.concat(head, F.array_join(lines, "<br/>"),

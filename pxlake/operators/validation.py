@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pxlake.functions import json as J
+from pxlake.functions.arrays import explode_input
 from pxlake.operators.header import PPNQ_LINK_IDS
 
 NPS_SYSTEM = "http://example.org/fhir/CodeSystem/nps-scale"
@@ -59,8 +60,9 @@ def reply_entries(replies: DataFrame) -> DataFrame:
 
 def first_answer_per_link(replies: DataFrame) -> DataFrame:
     """The first entry per linkId of each answers reply, and what value it holds."""
-    df = reply_entries(replies).filter(F.col("entries").isNotNull())
-    return (df.select("reply_id", F.explode("first").alias("x"))
+    # Replies that are not answers objects have NULL ``first`` and give no rows.
+    return (reply_entries(replies)
+            .select("reply_id", F.explode(explode_input(F.col("first"))).alias("x"))
             .select("reply_id", F.col("x.link_id").alias("link_id"),
                     F.col("x.pos").alias("entry_pos"), _kind(F.col("x.e")).alias("kind")))
 

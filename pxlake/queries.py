@@ -423,7 +423,10 @@ def ndjson_bulk_import(spark, root):
 
 
 def cohort_selection(spark, root):
-    resources = N.ndjson_resources(read_table(spark, root, "ndjson_lines"))
+    # The cohort reads the bulk import, stored by resource type, so only the
+    # Patient and Condition partitions are scanned.
+    resources = L.ndjson_bulk_import(read_table(spark, root, "ndjson_lines"),
+                                     _out(spark, root, "raw"))
     return P.cohort_selection(resources)
 
 
