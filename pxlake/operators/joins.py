@@ -50,3 +50,19 @@ def lookup_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
     if n <= max_rows:
         return big.join(F.broadcast(small), big[big_key] == small[small_key], how)
     return salted_join(big, small, big_key, small_key, how, salts)
+
+
+def restrict_to_keys(big: DataFrame, keys: DataFrame, key: str,
+                     max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Rows of ``big`` whose integer ``key`` occurs in ``keys`` (a one-column table).
+
+    One small job counts the keys and finds their range.  A key set of
+    proven small size is broadcast, and its range is pushed into the scan
+    of ``big`` so Parquet statistics can skip row groups; a larger one is a
+    shuffle semi join.
+    """
+    n, lo, hi = keys.agg(F.count("*"), F.min(key), F.max(key)).first()
+    if n <= max_rows:
+        bounded = big.filter(F.col(key).between(lo, hi) if n else F.lit(False))
+        return bounded.join(F.broadcast(keys), key, "left_semi")
+    return big.join(keys, key, "left_semi")

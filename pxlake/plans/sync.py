@@ -8,6 +8,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pxlake.operators.joins import restrict_to_keys
 from pxlake.sources.store import Store
 
 EARLIEST = dt.datetime(1, 1, 1)
@@ -17,12 +18,16 @@ def incremental_extract(store: Store, cursor: dt.datetime | None = None) -> Data
     """Registry rows changed at or after ``cursor`` with their highest stored version.
 
     Deleted resources are included (``deleted`` true).  The highest version
-    is found with a partial max aggregate per resource.
+    is found with a partial max aggregate per resource, over the versions of
+    the changed resources only, so a run reads and shuffles bodies in
+    proportion to the change, not to the store.
     """
     reg = store.resource
+    versions = store.res_ver
     if cursor is not None:
         reg = reg.filter(F.col("res_updated") >= F.lit(cursor))
-    top = (store.res_ver.groupBy("res_id")
+        versions = restrict_to_keys(versions, reg.select("res_id").distinct(), "res_id")
+    top = (versions.groupBy("res_id")
            .agg(F.max(F.struct("res_ver", "res_text_vc")).alias("_top")))
     return (reg.join(top, "res_id", "left")
             .select("res_id", "res_type", F.col("_top.res_ver").alias("res_ver"), "res_updated",

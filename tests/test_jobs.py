@@ -210,3 +210,16 @@ def test_stream_definitions_after_responses(spark, sf_small, tmp_path):
     # A restart with no new input changes nothing.
     run()
     assert maintained_fact(spark, state).count() == len(batch)
+
+
+def test_restrict_to_keys_paths_agree(spark):
+    from pxlake.operators.joins import restrict_to_keys
+    big = spark.range(1000).select((F.col("id") % 97).alias("k"), F.col("id").alias("v"))
+    keys = spark.createDataFrame([(3,), (50,), (96,), (500,)], "k long")
+    small = sorted(tuple(r) for r in restrict_to_keys(big, keys, "k").collect())
+    large = sorted(tuple(r) for r in restrict_to_keys(big, keys, "k", max_rows=0).collect())
+    assert small == large
+    assert len(small) == sum(1 for i in range(1000) if i % 97 in (3, 50, 96))
+    assert {r[0] for r in small} == {3, 50, 96}
+    empty = restrict_to_keys(big, keys.filter(F.lit(False)), "k")
+    assert empty.count() == 0
