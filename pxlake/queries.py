@@ -438,21 +438,26 @@ def incremental_sync(spark, root):
 
 def zone_publish(spark, root):
     store = _store(spark, root)
+    zones = _out(spark, root, "zones")
     fact = R.answer_fact(store).withColumn(
         "authored_month", F.coalesce(M.month_in_zone(F.col("authored_ts")), F.lit("unknown")))
-    scored = M.scored_from_store(store, fact)
-    tables = {
+    landed = S.zone_publish({
         "raw": {name: read_table(spark, root, name) for name in STORE_TABLES},
         "stg": {"current_resources": CU.current_resources(store),
                 "patient_dim": P.patient_dim(store),
                 "questionnaire_dim": D.questionnaire_dim(store),
                 "answer_fact": fact,
                 "encounter_header_export": E.encounter_header(store)},
-        "mart": {"domain_trend": M.domain_trend(scored),
-                 "nps_score": M.nps_score(fact),
-                 "comment_tags": C.comment_tags(fact, read_table(spark, root, "lexicon_terms"))},
-    }
-    return S.zone_publish(tables, _out(spark, root, "zones"), {"answer_fact": "authored_month"})
+    }, zones, {"answer_fact": "authored_month"})
+    # The marts aggregate the published staging fact instead of rebuilding it.
+    published = spark.read.parquet(f"{zones}/stg/answer_fact").select(*R.FACT_COLUMNS)
+    scored = M.scored_from_store(store, published)
+    marts = S.zone_publish({"mart": {
+        "domain_trend": M.domain_trend(scored),
+        "nps_score": M.nps_score(published),
+        "comment_tags": C.comment_tags(published, read_table(spark, root, "lexicon_terms"))}},
+        zones)
+    return landed.unionByName(marts)
 
 
 # ---------------------------------------------------------------- streaming
