@@ -292,6 +292,19 @@ def bad_answer_values(store: Store) -> DataFrame:
             .select("res_id", "item_linkid", "answer_ordinal", "b.value_key", "b.raw_value"))
 
 
+def answer_kind_mix(fact: DataFrame) -> DataFrame:
+    """Answers per survey, item and answer kind, with responses and scored answers.
+
+    Shows where an item receives values of another kind than its design
+    expects (a Likert item answered with text, a score given as a string)
+    before those answers drop out of the scores.  Partial aggregation keeps
+    a busy item from loading one task.
+    """
+    return (fact.groupBy("questionnaire_ref", "item_linkid", "answer_kind")
+            .agg(F.count("*").alias("n"), F.count_distinct("res_id").alias("responses"),
+                 F.count("numeric_value").alias("scored")))
+
+
 def unmatched_codes(store: Store) -> DataFrame:
     """Coded answers whose (system, code) match no concept, counted per pair."""
     fact = answer_fact(store, keep_internal=True).filter(F.col("answer_kind") == "coding")

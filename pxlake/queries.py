@@ -144,6 +144,10 @@ def bad_answer_values(spark, root):
     return R.bad_answer_values(_store(spark, root))
 
 
+def answer_kind_mix(spark, root):
+    return R.answer_kind_mix(R.answer_fact(_store(spark, root)))
+
+
 def unmatched_codes(spark, root):
     return R.unmatched_codes(_store(spark, root))
 
