@@ -16,6 +16,17 @@ def parse(text: Column | str) -> Column:
     return F.try_parse_json(_col(text))
 
 
+def parsed_once(text: Column | str) -> Column:
+    """Generator column with the VARIANT of ``text``, one output row per input row.
+
+    Use it in a ``select``.  Because the value leaves through an explode,
+    predicates on it (written ones, or ones the optimizer infers from later
+    joins) are evaluated on the parsed value above this step instead of
+    being pushed below it, where each would parse the text again.
+    """
+    return F.explode(F.array(parse(text)))
+
+
 def get_str(v: Column, path: str) -> Column:
     """Text at ``path``: strings as is, other scalars and objects as JSON text."""
     return F.try_variant_get(v, path, "string")

@@ -111,7 +111,8 @@ def resource_dir_scan(spark: SparkSession, paths: str | list[str],
     Invalid JSON and JSON that is not a resource are reported; other
     resource types are dropped silently.
     """
-    files = read_whole_files(spark, paths).withColumn("v", J.parse(F.col("text")))
+    files = read_whole_files(spark, paths)
+    files = files.select("*", J.parsed_once(F.col("text")).alias("v"))
     rt = J.get_str(F.col("v"), "$.resourceType")
     problem = (F.when(F.col("v").isNull(), "invalid JSON")
                .when(~F.coalesce(J.is_object_value(F.col("v")) & rt.isNotNull(), F.lit(False)),
@@ -177,7 +178,8 @@ def write_transaction_bundle(entries: DataFrame, folder: str, target: str) -> st
 
 def bundle_ingest(spark: SparkSession, paths: str | list[str]):
     """(entries, rejects) of every entry of every batch or transaction Bundle file."""
-    files = read_whole_files(spark, paths).withColumn("v", J.parse(F.col("text")))
+    files = read_whole_files(spark, paths)
+    files = files.select("*", J.parsed_once(F.col("text")).alias("v"))
     v = F.col("v")
     ok = (J.is_object_value(v)
           & (J.get_str(v, "$.resourceType") == "Bundle")

@@ -79,17 +79,21 @@ def current_parsed(store: Store, types: Iterable[str] | None = None,
     With ``require_parseable`` rows whose body is not valid JSON are dropped;
     otherwise they keep a NULL ``v``.  The parse is guarded by a registry
     column so that the optimizer cannot push it below the join, where it
-    would parse the bodies of every resource type.  Unparseable rows are
-    dropped by exploding an empty array rather than by a filter on ``v``,
-    which the optimizer would push under the projection and so parse every
-    body twice.
+    would parse the bodies of every resource type.
+
+    ``v`` leaves through an explode (of a one-element array, or of nothing
+    for a dropped row).  Predicates on ``v`` or on anything read from it,
+    including filters the optimizer infers from later joins, then stay above
+    the parse: pushed below it they would land in the join condition and
+    parse each body once per predicate before the projection parses it
+    again.
     """
     v = F.when(F.col("res_type").isNotNull(), J.parse(F.col("res_jsonb")))
     out = current_resources(store, types, few).withColumn("v", v)
-    if not require_parseable:
-        return out
     keep = [c for c in out.columns if c != "v"]
-    return out.select(*keep, F.explode(F.when(F.col("v").isNotNull(), F.array("v"))).alias("v"))
+    wrapped = (F.when(F.col("v").isNotNull(), F.array("v")) if require_parseable
+               else F.array("v"))
+    return out.select(*keep, F.explode(wrapped).alias("v"))
 
 
 def newest_per_url(defs: DataFrame) -> DataFrame:

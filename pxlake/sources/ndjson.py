@@ -41,8 +41,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     clean = F.regexp_replace(F.regexp_replace(F.col("line"), "^\ufeff", ""), r"\s+$", "")
     df = lines.select("file_name", "line_no", clean.alias("text"))
     df = df.filter(F.col("text").rlike(r"\S"))
-    v = J.parse(F.col("text"))
-    df = df.withColumn("v", v)
+    df = df.select("*", J.parsed_once(F.col("text")).alias("v"))
     rt_type = J.json_type(F.col("v"), "$.resourceType")
     id_type = J.json_type(F.col("v"), "$.id")
     reason = (F.when(F.col("v").isNull(), "not JSON")
