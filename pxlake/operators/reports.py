@@ -13,8 +13,8 @@ JOB_ID_PHRASE = r"ID: ([0-9A-Fa-f-]+)"
 JOB_ID_FIELD = r'"jobId"\s*:\s*"([^"]*)"'
 
 
-def _issues(body: Column) -> Column:
-    v = J.parse(body)
+def _issues(v: Column) -> Column:
+    """Issue array of a parsed reply body that is an OperationOutcome, else NULL."""
     is_oo = J.is_object_value(v) & (J.get_str(v, "$.resourceType") == "OperationOutcome")
     return F.when(F.coalesce(is_oo, F.lit(False)),
                   F.coalesce(J.get_arr(v, "$.issue"),
@@ -23,7 +23,8 @@ def _issues(body: Column) -> Column:
 
 def outcome_issues(log: DataFrame) -> DataFrame:
     """One row per OperationOutcome issue in reply bodies, with defaults."""
-    df = log.select("log_id", F.posexplode(_issues(F.col("body"))).alias("_p", "i"))
+    parsed = log.select("log_id", J.parsed_once(F.col("body")).alias("_v"))
+    df = parsed.select("log_id", F.posexplode(_issues(F.col("_v"))).alias("_p", "i"))
     i = F.col("i")
     return df.select(
         "log_id", (F.col("_p") + 1).cast("int").alias("issue_pos"),
@@ -66,9 +67,13 @@ def load_status(log: DataFrame) -> DataFrame:
 
 def upload_report(log: DataFrame) -> DataFrame:
     """Per (kind, file): attempts, final status, reported issues, total seconds."""
-    issues = _issues(F.col("body"))
     sev = lambda i: F.coalesce(J.get_str(i, "$.severity"), F.lit("?"))
-    df = log.select(
+    # Each body is parsed once; the issue array is then read twice.
+    parsed = log.select("kind", "file_name", "started_at", "log_id", "time_total", "http_code",
+                        "exit_code", "body", J.parsed_once(F.col("body")).alias("_v"))
+    with_issues = parsed.withColumn("_i", _issues(F.col("_v")))
+    issues = F.col("_i")
+    df = with_issues.select(
         "kind", "file_name", "started_at", "log_id", "time_total",
         load_status_col(F.col("kind"), F.col("http_code"), F.col("exit_code"), F.col("body"))
         .alias("status"),
