@@ -211,3 +211,35 @@ def sliced_scores(scored: DataFrame, start: dt.date | None = None, end: dt.date
     return (g.withColumn("level", level).filter(F.col("questionnaire_url").isNotNull()
                                                 | (F.col("_g") == 7))
             .select("level", "questionnaire_url", "domain_code", "item_linkid", "score", "n"))
+
+
+def patient_response_history(scored: DataFrame, work_path: str) -> DataFrame:
+    """Per patient, survey and domain: each response's score and the change since the previous one.
+
+    One patient may hold a large share of all responses, so the time order is
+    not a window per patient.  Responses get global positions in (patient,
+    survey, domain, time, response) order - a range-partitioned sort, which
+    splits a busy patient over many tasks - and each row meets its
+    predecessor through an equi-join on position, a unique key.  The
+    numbered rows are written under ``work_path`` so retried tasks see the
+    same positions.
+    """
+    from pxlake.operators.bundles import global_positions
+    keys = ["patient_ref", "questionnaire_url", "domain_code"]
+    per_response = (scored.filter(F.col("patient_ref").isNotNull())
+                    .groupBy(*keys, "res_id")
+                    .agg(F.max("authored_ts").alias("authored_ts"), _mean().alias("score"),
+                         F.count("*").alias("n")))
+    order = [F.col(k).asc() for k in keys] + [F.col("authored_ts").asc(), F.col("res_id").asc()]
+    numbered = global_positions(per_response, order, work_path)
+    previous = numbered.select((F.col("position") + 1).alias("position"),
+                               *[F.col(k).alias("_p_" + k) for k in keys],
+                               F.col("score").alias("_p_score"))
+    joined = numbered.join(previous, "position", "left")
+    same_group = F.lit(True)
+    for k in keys:
+        same_group = same_group & F.col(k).eqNullSafe(F.col("_p_" + k))
+    prev_score = F.when(same_group, F.col("_p_score"))
+    return joined.select(*keys, "res_id", "authored_ts", "score", "n",
+                         prev_score.alias("previous_score"),
+                         (F.col("score") - prev_score).alias("change"))

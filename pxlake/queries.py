@@ -236,6 +236,11 @@ def age_band_scores(spark, root):
     return M.age_band_scores(scored, P.patient_dim(store))
 
 
+def patient_response_history(spark, root):
+    store, scored = _scored(spark, root)
+    return M.patient_response_history(scored, _run_dir(spark, root, "patient_history"))
+
+
 def domain_score_quantiles(spark, root):
     return M.domain_score_quantiles(_scored(spark, root)[1])
 

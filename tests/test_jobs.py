@@ -223,3 +223,29 @@ def test_restrict_to_keys_paths_agree(spark):
     assert {r[0] for r in small} == {3, 50, 96}
     empty = restrict_to_keys(big, keys.filter(F.lit(False)), "k")
     assert empty.count() == 0
+
+
+def test_patient_history_with_a_busy_patient(spark):
+    """One made-up patient holds most responses; the position join equals a per-patient lag."""
+    from decimal import Decimal
+    from pyspark.sql import Window
+    rows = []
+    for i in range(600):
+        patient = "Patient/busy" if i % 5 else f"Patient/p{i}"
+        domain = "access" if i % 2 else None
+        rows.append((i, patient, "http://example.org/q", domain, "x",
+                     Decimal(i % 7 * 10), dt.datetime(2024, 1, 1) + dt.timedelta(hours=i % 50)))
+    scored = spark.createDataFrame(
+        rows, "res_id long, patient_ref string, questionnaire_url string, domain_code string, "
+              "item_linkid string, numeric_value decimal(38,10), authored_ts timestamp").repartition(9)
+    got = M.patient_response_history(scored, _fresh(spark, "history"))
+    keys = ["patient_ref", "questionnaire_url", "domain_code"]
+    w = Window.partitionBy(*keys).orderBy("authored_ts", "res_id")
+    per = (scored.groupBy(*keys, "res_id")
+           .agg(F.max("authored_ts").alias("authored_ts"),
+                F.avg("numeric_value").cast("double").alias("score")))
+    want = per.withColumn("previous_score", F.lag("score").over(w))
+    key = lambda df: sorted((r.res_id, r.score, r.previous_score) for r in
+                            df.select("res_id", "score", "previous_score").collect())
+    assert key(got) == key(want)
+    assert got.count() == 600
