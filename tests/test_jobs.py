@@ -249,3 +249,4 @@ def test_patient_history_with_a_busy_patient(spark):
                             df.select("res_id", "score", "previous_score").collect())
     assert key(got) == key(want)
     assert got.count() == 600
+
