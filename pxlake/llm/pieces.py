@@ -15,12 +15,11 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-
-import numpy as np
+from struct import pack
 
 # Bytes of text in one call of the library, and parts remembered by one worker.
 BATCH_BYTES = 256 * 1024
-MEMO_PARTS = 600_000
+MEMO_PARTS = 1_000_000
 # Longer parts are encoded each time they occur, so the memory of the memo is bounded.
 MEMO_PART_CHARS = 64
 
@@ -84,7 +83,7 @@ class PieceEncoder:
     def _encode(self, texts: list[str], want_ids: bool) -> Iterator[bytes | int]:
         for batch in batches_by_bytes(texts):
             for e in self.tokenizer.encode_batch_fast(batch, add_special_tokens=False):
-                yield np.array(e.ids, "<u4").tobytes() if want_ids else len(e)
+                yield pack(f"<{len(ids := e.ids)}I", *ids) if want_ids else len(e)
 
     def _encode_parts(self, parts: Iterable[str], want_ids: bool) -> dict[str, bytes | int]:
         """Values of parts that follow a space.
@@ -102,7 +101,7 @@ class PieceEncoder:
                 tokens = model.tokenize(BYTE_SPACE + word_chars if self.keeps_spaces else word_chars)
                 if len(word) < len(part):
                     tokens += model.tokenize(part[len(word):])
-                out[part] = np.array([t.id for t in tokens], "<u4").tobytes() if want_ids else len(tokens)
+                out[part] = pack(f"<{len(tokens)}I", *[t.id for t in tokens]) if want_ids else len(tokens)
             else:
                 others.append(part)
         out.update(zip(others, self._encode([" " + x for x in others], want_ids), strict=True))
