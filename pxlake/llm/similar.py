@@ -13,6 +13,7 @@ leader, and pairs that are already connected are skipped.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -64,25 +65,32 @@ def _set_id(hashes: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(hashes.tobytes())).view(np.int64))
 
 
+def _bitmap(hashes: np.ndarray, bits: int = BITMAP_BITS) -> bytes:
+    """Bits that tell whether an odd number of a set's elements fell on them."""
+    odd = np.bincount((hashes % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
 def _texts(batch: pa.RecordBatch) -> Iterator[bytes]:
     return (bytes(t.as_buffer()) if t.is_valid else b"" for t in batch["text"])
 
 
 def _survey(size: int):
     """Rows of documents with their set and its size, and rows of shingle counts by bucket, one per chunk and task."""
-    schema = pa.schema([("doc_id", pa.int64()), ("text_id", pa.int64()), ("set", pa.int64()), ("n", pa.int64()), ("chunk", pa.int32()), ("counts", pa.binary())])
+    schema = pa.schema([("doc_id", pa.int64()), ("text_id", pa.int64()), ("set", pa.int64()), ("n", pa.int64()), ("bitmap", pa.binary()), ("chunk", pa.int32()), ("counts", pa.binary())])
 
     def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            sets, sizes = [], []
+            sets, sizes, bitmaps = [], [], []
             for text in _texts(batch):
                 found = shingles(text, size)
                 np.add.at(counts, (found % np.uint64(BUCKETS)).astype(np.int64), 1)
                 sets.append(_set_id(found) if len(found) else None)
                 sizes.append(len(found))
+                bitmaps.append(_bitmap(found))
             none = [None] * len(sets)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_id"], *(pa.array(c, f.type) for c, f in zip((sets, sizes, none, none), list(schema)[2:], strict=True))], schema=schema)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_id"], *(pa.array(c, f.type) for c, f in zip((sets, sizes, bitmaps, none, none), list(schema)[2:], strict=True))], schema=schema)
         chunks = counts.reshape(CHUNKS, -1)
         yield pa.RecordBatch.from_pylist([{"chunk": k, "counts": c.tobytes()} for k, c in enumerate(chunks)], schema)
 
@@ -137,21 +145,44 @@ def _meet(size: int, percent: int, commonness: np.ndarray):
     return meet
 
 
-def _arrays(texts: pa.Array, sizes: pa.Array) -> pa.Array:
-    """Sorted shingle hashes, and a bitmap whose bits tell whether an odd number of hashes fell on them."""
-    rows = []
-    for text, size in zip(texts, sizes.to_pylist(), strict=True):
-        found = shingles(bytes(text.as_buffer()), size)
-        odd = np.bincount((found % np.uint64(BITMAP_BITS)).astype(np.int64), minlength=BITMAP_BITS) & 1
-        rows.append({"hashes": found.tobytes(), "bitmap": np.packbits(odd.astype(np.uint8)).tobytes()})
-    return pa.array(rows, pa.struct([("hashes", pa.binary()), ("bitmap", pa.binary())]))
+def _wide_bitmaps(size: int):
+    """Bitmaps with at least as many bits as the set has elements."""
+    def wide(texts: pa.Array) -> pa.Array:
+        found = (shingles(bytes(t.as_buffer()), size) for t in texts)
+        return pa.array((_bitmap(x, max(BITMAP_BITS, 1 << len(x).bit_length())) for x in found), pa.binary())
+
+    return F.arrow_udf(wide, "binary")
+
+
+def _differing(a: np.ndarray, b: np.ndarray) -> int:
+    """Differing bits of two bitmaps; the halves of the wider one are laid over each other until both fit."""
+    while len(a) > len(b):
+        a = a[:len(a) // 2] ^ a[len(a) // 2:]
+    while len(b) > len(a):
+        b = b[:len(b) // 2] ^ b[len(b) // 2:]
+    return int(np.bitwise_count(a ^ b).sum())
+
+
+def _near(percent: int):
+    """Whether wide bitmaps allow the overlap that a link needs."""
+    def near(bits_a: pa.Array, bits_b: pa.Array, n_a: pa.Array, n_b: pa.Array) -> pa.Array:
+        out = []
+        for a, b, n, m in zip(bits_a, bits_b, n_a.to_pylist(), n_b.to_pylist(), strict=True):
+            differ = _differing(*(np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b)))
+            most = min(n, m, (n + m - differ) // 2)
+            out.append(100 * most >= percent * (n + m - most))
+        return pa.array(out, pa.bool_())
 
+    return F.arrow_udf(near, "boolean")
 
-def _linked(percent: int):
+
+def _linked(size: int, percent: int):
+    """Whether the sorted shingle arrays of two texts have enough in common."""
     def linked(left: pa.Array, right: pa.Array) -> pa.Array:
+        array = lru_cache(maxsize=8)(lambda text: shingles(text, size))  # a leader's text comes many times in a row
         out = []
         for a, b in zip(left, right, strict=True):
-            a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
+            a, b = (array(bytes(x.as_buffer())) for x in (a, b))
             both = np.sort(np.concatenate([a, b]), kind="stable")
             common = int((both[1:] == both[:-1]).sum())
             out.append(100 * common >= percent * (len(a) + len(b) - common))
@@ -160,35 +191,76 @@ def _linked(percent: int):
     return F.arrow_udf(linked, "boolean")
 
 
-def _may_link(percent: int):
-    """Pairs of one tile that lie in different groups and whose bitmaps allow the overlap that a link needs."""
+def _may_link(percent: int, only_sets: bool):
+    """Pairs of one tile that lie in different groups and whose bitmaps allow the overlap that a link needs.
+
+    Rows come tile by tile.  With ``only_sets`` each set that has such a partner is paired with itself, and
+    pairs of sets already found are skipped.
+    """
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
-    def compare(rows: pa.Table) -> pa.Table:
-        sets, n, group, block = (rows[c].to_numpy() for c in ("set", "n", "group", "block"))
+    def pairs(rows: pa.Table, tile: np.ndarray) -> pa.RecordBatch:
+        sets, n, group = (rows[c].to_numpy() for c in ("set", "n", "group"))
         bits = np.frombuffer(b"".join(rows["bitmap"].to_pylist()), np.uint64).reshape(len(rows), -1)
-        left = np.flatnonzero(block == block.min())
-        right = np.flatnonzero(block == block.max())
-        found_a, found_b = [], []
-        for at in range(0, len(left), 64):
-            i = left[at:at + 64, None]
-            differ = np.bitwise_count(bits[i] ^ bits[right][None]).sum(axis=2, dtype=np.int64)
+        left, found, partner, step = np.arange(len(rows)), [np.zeros((2, 0), np.int64)], np.zeros(len(rows), bool), 1
+        while True:
+            left = left[:np.searchsorted(left, len(rows) - step)]
+            left = left[tile[left] == tile[left + step]]
+            if not len(left):
+                break
+            i = left[~(partner[left] & partner[left + step])]
+            i = i[group[i] != group[i + step]]
+            j = i + step
             # Elements on one side alone are at least as many as the differing bits.
-            most = np.minimum((n[i] + n[right] - differ) // 2, np.minimum(n[i], n[right]))
-            new = (group[i] != group[right]) & (100 * most >= percent * (n[i] + n[right] - most))
-            x, y = np.nonzero(new & ((sets[i] < sets[right]) | (block[i] != block[right])))
-            found_a.append(sets[i[:, 0]][x])
-            found_b.append(sets[right][y])
-        return pa.table([pa.array(np.concatenate(found_a)), pa.array(np.concatenate(found_b))], schema=schema)
+            differ = np.bitwise_count(bits[i] ^ bits[j]).sum(axis=1, dtype=np.int64)
+            most = np.minimum((n[i] + n[j] - differ) // 2, np.minimum(n[i], n[j]))
+            may = 100 * most >= percent * (n[i] + n[j] - most)
+            if only_sets:
+                partner[i[may]] = partner[j[may]] = True
+            else:
+                found.append(np.sort([sets[i[may]], sets[j[may]]], axis=0))
+            step += 1
+        a, b = [np.unique(sets[partner])] * 2 if only_sets else np.unique(np.concatenate(found, axis=1), axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], schema=schema)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = rows if held is None else pa.concat_tables([held, rows])
+            key = np.stack([rows[c].to_numpy() for c in ("tile", "low", "high")])
+            starts = np.flatnonzero((key[:, 1:] != key[:, :-1]).any(axis=0)) + 1
+            # The last tile may go on in the next batch.
+            end = int(starts[-1]) if len(starts) else 0
+            if end:
+                yield pairs(rows.slice(0, end), np.searchsorted(starts, np.arange(end), side="right"))
+            held = rows.slice(end)
+        if held is not None:
+            yield pairs(held, np.zeros(len(held), np.int64))
 
     return compare
 
 
-def _links(pairs: DataFrame, arrays: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) whose sorted arrays have enough in common."""
-    of = [arrays.select(F.col("set").alias(x), F.col("arrays.hashes").alias(f"of_{x}")) for x in "ab"]
-    return (pairs.join(of[0], "a").join(of[1], "b").withColumn("linked", _linked(percent)("of_a", "of_b"))
-            .filter("linked").select("a", "b"))
+def _compared(rows: DataFrame, percent: int, only_sets: bool) -> DataFrame:
+    """Pairs that may link, from rows (tile, set, n, group, bitmap, sets); tiles of many sets go to several tasks."""
+    blocks = F.ceil(F.col("sets") / TILE_SETS).cast("int")
+    key = ["tile", "low", "high"]
+    return (rows.withColumn("block", F.pmod(F.xxhash64("set"), blocks).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+            .select("tile", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "set", "n", "group", "bitmap")
+            .repartition(*key).sortWithinPartitions(*key).mapInArrow(_may_link(percent, only_sets), "a long, b long").distinct())
+
+
+def _links(pairs: DataFrame, texts: DataFrame, bits: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs (a, b) that are linked.  Only pairs that pass the wide bitmaps have their texts brought together."""
+    def with_both(rows: DataFrame, of: DataFrame, *columns: str) -> DataFrame:
+        for side in "ab":
+            rows = rows.join(of.select(F.col("set").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)
+        return rows
+
+    near = with_both(pairs, bits, "bits", "n").withColumn("near", _near(percent)("bits_a", "bits_b", "n_a", "n_b")).filter("near")
+    near = written(near.select("a", "b"), "near")
+    return with_both(near, texts, "text").withColumn("linked", _linked(size, percent)("text_a", "text_b")).filter("linked").select("a", "b")
 
 
 def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT, doc_id: Column | str = "doc_id") -> DataFrame:
@@ -200,8 +272,8 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT,
     """
     column = F.col(doc_id) if isinstance(doc_id, str) else doc_id
     own = docs.select(column.cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    found = written(own.withColumn("text_id", F.xxhash64("text")).mapInArrow(_survey(size), "doc_id long, text_id long, set long, n long, chunk int, counts binary"), "sets")
-    sets = found.filter("chunk is null").select("doc_id", "text_id", "set", "n")
+    found = written(own.withColumn("text_id", F.xxhash64("text")).mapInArrow(_survey(size), "doc_id long, text_id long, set long, n long, bitmap binary, chunk int, counts binary"), "sets")
+    sets = found.filter("chunk is null").select("doc_id", "text_id", "set", "n", "bitmap")
     commonness = _commonness(found.filter("chunk is not null").select("chunk", "counts"))
 
     tile = Window.partitionBy("tile")
@@ -213,13 +285,20 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT,
              .select(name.alias("name"), "set", "n", (F.min("set").over(tile) != F.max("set").over(tile)).alias("meet"))
              .filter("meet").select(F.col("name").alias("tile"), "set", "n").distinct())
     tiles = written(tiles, "tiles")
-
-    # One text of each set that meets another.
+    # Most tiles hold texts that share a passage and no more; their bitmaps tell.
+    bitmaps = sets.filter("set is not null").groupBy("set").agg(F.min("bitmap").alias("bitmap"))
+    members = tiles.groupBy("tile").agg(F.count("*").alias("sets"))
+    hopeful = written(_compared(tiles.withColumn("group", F.col("set")).join(members, "tile").join(bitmaps, "set"), percent, True)
+                      .select(F.col("a").alias("set")), "hopeful")
+    tiles = written(tiles.join(hopeful, "set", "left_semi"), "tiles")
+
+    # One text of each set that may have a partner.
     first = own.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
-    of_set = (sets.join(tiles.select("set").distinct(), "set", "left_semi").groupBy("set")
-              .agg(F.min(F.struct("doc_id", "text_id")).alias("of")).select("set", F.col("of.doc_id").alias("id"), F.col("of.text_id").alias("of_text")))
+    of_set = (sets.join(hopeful, "set", "left_semi").groupBy("set")
+              .agg(F.min("n").alias("n"), F.min(F.struct("doc_id", "text_id")).alias("of")).select("set", "n", F.col("of.doc_id").alias("id"), F.col("of.text_id").alias("of_text")))
     texts = first.join(of_set, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_id") == F.col("of_text")))
-    arrays = written(texts.select("set", F.arrow_udf(_arrays, "hashes binary, bitmap binary")("text", F.lit(size)).alias("arrays")).dropDuplicates(["set"]), "arrays")
+    texts = written(texts.dropDuplicates(["set"]).select("set", "n", "text"), "texts")
+    bits = written(texts.select("set", "n", _wide_bitmaps(size)("text").alias("bits")), "bits")
 
     links = sets.select(F.col("set").alias("a"), F.col("set").alias("b")).limit(0)
     groups = tiles.select("set", F.col("set").alias("group")).distinct()
@@ -234,14 +313,8 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT,
             pairs = (apart.filter("group != leader.group").groupBy("set", F.col("leader.set").alias("b")).agg(F.count("*").alias("times"))
                      .groupBy(F.col("set").alias("a")).agg(F.max_by("b", F.struct("times", "b")).alias("b")))
         else:
-            blocks = F.ceil(F.col("sets") / TILE_SETS).cast("int")
-            own_block = F.pmod(F.xxhash64("set"), blocks).cast("int")
-            pairs = (apart.withColumn("block", own_block).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-                     .join(arrays.select("set", F.col("arrays.bitmap").alias("bitmap")), "set")
-                     .groupBy("tile", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-                     .applyInArrow(_may_link(percent), "a long, b long")
-                     .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        new = written(_links(pairs, arrays, percent), "links")
+            pairs = _compared(apart.join(bitmaps, "set"), percent, False)
+        new = written(_links(pairs, texts, bits, size, percent), "links")
         if new.isEmpty():
             continue
         links = links.unionByName(new)
