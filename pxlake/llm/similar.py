@@ -6,8 +6,8 @@ few elements lead only to true relatives.  Sets meet in tiles, one for each size
 element.  In a tile, bitmaps of the sets' parities bound the overlap of a pair from above, and
 only pairs that may reach the threshold have their sorted arrays intersected.
 
-A group of thousands of near copies needs few comparisons: each set is first compared with one
-leader, and pairs that are already connected are skipped.
+A group of thousands of near copies needs few intersections: each set first meets its nearest
+partner in another group only, and pairs that are already connected are skipped.
 """
 
 from __future__ import annotations
@@ -33,8 +33,8 @@ CHUNKS = 64
 BITMAP_BITS = 1024
 # Upper size of a band over its lower size.
 BAND = 4.0
-# Rounds in which sets meet one leader per tile, before all remaining pairs are looked at.
-LEADER_ROUNDS = 3
+# Rounds in which each set of a tile meets its nearest partner, before all remaining pairs are looked at.
+NEAREST_ROUNDS = 3
 # Sets of one tile that are compared in one task; larger tiles are cut into pairs of such blocks.
 TILE_SETS = 2048
 
@@ -179,7 +179,7 @@ def _near(percent: int):
 def _linked(size: int, percent: int):
     """Whether the sorted shingle arrays of two texts have enough in common."""
     def linked(left: pa.Array, right: pa.Array) -> pa.Array:
-        array = lru_cache(maxsize=8)(lambda text: shingles(text, size))  # a leader's text comes many times in a row
+        array = lru_cache(maxsize=8)(lambda text: shingles(text, size))  # a text with many partners comes many times in a row
         out = []
         for a, b in zip(left, right, strict=True):
             a, b = (array(bytes(x.as_buffer())) for x in (a, b))
@@ -191,11 +191,11 @@ def _linked(size: int, percent: int):
     return F.arrow_udf(linked, "boolean")
 
 
-def _may_link(percent: int, only_sets: bool):
+def _may_link(percent: int, want: str):
     """Pairs of one tile that lie in different groups and whose bitmaps allow the overlap that a link needs.
 
-    Rows come tile by tile.  With ``only_sets`` each set that has such a partner is paired with itself, and
-    pairs of sets already found are skipped.
+    Rows come tile by tile.  ``want`` is ``sets`` for the sets that have such a partner, each paired with itself;
+    ``nearest`` for one pair of each set, with the partner whose bitmap differs least; or ``all``.
     """
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
@@ -203,6 +203,7 @@ def _may_link(percent: int, only_sets: bool):
         sets, n, group = (rows[c].to_numpy() for c in ("set", "n", "group"))
         bits = np.frombuffer(b"".join(rows["bitmap"].to_pylist()), np.uint64).reshape(len(rows), -1)
         left, found, partner, step = np.arange(len(rows)), [np.zeros((2, 0), np.int64)], np.zeros(len(rows), bool), 1
+        nearest, least = np.arange(len(rows)), np.full(len(rows), BITMAP_BITS + 1)
         while True:
             left = left[:np.searchsorted(left, len(rows) - step)]
             left = left[tile[left] == tile[left + step]]
@@ -215,12 +216,19 @@ def _may_link(percent: int, only_sets: bool):
             differ = np.bitwise_count(bits[i] ^ bits[j]).sum(axis=1, dtype=np.int64)
             most = np.minimum((n[i] + n[j] - differ) // 2, np.minimum(n[i], n[j]))
             may = 100 * most >= percent * (n[i] + n[j] - most)
-            if only_sets:
+            if want == "sets":
                 partner[i[may]] = partner[j[may]] = True
+            elif want == "nearest":
+                for x, y in ((i[may], j[may]), (j[may], i[may])):
+                    nearer = differ[may] < least[x]
+                    nearest[x[nearer]], least[x[nearer]] = y[nearer], differ[may][nearer]
             else:
                 found.append(np.sort([sets[i[may]], sets[j[may]]], axis=0))
             step += 1
-        a, b = [np.unique(sets[partner])] * 2 if only_sets else np.unique(np.concatenate(found, axis=1), axis=1)
+        if want == "nearest":
+            x = np.flatnonzero(least <= BITMAP_BITS)
+            found.append(np.sort([sets[x], sets[nearest[x]]], axis=0))
+        a, b = [np.unique(sets[partner])] * 2 if want == "sets" else np.unique(np.concatenate(found, axis=1), axis=1)
         return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], schema=schema)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -241,14 +249,14 @@ def _may_link(percent: int, only_sets: bool):
     return compare
 
 
-def _compared(rows: DataFrame, percent: int, only_sets: bool) -> DataFrame:
+def _compared(rows: DataFrame, percent: int, want: str) -> DataFrame:
     """Pairs that may link, from rows (tile, set, n, group, bitmap, sets); tiles of many sets go to several tasks."""
     blocks = F.ceil(F.col("sets") / TILE_SETS).cast("int")
     key = ["tile", "low", "high"]
     return (rows.withColumn("block", F.pmod(F.xxhash64("set"), blocks).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
             .select("tile", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "set", "n", "group", "bitmap")
-            .repartition(*key).sortWithinPartitions(*key).mapInArrow(_may_link(percent, only_sets), "a long, b long").distinct())
+            .repartition(*key).sortWithinPartitions(*key).mapInArrow(_may_link(percent, want), "a long, b long").distinct())
 
 
 def _links(pairs: DataFrame, texts: DataFrame, bits: DataFrame, size: int, percent: int) -> DataFrame:
@@ -288,7 +296,7 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT,
     # Most tiles hold texts that share a passage and no more; their bitmaps tell.
     bitmaps = sets.filter("set is not null").groupBy("set").agg(F.min("bitmap").alias("bitmap"))
     members = tiles.groupBy("tile").agg(F.count("*").alias("sets"))
-    hopeful = written(_compared(tiles.withColumn("group", F.col("set")).join(members, "tile").join(bitmaps, "set"), percent, True)
+    hopeful = written(_compared(tiles.withColumn("group", F.col("set")).join(members, "tile").join(bitmaps, "set"), percent, "sets")
                       .select(F.col("a").alias("set")), "hopeful")
     tiles = written(tiles.join(hopeful, "set", "left_semi"), "tiles")
 
@@ -302,18 +310,12 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT,
 
     links = sets.select(F.col("set").alias("a"), F.col("set").alias("b")).limit(0)
     groups = tiles.select("set", F.col("set").alias("group")).distinct()
-    for step in range(LEADER_ROUNDS + 1):
+    for step in range(NEAREST_ROUNDS + 1):
         grouped = tiles.join(groups, "set")
-        order = F.struct(F.xxhash64("set", F.lit(step)), "set", "group")
-        leaders = (grouped.groupBy("tile").agg(F.min(order).alias("leader"), F.count("*").alias("sets"),
-                                               (F.min("group") != F.max("group")).alias("apart")).filter("apart"))
-        apart = grouped.join(leaders, "tile")
-        if step < LEADER_ROUNDS:
-            # Each set meets the leader with which it shares most tiles.
-            pairs = (apart.filter("group != leader.group").groupBy("set", F.col("leader.set").alias("b")).agg(F.count("*").alias("times"))
-                     .groupBy(F.col("set").alias("a")).agg(F.max_by("b", F.struct("times", "b")).alias("b")))
-        else:
-            pairs = _compared(apart.join(bitmaps, "set"), percent, False)
+        tiles_apart = (grouped.groupBy("tile").agg(F.count("*").alias("sets"), (F.min("group") != F.max("group")).alias("apart"))
+                       .filter("apart"))
+        rows = grouped.join(tiles_apart, "tile").join(bitmaps, "set")
+        pairs = _compared(rows, percent, "nearest" if step < NEAREST_ROUNDS else "all")
         new = written(_links(pairs, texts, bits, size, percent), "links")
         if new.isEmpty():
             continue

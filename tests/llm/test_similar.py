@@ -32,7 +32,7 @@ def plain(texts: dict[int, str | None]) -> dict[int, tuple]:
 
 @pytest.mark.parametrize("rounds", [0, 3])
 def test_groups_match_all_pairs(spark, no_documents, monkeypatch, rounds):
-    monkeypatch.setattr(similar, "LEADER_ROUNDS", rounds)
+    monkeypatch.setattr(similar, "NEAREST_ROUNDS", rounds)
     monkeypatch.setattr(similar, "TILE_SETS", 7)
     draw = random.Random(8)
     texts = odd_texts() + ["One", "a  B\tc", "x y z w", "X y z w"]
