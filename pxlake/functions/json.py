@@ -12,8 +12,16 @@ from pyspark.sql import functions as F
 
 
 def parse(text: Column | str) -> Column:
-    """VARIANT of a JSON text, NULL when the text is not valid JSON."""
-    return F.try_parse_json(_col(text))
+    """VARIANT of a JSON text, NULL when the text is not one valid JSON value.
+
+    Spark's parser stops after the first value.  The text is therefore parsed as the
+    first element of an array with a marker behind it; with more text around the value
+    the array is invalid or the marker is not second.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(',"#end"]')))
+    alone = F.transform(F.array(listed), lambda v: F.when(
+        (F.try_variant_get(v, "$[1]", "string") == "#end") & F.try_variant_get(v, "$[2]", "variant").isNull(), F.try_variant_get(v, "$[0]", "variant")))
+    return F.get(alone, F.lit(0))
 
 
 def parsed_once(text: Column | str) -> Column:

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A full date, optionally followed by a space or 'T', a time of day with
-# minutes, seconds or fractional seconds, and an optional offset.
+# A full date, optionally followed by a space or 'T', a time of day with minutes,
+# seconds or fractional seconds, and an optional offset that needs a time of day.
 DATETIME_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2})"
-    r"(?:[T ](\d{2}:\d{2})(:\d{2})?(?:\.\d+)?)?"
-    r"(Z|[+-]\d{2}:?\d{2})?$"
+    r"(?:[T ](\d{2}:\d{2})(?:(:\d{2})(?:\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?)?$"
 )
 
 

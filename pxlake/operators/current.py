@@ -159,7 +159,7 @@ def canonical_lookup(store: Store, res_type: str, url: str) -> DataFrame:
 def duplicate_definitions(store: Store) -> DataFrame:
     """Definitions loaded more than once under the same canonical URL."""
     defs = current_definitions(store, newest_only=False)
-    return (defs.groupBy("res_type", "url")
+    return (defs.filter(F.col("url").isNotNull()).groupBy("res_type", "url")
             .agg(F.count("*").alias("copies"),
                  F.array_sort(F.collect_list("res_id")).alias("res_ids"),
                  F.max(F.struct("res_updated", "res_id")).alias("_w"))

@@ -74,8 +74,8 @@ def nps_score(fact: DataFrame, zone: str = REPORTING_ZONE) -> DataFrame:
          .withColumn("month", month_in_zone(F.col("authored_ts"), zone)))
     monthly = s.groupBy("month").agg(
         F.count("*").alias("n"),
-        F.count_if(F.col("numeric_value") >= 9).alias("promoters"),
-        F.count_if(F.col("numeric_value") <= 6).alias("detractors"))
+        F.count_if(F.col("numeric_value").between(9, 10)).alias("promoters"),
+        F.count_if(F.col("numeric_value").between(0, 6)).alias("detractors"))
     monthly = monthly.withColumn(
         "nps", (F.lit(100.0) * (F.col("promoters") - F.col("detractors")) / F.col("n")).cast("double"))
     # The monthly table has one row per month, so the unpartitioned window is small.

@@ -455,11 +455,11 @@ def zone_publish(spark, root):
         "stg": {"current_resources": CU.current_resources(store),
                 "patient_dim": P.patient_dim(store),
                 "questionnaire_dim": D.questionnaire_dim(store),
-                "answer_fact": fact,
+                "answer_fact_load": fact,
                 "encounter_header_export": E.encounter_header(store)},
-    }, zones, {"answer_fact": "authored_month"})
+    }, zones, {"answer_fact_load": "authored_month"})
     # The marts aggregate the published staging fact instead of rebuilding it.
-    published = spark.read.parquet(f"{zones}/stg/answer_fact").select(*R.FACT_COLUMNS)
+    published = spark.read.parquet(f"{zones}/stg/answer_fact_load").select(*R.FACT_COLUMNS)
     scored = M.scored_from_store(store, published)
     marts = S.zone_publish({"mart": {
         "domain_trend": M.domain_trend(scored),
