@@ -27,6 +27,8 @@ END_ID = 2
 # Pieces packed by one call; bounds its memory, and costs at most about one sequence in some thousands.
 GROUP_PIECES = 50_000
 EXCHANGES = 3
+# Words remembered by a worker; fewer than usual, as packing often follows steps whose memory workers still hold.
+MEMO_PARTS = 500_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -47,7 +49,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_
     end = int(end_id).to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of = encoder(tokenizer_path)
+        of = encoder(tokenizer_path, MEMO_PARTS)
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):

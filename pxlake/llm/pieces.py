@@ -66,7 +66,8 @@ def batches_by_bytes(texts: Iterable[str], limit: int = BATCH_BYTES) -> Iterator
 class PieceEncoder:
     """Ids or token counts of whole texts, as the tokenizer file gives them without added tokens."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, memo_parts: int = MEMO_PARTS):
+        self.memo_parts = memo_parts
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one task, one core
         from tokenizers import Tokenizer
         with open(path, encoding="utf-8") as f:
@@ -111,7 +112,7 @@ class PieceEncoder:
         """Values of the parts of a text, in order."""
         first, *rest = _CUT.split(text) if _SPACE_AFTER_SPACE.search(text) else text.split(" ")
         new = set(rest).difference(memo)
-        if len(memo) + len(new) > MEMO_PARTS:
+        if len(memo) + len(new) > self.memo_parts:
             memo.clear()
             new = set(rest)
         found = self._encode_parts(new, want_ids)
@@ -136,6 +137,6 @@ class PieceEncoder:
 
 
 @lru_cache(maxsize=4)
-def encoder(path: str) -> PieceEncoder:
+def encoder(path: str, memo_parts: int = MEMO_PARTS) -> PieceEncoder:
     """The worker's encoder for a tokenizer file; its memory of parts lasts from task to task."""
-    return PieceEncoder(path)
+    return PieceEncoder(path, memo_parts)
