@@ -95,12 +95,22 @@ def batch_bundle_sink(resources: DataFrame, prefix: str, size: int, work_path: s
 
 
 def write_batch_bundles(rows: DataFrame, out_dir: str) -> DataFrame:
-    """Write the bundles of :func:`batch_bundle_sink` rows (or any with the same columns)."""
-    entries = rows.select("bundle_name", "entry_pos", entry_json(
+    """Write the bundles of :func:`batch_bundle_sink` rows (or any with the same columns).
+
+    A body that is not JSON would spoil its whole bundle and is left out; see :func:`broken_bodies`.
+    """
+    entries = rows.filter(J.parse(F.col("res_jsonb")).isNotNull()).select("bundle_name", "entry_pos", entry_json(
         F.col("full_url"), F.col("res_jsonb"), F.col("method"), F.col("request_url")).alias("entry"))
     return write_named_files(batch_bundles(entries), out_dir)
 
 
+def broken_bodies(rows: DataFrame) -> DataFrame:
+    """Rows whose body is not JSON, with the bundle that lacks them."""
+    return (rows.filter(J.parse(F.col("res_jsonb")).isNull())
+            .select("res_id", "bundle_name", F.lit("body is not parseable JSON").alias("reason"),
+                    F.col("res_jsonb").alias("body")))
+
+
 # ---------------------------------------------------------------- definitions
 
 

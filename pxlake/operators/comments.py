@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pxlake.functions.arrays import explode_input
 from pxlake.functions.text import nfkc_lower, not_blank, words
 from pxlake.functions.times import month_in_zone
 from pxlake.operators.joins import broadcast_if_small
@@ -23,76 +22,27 @@ def comment_answers(fact: DataFrame) -> DataFrame:
     return fact.filter((F.col("answer_kind") == "string") & not_blank(F.col("value_string")))
 
 
-# Word lists up to this size are looked up inside each row through a map
-# literal (Spark scans map keys linearly, so larger lists are joined instead).
-MAX_INLINE_TERMS = 1_000
-
-
-def inline_map(entries: DataFrame, value_type: str,
-               max_rows: int = MAX_INLINE_TERMS) -> Column | None:
-    """A constant ``map<string, value_type>`` of ``entries`` (key, value), or None.
-
-    The table is counted first (stopping after ``max_rows + 1``); only a
-    table of at most ``max_rows`` rows is turned into one JSON text on the
-    cluster and brought to the driver, so what travels with the plan has a
-    proven size bound.  Keys must be unique.
-    """
-    if entries.limit(max_rows + 1).count() > max_rows:
-        return None
-    k, v = entries.columns[:2]
-    text = entries.agg(F.to_json(F.map_from_entries(F.collect_list(F.struct(k, v))))).first()[0]
-    return F.from_json(F.lit(text or "{}"), f"map<string,{value_type}>")
-
-
-def _stop_set(stop_words: DataFrame) -> DataFrame:
-    return broadcast_if_small(stop_words.select(F.lower(F.col("word")).alias("_stop")).distinct())
-
-
-def _stop_map(stop_words: DataFrame) -> Column | None:
-    stop = stop_words.select(F.lower(F.col("word")).alias("k")).distinct()
-    return inline_map(stop.select("k", F.lit(True).alias("v")), "boolean", MAX_INLINE_TERMS)
-
-
-def _keyword_terms_inline(w: Column, stop: Column) -> Column:
-    """Non-stop words and two-word phrases of ``w`` as (term, n_words) structs."""
-    def kept(x):
-        return F.try_element_at(stop, x).isNull()
-    singles = F.transform(F.filter(w, kept), lambda x: F.struct(
-        x.alias("term"), F.lit(1).alias("n_words")))
-    pairs = F.zip_with(w, F.slice(w, 2, 2147483647), lambda a, b: F.when(
-        b.isNotNull() & kept(a) & kept(b),
-        F.struct(F.concat_ws(" ", a, b).alias("term"), F.lit(2).alias("n_words"))))
-    return F.concat(singles, F.filter(pairs, lambda x: x.isNotNull()))
-
-
 def keyword_counts(fact: DataFrame, stop_words: DataFrame, k: int = 20) -> DataFrame:
     """The k most frequent non-stop words and two-word phrases; ties by term bytes.
 
-    With a small stop list every comment is read once and its terms are
-    produced inside the row; a large stop list is joined instead.
+    Each word is counted together with the word after it, so the stop words
+    meet counted pairs instead of every word of every comment.
     """
+    stop = broadcast_if_small(stop_words.select(F.lower(F.col("word")).alias("stop"))
+                              .filter(F.col("stop").isNotNull()).distinct())
     c = comment_answers(fact).select(words(nfkc_lower(F.col("value_string"))).alias("w"))
-    stop_map = _stop_map(stop_words)
-    if stop_map is not None:
-        terms = c.select(F.explode(_keyword_terms_inline(F.col("w"), stop_map)).alias("t"))
-        counts = (terms.groupBy(F.col("t.term").alias("term"), F.col("t.n_words").alias("n_words"))
-                  .agg(F.count("*").alias("count")))
-        return _top_terms(counts, k)
-    stop = _stop_set(stop_words)
-    unigrams = (c.select(F.explode(explode_input(F.col("w"))).alias("term"))
-                .join(stop, F.col("term") == F.col("_stop"), "left_anti")
-                .select("term", F.lit(1).alias("n_words")))
-    pairs = c.select(F.explode(F.zip_with(
-        F.col("w"), F.slice(F.col("w"), 2, 2147483647),
-        lambda a, b: F.when(b.isNotNull(), F.struct(a.alias("a"), b.alias("b"))))).alias("p"))
-    pairs = pairs.filter(F.col("p").isNotNull()).select("p.a", "p.b")
-    sa = stop.withColumnRenamed("_stop", "_sa")
-    sb = stop.withColumnRenamed("_stop", "_sb")
-    bigrams = (pairs.join(sa, F.col("a") == F.col("_sa"), "left_anti")
-               .join(sb, F.col("b") == F.col("_sb"), "left_anti")
-               .select(F.concat_ws(" ", "a", "b").alias("term"), F.lit(2).alias("n_words")))
-    counts = (unigrams.unionByName(bigrams)
-              .groupBy("term", "n_words").agg(F.count("*").alias("count")))
+    pairs = (c.select(F.explode(F.zip_with(
+        F.col("w"), F.slice(F.col("w"), F.lit(2), F.size("w")),
+        lambda a, b: F.struct(a.alias("word"), b.alias("next")))).alias("p"))
+        .groupBy("p.word", "p.next").agg(F.count("*").alias("n")))
+    kept = (pairs.join(stop.select(F.col("stop").alias("word")), "word", "left_anti")
+            .join(stop.select(F.col("stop").alias("next"), F.lit(True).alias("next_stops")),
+                  "next", "left"))
+    phrase = F.when(F.col("next").isNotNull() & F.col("next_stops").isNull(), F.struct(
+        F.concat_ws(" ", "word", "next").alias("term"), F.lit(2).alias("n_words")))
+    terms = F.array(F.struct(F.col("word").alias("term"), F.lit(1).alias("n_words")), phrase)
+    counts = (kept.select(F.explode(F.filter(terms, lambda t: t.isNotNull())).alias("t"), "n")
+              .groupBy("t.term", "t.n_words").agg(F.sum("n").alias("count")))
     return _top_terms(counts, k)
 
 
@@ -115,14 +65,6 @@ def comments(fact: DataFrame, zone: str = REPORTING_ZONE) -> DataFrame:
                         F.col("_f.value_string").alias("text"))
 
 
-def _lexicon_map(lexicon: DataFrame) -> Column | None:
-    """term -> (summed weight, tags) of a small lexicon, terms lower-cased."""
-    per_term = (lexicon.groupBy(F.lower(F.col("term")).alias("k"))
-                .agg(F.struct(F.sum("weight").cast("double").alias("w"),
-                              F.array_sort(F.collect_set("tag")).alias("t")).alias("v")))
-    return inline_map(per_term, "struct<w:double,t:array<string>>", MAX_INLINE_TERMS)
-
-
 def _sentiment(score: Column) -> Column:
     return (F.when(score > 0, "Positive").when(score < 0, "Negative").otherwise("Neutral"))
 
@@ -130,38 +72,23 @@ def _sentiment(score: Column) -> Column:
 def comment_tags(fact: DataFrame, lexicon: DataFrame, zone: str = REPORTING_ZONE) -> DataFrame:
     """Lexicon tags and sentiment per comment; score sums matched word weights.
 
-    A small lexicon is looked up inside each comment row, so comments are
-    read once; a large lexicon is broadcast-joined to the exploded words.
+    The comments' words are joined to the lexicon and summed per comment; the
+    texts themselves are not repeated for each word.
     """
     cm = comments(fact, zone)
-    lex_map = _lexicon_map(lexicon)
-    if lex_map is not None:
-        toks = words(nfkc_lower(F.col("text")))
-        hits = F.filter(F.transform(toks, lambda t: F.try_element_at(lex_map, t)),
-                        lambda h: h.isNotNull())
-        scored = cm.select("res_id", "link_id", "month", "text", hits.alias("_hits"))
-        score = F.aggregate(F.col("_hits"), F.lit(0.0).cast("double"),
-                            lambda acc, h: acc + h["w"])
-        tags = F.array_sort(F.array_distinct(F.flatten(
-            F.transform(F.col("_hits"), lambda h: h["t"]))))
-        out = scored.select("res_id", "link_id", "month", "text", score.alias("score"),
-                            tags.alias("tags"))
-        return out.select("res_id", "link_id", "month", "text", "score",
-                          _sentiment(F.col("score")).alias("sentiment"), "tags")
-    lex = broadcast_if_small(lexicon.select(F.lower(F.col("term")).alias("_term"),
-                                            F.col("weight").alias("_weight"),
-                                            F.col("tag").alias("_tag")))
-    toks = cm.select("res_id", "link_id", F.explode(words(nfkc_lower(F.col("text")))).alias("_w"))
-    hits = (toks.join(lex, F.col("_w") == F.col("_term"), "inner")
-            .groupBy("res_id", "link_id")
-            .agg(F.sum("_weight").alias("score"),
-                 F.array_sort(F.collect_set("_tag")).alias("tags")))
-    out = cm.join(hits, ["res_id", "link_id"], "left")
-    score = F.coalesce(F.col("score"), F.lit(0.0)).cast("double")
+    lex = broadcast_if_small(lexicon.select(F.lower(F.col("term")).alias("word"), "weight", "tag"))
+    toks = cm.select("res_id", "link_id", F.explode(words(nfkc_lower(F.col("text")))).alias("word"))
+    hits = (toks.join(lex, "word")
+            .groupBy(F.col("res_id").alias("_res_id"), F.col("link_id").alias("_link_id"))
+            .agg(F.sum("weight").alias("_score"),
+                 F.array_sort(F.collect_set("tag")).alias("_tags")))
+    out = cm.join(hits, (F.col("res_id") == F.col("_res_id"))
+                  & F.col("link_id").eqNullSafe(F.col("_link_id")), "left")
+    score = F.coalesce(F.col("_score"), F.lit(0.0)).cast("double")
     return out.select(
         "res_id", "link_id", "month", "text", score.alias("score"),
         _sentiment(score).alias("sentiment"),
-        F.coalesce(F.col("tags"), F.array().cast("array<string>")).alias("tags"))
+        F.coalesce(F.col("_tags"), F.array().cast("array<string>")).alias("tags"))
 
 
 def sentiment_mix(tags: DataFrame) -> DataFrame:

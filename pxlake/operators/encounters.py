@@ -148,7 +148,7 @@ def resolve_references(store: Store) -> DataFrame:
     occ = reference_occurrences(store)
     rtype, rid = split_reference(F.col("ref"))
     occ = occ.withColumn("_t", rtype).withColumn("_i", rid)
-    targets = current_resources(store).select(
+    targets = current_parsed(store).select(
         F.col("res_type").alias("_t"), F.col("logical_id").alias("_i"),
         F.col("res_id").alias("target_resource_id"))
     return occ.join(targets, ["_t", "_i"], "left")

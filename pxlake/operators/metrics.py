@@ -206,10 +206,9 @@ def sliced_scores(scored: DataFrame, start: dt.date | None = None, end: dt.date
     g = (s.rollup("questionnaire_url", "domain_code", "item_linkid")
          .agg(_mean().alias("score"), F.count("*").alias("n"),
               F.grouping_id().alias("_g")))
-    level = (F.when(F.col("_g") == 0, "item").when(F.col("_g") == 1, "domain")
-             .when(F.col("_g") == 3, "survey").otherwise("all"))
-    return (g.withColumn("level", level).filter(F.col("questionnaire_url").isNotNull()
-                                                | (F.col("_g") == 7))
+    level = F.when(F.col("_g") == 0, "item").when(F.col("_g") == 1, "domain").otherwise("survey")
+    # Surveys have scales of their own, so there is no total over all of them.
+    return (g.withColumn("level", level).filter(F.col("_g") != 7)
             .select("level", "questionnaire_url", "domain_code", "item_linkid", "score", "n"))
 
 

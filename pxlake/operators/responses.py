@@ -23,8 +23,8 @@ from pxlake.operators.definitions import concept_dim
 from pxlake.operators.joins import broadcast_if_small
 from pxlake.sources.store import Store
 
-# Deepest item nesting unrolled; deeper items fail the job instead of being lost.
-MAX_ITEM_DEPTH = 32
+# Each level of nested items has an "item" key of its own, in plain letters or with escapes.
+ITEM_KEY = r'"item"|\\u00'
 
 CONTEXT_COLUMNS = ["res_id", "res_ver", "qr_id", "res_updated", "authored_ts",
                    "questionnaire_ref", "patient_ref", "encounter_ref", "clinician_ref"]
@@ -41,6 +41,8 @@ def _children(node: Column) -> Column:
 def responses(store: Store, require_parseable: bool = True) -> DataFrame:
     """Current QuestionnaireResponses with parsed context columns and body ``v``.
 
+    ``levels`` bounds from above how deep the items of the body nest.
+
     ``require_parseable=False`` keeps unparseable bodies with a NULL ``v``;
     they have no items, so answer-level results are the same without the
     extra filter.
@@ -49,6 +51,7 @@ def responses(store: Store, require_parseable: bool = True) -> DataFrame:
     v = F.col("v")
     return qr.select(
         "res_id", "res_ver", F.col("logical_id").alias("qr_id"), "res_updated", "v",
+        F.regexp_count("res_jsonb", F.lit(ITEM_KEY)).alias("levels"),
         J.get_str(v, "$.status").alias("status"),
         J.get_str(v, "$.authored").alias("authored_text"),
         parse_fhir_datetime(J.get_str(v, "$.authored")).alias("authored_ts"),
@@ -81,13 +84,13 @@ def _expand(depth):
     return children
 
 
-def with_item_nodes(df: DataFrame, body: str = "v", max_depth: int = MAX_ITEM_DEPTH) -> DataFrame:
+def with_item_nodes(df: DataFrame, body: str = "v", levels: str = "levels") -> DataFrame:
     """Add ``nodes``: array<struct<node, link_id, path, depth>> in breadth-first order.
 
     One ``aggregate`` walks the levels: its state holds every node so far
     and the current frontier; each step replaces the frontier by the
-    flattened children of its nodes.  Rows whose items nest deeper than
-    ``max_depth`` fail the job.
+    flattened children of its nodes.  ``levels`` is each row's own bound on
+    the number of levels, so items are found at any depth.
     """
     top = F.coalesce(J.get_arr(F.col(body), "$.item"), _empty_variant_array())
     level1 = F.transform(
@@ -101,20 +104,13 @@ def with_item_nodes(df: DataFrame, body: str = "v", max_depth: int = MAX_ITEM_DE
         grown = F.struct(F.concat(acc["all"], nxt).alias("all"), nxt.alias("frontier"))
         return F.when(F.size(acc["frontier"]) == 0, acc).otherwise(grown)
 
-    walked = F.aggregate(F.sequence(F.lit(2), F.lit(max(max_depth, 2))), init, step)
-    out = df.withColumn("_walk", walked)
-    # The depth check is part of the projection, not a filter, so that the
-    # optimizer cannot push it (and the level walk) below the join.
-    too_deep = F.exists(F.col("_walk.frontier"), lambda p: F.size(_children(p["node"])) > 0)
-    nodes = F.when(too_deep, F.raise_error(F.lit(
-        f"response items nest deeper than {max_depth} levels; raise max_depth"))
-    ).otherwise(F.col("_walk.all"))
-    return out.withColumn("nodes", nodes).drop("_walk")
+    walked = F.aggregate(F.sequence(F.lit(2), F.greatest(F.lit(2), F.col(levels))), init, step)
+    return df.withColumn("nodes", walked["all"])
 
 
-def item_tree(store: Store, max_depth: int = MAX_ITEM_DEPTH) -> DataFrame:
+def item_tree(store: Store) -> DataFrame:
     """One row per item node of every current response, breadth-first numbered."""
-    nodes = with_item_nodes(responses(store, False).select("res_id", "v"), max_depth=max_depth)
+    nodes = with_item_nodes(responses(store, False).select("res_id", "v", "levels"))
     return (nodes.select("res_id", F.posexplode(explode_input(F.col("nodes"))).alias("_pos", "n"))
             .select("res_id", (F.col("_pos") + 1).cast("long").alias("node_pos"),
                     F.col("n.depth").cast("int").alias("depth"),
@@ -123,9 +119,9 @@ def item_tree(store: Store, max_depth: int = MAX_ITEM_DEPTH) -> DataFrame:
                     .cast("int").alias("answer_count")))
 
 
-def answers(store: Store, max_depth: int = MAX_ITEM_DEPTH) -> DataFrame:
+def answers(store: Store) -> DataFrame:
     """One row per answer at any depth, with context, node and answer positions."""
-    resp = with_item_nodes(responses(store, False), max_depth=max_depth)
+    resp = with_item_nodes(responses(store, False))
     nodes = resp.select(*CONTEXT_COLUMNS,
                         F.posexplode(explode_input(F.col("nodes"))).alias("_npos", "n"))
     return (nodes.select(*CONTEXT_COLUMNS, (F.col("_npos") + 1).cast("long").alias("node_pos"),
@@ -152,6 +148,10 @@ def typed_values(a: Column) -> dict[str, Column]:
     t_bool = J.json_type(a, "$.valueBoolean")
     t_dt = J.json_type(a, "$.valueDateTime")
     t_date = J.json_type(a, "$.valueDate")
+
+    def text(path: str) -> Column:
+        return F.when(J.is_string(J.json_type(a, path)), J.get_str(a, path))
+
     return {
         "value_string": F.when(J.is_string(t_str), J.get_str(a, "$.valueString")),
         "value_integer": F.when(J.is_integer(t_int),
@@ -162,8 +162,8 @@ def typed_values(a: Column) -> dict[str, Column]:
                                 F.try_variant_get(a, "$.valueBoolean", "boolean")),
         "value_datetime": F.when(J.is_string(t_dt), J.get_str(a, "$.valueDateTime")),
         "value_date": F.when(J.is_string(t_date), J.get_str(a, "$.valueDate")),
-        "value_coding_system": J.get_str(a, "$.valueCoding.system"),
-        "value_code": J.get_str(a, "$.valueCoding.code"),
+        "value_coding_system": text("$.valueCoding.system"),
+        "value_code": text("$.valueCoding.code"),
         "own_display": J.get_str(a, "$.valueCoding.display"),
     }
 
@@ -237,14 +237,14 @@ def score_answers(a: DataFrame, concepts: DataFrame) -> DataFrame:
 
 
 def answer_fact(store: Store, newest_concepts: bool = True,
-                max_depth: int = MAX_ITEM_DEPTH, keep_internal: bool = False) -> DataFrame:
+                keep_internal: bool = False) -> DataFrame:
     """The scored answer fact: one row per answer of every current response.
 
     The answer number is a window over (response, linkId); ``res_ver`` rides
     in the partition key because it is fixed per response and lets the
     window reuse the hash partitioning of the registry/version join.
     """
-    scored = score_answers(answers(store, max_depth), concept_lookup(store, newest_concepts))
+    scored = score_answers(answers(store), concept_lookup(store, newest_concepts))
     w = Window.partitionBy("res_id", "res_ver", "item_linkid").orderBy("node_pos", "answer_pos")
     fact = scored.withColumn("answer_ordinal", F.row_number().over(w).cast("long"))
     if keep_internal:
@@ -331,7 +331,7 @@ def response_completeness(store: Store, required: DataFrame,
     urls = questionnaire_urls.select("questionnaire_url").distinct().join(
         req, "questionnaire_url", "left")
     resp = with_item_nodes(responses(store).select("res_id", "authored_ts",
-                                                   "questionnaire_ref", "v"))
+                                                   "questionnaire_ref", "v", "levels"))
     present = F.transform(
         F.filter(F.col("nodes"), lambda n: F.coalesce(
             F.array_size(J.get_arr(n["node"], "$.answer")), F.lit(0)) > 0),
@@ -355,7 +355,7 @@ def missing_answers(store: Store, required: DataFrame, questionnaire_urls: DataF
 
 def response_narrative(store: Store, mode: str = "NREQ") -> DataFrame:
     """XHTML summary per response: 'linkId: value' lines in answer order."""
-    resp = with_item_nodes(responses(store, False).select("res_id", "v"))
+    resp = with_item_nodes(responses(store, False).select("res_id", "v", "levels"))
 
     def line(n, a):
         kind = answer_kind(a)

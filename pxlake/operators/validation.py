@@ -82,7 +82,7 @@ def validate_replies(replies: DataFrame, required: list[str] | None = None) -> D
     return df.select(
         "reply_id", "encounter_ref", "attempt", reason.isNull().alias("accepted"),
         reason.alias("reason"),
-        F.when(reason.isNull(), F.size("kept")).cast("int").alias("answer_count"),
+        F.coalesce(F.size("kept"), F.lit(0)).cast("int").alias("answer_count"),
         F.when(reason.isNull(), q9_code).alias("q9_code"), "kept")
 
 

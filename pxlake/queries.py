@@ -32,6 +32,7 @@ from pxlake.plans import sync as S
 from pxlake.session import apply_runtime_conf, output_path
 from pxlake.sources import header_csv as HC
 from pxlake.sources import ndjson as N
+from pxlake.sources.files import is_folder
 from pxlake.sources.store import STORE_TABLES, load_store, read_table
 
 DEFAULT_SEED = 42
@@ -186,7 +187,8 @@ def encounter_periods(spark, root):
 
 
 def encounter_header_export(spark, root):
-    return L.encounter_header_export(_store(spark, root), _out(spark, root, "export"))
+    # A folder of its own for each run: a run without rows leaves no CSV of an earlier one behind.
+    return L.encounter_header_export(_store(spark, root), _run_dir(spark, root, "export"))
 
 
 def resource_links(spark, root):
@@ -343,6 +345,7 @@ def batch_bundle_sink(spark, root):
     cur = CU.current_resources(store, ["QuestionnaireResponse"])
     rows = B.materialize(B.batch_bundle_sink(cur, "qr", 250, f"{run}/positions"), f"{run}/rows")
     B.write_batch_bundles(rows, f"{run}/bundles").collect()
+    B.broken_bodies(rows).write.parquet(f"{run}/rejects")
     return rows.select("res_id", "chunk", "entry_pos", "bundle_name", "method", "request_url")
 
 
@@ -471,12 +474,20 @@ def zone_publish(spark, root):
 
 # ---------------------------------------------------------------- streaming
 
+def _stream_input(spark, root, name):
+    """(folder, file name pattern) of a table that is a folder of part files or a single file."""
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    return (path, "*.parquet") if is_folder(spark, path) else (root, f"{name}.parquet")
+
+
 def _stream(spark, root, with_trend):
     from pxlake.streaming.maintain import start_maintenance
     run = _run_dir(spark, root, "stream")
-    q = start_maintenance(spark, root, root, f"{run}/state", f"{run}/checkpoint",
-                          with_trend=with_trend, registry_glob="hfj_resource.parquet",
-                          versions_glob="hfj_res_ver.parquet")
+    registry, registry_glob = _stream_input(spark, root, "hfj_resource")
+    versions, versions_glob = _stream_input(spark, root, "hfj_res_ver")
+    q = start_maintenance(spark, registry, versions, f"{run}/state", f"{run}/checkpoint",
+                          with_trend=with_trend, registry_glob=registry_glob,
+                          versions_glob=versions_glob)
     q.awaitTermination()
     return f"{run}/state"
 

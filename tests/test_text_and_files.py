@@ -89,33 +89,3 @@ def test_load_status_and_job_ids(spark):
     got = {r.log_id: (r.status, r.job_id) for r in RP.load_status(df).collect()}
     assert got == {1: ("success", None), 2: ("timeout", None), 3: ("failed", None),
                    4: ("done", "ab-12"), 5: ("running", "9f-0")}
-
-
-def test_comment_lookups_inline_and_joined_agree(spark, sf_small, monkeypatch):
-    """Small word lists are looked up in each row, large ones joined; both give the same."""
-    from pxlake.operators import comments as C
-    from pxlake.operators import responses as R
-    from pxlake.sources.store import load_store, read_table
-    fact = R.answer_fact(load_store(spark, sf_small))
-    stop = read_table(spark, sf_small, "stop_words")
-    lex = read_table(spark, sf_small, "lexicon_terms")
-
-    def run():
-        kw = sorted(tuple(r) for r in C.keyword_counts(fact, stop).collect())
-        tags = sorted((r.res_id, r.link_id, round(r.score, 9), r.sentiment, tuple(r.tags))
-                      for r in C.comment_tags(fact, lex).collect())
-        return kw, tags
-
-    inline = run()
-    monkeypatch.setattr(C, "MAX_INLINE_TERMS", 0)
-    assert run() == inline
-    assert inline[0] and inline[1]
-
-
-def test_inline_map_respects_its_bound(spark):
-    from pxlake.operators.comments import inline_map
-    df = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
-    assert inline_map(df, "int", 1) is None
-    m = inline_map(df, "int", 2)
-    got = spark.range(1).select(F.element_at(m, F.lit("b")).alias("x")).first().x
-    assert got == 2
