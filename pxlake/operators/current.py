@@ -56,20 +56,16 @@ def current_resources(store: Store, types: Iterable[str] | None = None,
             # row-group statistics then skip the bodies of other resources.
             ver = ver.filter(F.col("res_id").between(lo, hi) if n else F.lit(False))
             reg = F.broadcast(reg)
-    else:
-        # Hash-partition the bodies on the join keys: the distribution a
-        # sort-merge join needs anyway, so it adds no shuffle at scale, and it
-        # keeps the CPU-heavy JSON work spread over many tasks even when a
-        # snapshot is one large file or adaptive execution broadcasts the
-        # registry side.
-        # A fixed count (the session's shuffle partitions) keeps adaptive
-        # execution from merging these CPU-bound partitions by byte size.
-        parts = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
-        ver = ver.repartition(parts, "res_id", "res_ver")
-    return (reg.join(ver, ["res_id", "res_ver"], "inner")
-            .select("res_id", "res_type", "res_ver", "res_updated", "res_published",
-                    "res_deleted_at", F.col("fhir_id").alias("logical_id"), "res_encoding",
-                    F.col("res_text_vc").alias("res_jsonb")))
+    current = reg.join(ver, ["res_id", "res_ver"], "inner")
+    if not few:
+        # Spread the selected bodies for the CPU-heavy JSON work.  A shuffle
+        # join already leaves them partitioned like this, and Spark then drops
+        # the repartition; where the registry side is small enough to
+        # broadcast, only the bodies of the wanted types are shuffled.
+        current = current.repartition("res_id", "res_ver")
+    return current.select("res_id", "res_type", "res_ver", "res_updated", "res_published", "res_deleted_at",
+                          F.col("fhir_id").alias("logical_id"), "res_encoding",
+                          F.col("res_text_vc").alias("res_jsonb"))
 
 
 def current_parsed(store: Store, types: Iterable[str] | None = None,
