@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,43 +46,39 @@ def merge_extract(target: DataFrame | None, extract: DataFrame) -> DataFrame:
     return kept.unionByName(incoming.filter(~F.col("deleted")).select(*cols))
 
 
-def _read_cursor(spark: SparkSession, state_dir: str) -> dt.datetime | None:
+def _read_cursor(spark: SparkSession, state_dir: str) -> tuple[dt.datetime | None, int]:
+    """Cursor and generation of the last committed run; (None, 0) before the first."""
     try:
-        rows = spark.read.json(f"{state_dir}/cursor").collect()
-    except Exception:
-        return None
-    if not rows or rows[0]["cursor"] is None:
-        return None
-    return dt.datetime.fromisoformat(rows[0]["cursor"])
+        runs = spark.read.schema("cursor string, generation bigint").json(f"{state_dir}/cursor")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None, 0
+    last = runs.agg(F.max(F.struct("generation", "cursor")).alias("r")).first()["r"]
+    if last is None:
+        return None, 0
+    return dt.datetime.fromisoformat(last["cursor"]) if last["cursor"] else None, last["generation"]
 
 
 def _write_cursor(spark: SparkSession, state_dir: str, cursor: dt.datetime | None,
                   generation: int) -> None:
+    """Add the run's cursor; earlier ones stay, so a crash while writing loses none."""
     payload = json.dumps({"cursor": cursor.isoformat() if cursor else None,
                           "generation": generation})
     spark.createDataFrame([(payload,)], "value string").coalesce(1) \
-        .write.mode("overwrite").text(f"{state_dir}/cursor")
-
-
-def _current_generation(spark: SparkSession, state_dir: str) -> int:
-    try:
-        rows = spark.read.json(f"{state_dir}/cursor").collect()
-        return int(rows[0]["generation"]) if rows else 0
-    except Exception:
-        return 0
+        .write.mode("append").text(f"{state_dir}/cursor")
 
 
 def incremental_sync(store: Store, state_dir: str) -> DataFrame:
     """One sync run: extract since the committed cursor, merge, then commit the cursor.
 
-    The current table is written as a new generation folder; the cursor file
-    names the generation together with the cursor and is replaced only after
+    The current table is written as a new generation folder; a cursor file
+    names the generation together with the cursor and is added only after
     the merge is written, so a run cut off before that point is redone from
     the old cursor and the old table.  Returns the extract of this run.
     """
     spark = store.spark
-    cursor = _read_cursor(spark, state_dir)
-    gen = _current_generation(spark, state_dir)
+    cursor, gen = _read_cursor(spark, state_dir)
     extract = incremental_extract(store, cursor)
     ext_path = f"{state_dir}/extract_{gen + 1}"
     extract.write.mode("overwrite").parquet(ext_path)
