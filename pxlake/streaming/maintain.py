@@ -29,7 +29,7 @@ display and score are attached on read from the current definitions, so a
 changed CodeSystem rescoring old answers needs no rebuild.  Trend
 contributions (sums and counts per response, survey, month and domain) are
 computed per batch with the definitions current at that batch; a batch that
-changes definitions recomputes every contribution once.
+changes or deletes definitions recomputes every contribution once.
 """
 
 from __future__ import annotations
@@ -205,7 +205,9 @@ class FactMaintainer:
             return
         definitions = _current_definitions(spark, self.state_dir)
         concepts, domains = _concepts(spark, definitions), _domains(spark, definitions)
-        if defs.limit(1).count() == 0:
+        # A deleted definition, or one whose pointer moves, brings no new body.
+        moved = pointers.filter(F.col("res_type").isin(list(DEFINITION_TYPES))).select("res_id")
+        if defs.select("res_id").unionByName(moved).limit(1).count() == 0:
             # Only this batch's responses need contributions.
             stored = _table(spark, self.state_dir, "answers")
             if stored is None:
@@ -239,10 +241,11 @@ def _null(name: str, dtype: str) -> Column:
 
 def maintenance_events(registry: DataFrame, versions: DataFrame) -> DataFrame:
     """Pointer rows (every registry row) and images (registry row joined to its body)."""
+    # A body that names no type still counts: the registry decides the type.
+    body_type = F.get_json_object(F.col("res_text_vc"), "$.resourceType")
     usable = (versions
               .filter((F.col("res_encoding") == "JSON") & F.col("res_text_vc").isNotNull())
-              .filter(F.get_json_object(F.col("res_text_vc"), "$.resourceType")
-                      .isin(list(TRACKED_TYPES))))
+              .filter(body_type.isNull() | body_type.isin(list(TRACKED_TYPES))))
     tracked = registry.filter(F.col("res_type").isin(list(TRACKED_TYPES)))
     images = (tracked.join(usable, ["res_id", "res_ver"], "inner")
               .select(F.lit("image").alias("kind"), *REGISTRY_COLUMNS,
