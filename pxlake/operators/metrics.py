@@ -179,16 +179,21 @@ def response_completion_rate(completeness: DataFrame, zone: str = REPORTING_ZONE
                         .cast("double")))
 
 
-def sliced_scores(scored: DataFrame, start: dt.date | None = None, end: dt.date | None = None,
-                  patients_with_condition: DataFrame | None = None,
-                  wards: DataFrame | None = None, ward_ref: str | None = None,
-                  practitioner_ref: str | None = None) -> DataFrame:
-    """Scores for a slice (date range, condition, ward, practitioner) with drill-down.
-
-    Rows come at three levels of a rollup: survey, survey and domain, and
-    survey, domain and item; ``level`` names it.  A condition filter is a
-    semi join on patients, so a patient with several matching conditions
-    is counted once.
+def sliced_scores(scored: DataFrame, wards: DataFrame, conditions: DataFrame,
+                  start: dt.date | None = None, end: dt.date | None = None,
+                  ward_ref: str | None = None, practitioner_ref: str | None = None,
+                  condition_code: str | None = None) -> DataFrame:
+    """Scores of a selection of answers, cut by month, ward, therapist and condition.
+
+    The arguments choose the answers.  ``slice_by`` names the cut (``all`` for
+    none) and ``slice_value`` the month, ward, practitioner or condition code;
+    a null value means unknown.  Each slice drills down from survey to domain
+    to item; ``level`` names the depth.  Surveys have scales of their own, so
+    no row mixes them.  A patient with several conditions counts once in each
+    of them, and once in every other slice.
+
+    ``wards`` is (encounter_ref, ward_ref), ``conditions`` distinct
+    (patient_ref, condition_code).
     """
     s = scored
     if start is not None:
@@ -197,19 +202,29 @@ def sliced_scores(scored: DataFrame, start: dt.date | None = None, end: dt.date
         s = s.filter(utc_date(F.col("authored_ts")) <= F.lit(end))
     if practitioner_ref is not None:
         s = s.filter(F.col("clinician_ref") == practitioner_ref)
-    if patients_with_condition is not None:
-        s = s.join(patients_with_condition.select("patient_ref").distinct(), "patient_ref",
+    if condition_code is not None:
+        s = s.join(conditions.filter(F.col("condition_code") == condition_code), "patient_ref",
                    "left_semi")
-    if ward_ref is not None and wards is not None:
-        s = s.join(wards.filter(F.col("ward_ref") == ward_ref).select("encounter_ref"),
-                   "encounter_ref", "left_semi")
-    g = (s.rollup("questionnaire_url", "domain_code", "item_linkid")
-         .agg(_mean().alias("score"), F.count("*").alias("n"),
-              F.grouping_id().alias("_g")))
+    if ward_ref is not None:
+        s = s.join(wards.filter(F.col("ward_ref") == ward_ref), "encounter_ref", "left_semi")
+    keys = ["questionnaire_url", "domain_code", "item_linkid"]
+    by_encounter = _partial(s, ["encounter_ref", "clinician_ref", "month", *keys])
+    cuts = F.array(*[F.struct(F.lit(name).alias("slice_by"), value.cast("string").alias("slice_value"))
+                     for name, value in [("all", F.lit(None)), ("month", F.col("month")),
+                                         ("ward", F.col("ward_ref")),
+                                         ("therapist", F.col("clinician_ref"))]])
+    columns = ["slice_by", "slice_value", *keys]
+    rows = (by_encounter.join(wards, "encounter_ref", "left")
+            .select(F.inline(cuts), *keys, "_sum", "_n"))
+    by_condition = (_partial(s, ["patient_ref", *keys]).join(conditions, "patient_ref")
+                    .select(F.lit("condition").alias("slice_by"),
+                            F.col("condition_code").alias("slice_value"), *keys, "_sum", "_n"))
+    g = (rows.unionByName(by_condition)
+         .groupingSets([columns[:3], columns[:4], columns], *columns)
+         .agg((F.sum("_sum") / F.sum("_n")).cast("double").alias("score"),
+              F.sum("_n").cast("long").alias("n"), F.grouping_id().alias("_g")))
     level = F.when(F.col("_g") == 0, "item").when(F.col("_g") == 1, "domain").otherwise("survey")
-    # Surveys have scales of their own, so there is no total over all of them.
-    return (g.withColumn("level", level).filter(F.col("_g") != 7)
-            .select("level", "questionnaire_url", "domain_code", "item_linkid", "score", "n"))
+    return g.select("slice_by", "slice_value", level.alias("level"), *keys, "score", "n")
 
 
 def patient_response_history(scored: DataFrame, work_path: str) -> DataFrame:

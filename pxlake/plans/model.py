@@ -1,7 +1,7 @@
 """Open-question answers from a caller-supplied text model, with validation and retries.
 
 The model is any picklable callable taking a pandas DataFrame of prompts
-(columns file_name, line_no, prompt, attempt) and returning a pandas Series
+(columns file_name, line_no, encounter_ref, prompt, attempt) and returning a pandas Series
 of reply texts.  It runs on the executors through ``mapInPandas`` (Arrow
 batches).  After each round the replies are stored and validated; only the
 rejected prompts are sent again, up to ``max_attempts`` rounds.
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pxlake.operators import validation as V
 from pxlake.operators.header import PPNQ_LINK_IDS
 
-REPLY_SCHEMA = "file_name string, line_no int, attempt int, content string"
+REPLY_SCHEMA = "file_name string, line_no int, encounter_ref string, attempt int, content string"
 
 
 def _call_model(model: Callable[[pd.DataFrame], pd.Series]):
@@ -31,7 +31,7 @@ def _call_model(model: Callable[[pd.DataFrame], pd.Series]):
             except Exception as exc:  # a failed call is a rejected reply, not a failed job
                 content = pd.Series([f"model error: {exc}"] * len(pdf), index=pdf.index)
             yield pd.DataFrame({"file_name": pdf["file_name"], "line_no": pdf["line_no"],
-                                "attempt": pdf["attempt"], "content": content})
+                                "encounter_ref": pdf["encounter_ref"], "attempt": pdf["attempt"], "content": content})
     return run
 
 
@@ -45,17 +45,15 @@ def run_model_answers(prompts: DataFrame, model: Callable[[pd.DataFrame], pd.Ser
     rounds = []
     for attempt in range(1, max_attempts + 1):
         ask = pending.withColumn("attempt", F.lit(attempt).cast("int"))
-        replies = ask.select("file_name", "line_no", "prompt", "attempt").mapInPandas(
-            _call_model(model), REPLY_SCHEMA)
+        replies = ask.select("file_name", "line_no", "encounter_ref", "prompt",
+                             "attempt").mapInPandas(_call_model(model), REPLY_SCHEMA)
         path = f"{work_dir}/round_{attempt}"
         replies.write.mode("overwrite").parquet(path)
-        stored = spark.read.parquet(path).join(
-            pending.select("file_name", "line_no", "encounter_ref"), ["file_name", "line_no"])
-        keyed = stored.withColumn("reply_id", F.xxhash64("file_name", "line_no", "attempt"))
-        checked = V.validate_replies(keyed.select("reply_id", "encounter_ref", "attempt",
-                                                  "content"))
-        result = (keyed.select("reply_id", "file_name", "line_no", "content")
-                  .join(checked.drop("kept"), "reply_id"))
+        # The reply's id holds its header row and text, so both pass through the
+        # check and need no join afterwards.
+        stored = spark.read.parquet(path).withColumn(
+            "reply_id", F.struct("file_name", "line_no", "content"))
+        result = V.validate_replies(stored).select("reply_id.*", "*").drop("reply_id", "kept")
         vpath = f"{work_dir}/validated_{attempt}"
         result.write.mode("overwrite").parquet(vpath)
         result = spark.read.parquet(vpath)
@@ -68,14 +66,21 @@ def run_model_answers(prompts: DataFrame, model: Callable[[pd.DataFrame], pd.Ser
     for r in rounds[1:]:
         allr = allr.unionByName(r)
     last = (allr.groupBy("file_name", "line_no")
-            .agg(F.max_by(F.struct("attempt", "accepted", "reason", "answer_count", "q9_code",
-                                   "content"), F.col("attempt")).alias("r")))
-    return last.select("file_name", "line_no", F.col("r.attempt").alias("attempts"),
+            .agg(F.max_by(F.struct("encounter_ref", "attempt", "accepted", "reason",
+                                   "answer_count", "q9_code", "content"), F.col("attempt")).alias("r")))
+    return last.select("file_name", "line_no", "r.encounter_ref", F.col("r.attempt").alias("attempts"),
                        F.col("r.accepted").alias("accepted"), F.col("r.reason").alias("reason"),
                        F.col("r.answer_count").alias("answer_count"),
                        F.col("r.q9_code").alias("q9_code"), F.col("r.content").alias("content"))
 
 
+def accepted_model_answers(results: DataFrame) -> DataFrame:
+    """One row per answer of the accepted replies of :func:`run_model_answers`."""
+    replies = results.select(F.struct("file_name", "line_no").alias("reply_id"), "encounter_ref",
+                             F.col("attempts").alias("attempt"), "content")
+    return V.accepted_answers(V.validate_replies(replies)).select("reply_id.*", "*").drop("reply_id")
+
+
 class template_model:
     """Offline stand-in for a text model: answers every prompt from templates.
 

@@ -28,6 +28,7 @@ from pxlake.operators import reports as RP
 from pxlake.operators import responses as R
 from pxlake.operators import validation as V
 from pxlake.plans import loads as L
+from pxlake.plans import model as MA
 from pxlake.plans import sync as S
 from pxlake.session import apply_runtime_conf, output_path
 from pxlake.sources import header_csv as HC
@@ -52,6 +53,11 @@ def _run_dir(spark: SparkSession, root: str, name: str) -> str:
     return _out(spark, root, f"{name}/{uuid.uuid4().hex}")
 
 
+def _finish(job: DataFrame) -> None:
+    """Run a job for what it writes; its rows go nowhere."""
+    job.write.format("noop").mode("overwrite").save()
+
+
 # ------------------------------------------------------------ store and dims
 
 def current_resources(spark, root):
@@ -159,9 +165,8 @@ def _completeness(store):
 
 
 def missing_answers(spark, root):
-    c = _completeness(_store(spark, root))
-    return (c.filter(F.col("n_missing") > 0)
-            .select("res_id", "questionnaire_url", "missing", "n_missing"))
+    store = _store(spark, root)
+    return R.missing_answers(store, D.required_items(store), D.current_questionnaire_urls(store))
 
 
 def response_narrative(spark, root):
@@ -256,9 +261,9 @@ def response_completion_rate(spark, root):
 
 
 def sliced_scores(spark, root):
-    """Whole-store drill-down; the slice arguments of the operator stay unset."""
+    """All answers, cut by month, ward, therapist and condition."""
     store, scored = _scored(spark, root)
-    return M.sliced_scores(scored)
+    return M.sliced_scores(scored, E.encounter_wards(store), P.patient_conditions(store))
 
 
 # ---------------------------------------------------------------- comments
@@ -326,7 +331,7 @@ def _nreq_generation(spark, root):
     gen = G.generate_nreq(H.resolve_header(_lines(spark, root)), store, DEFAULT_SEED,
                           work_path=f"{run}/positions")
     gen = B.materialize(gen, f"{run}/responses")
-    B.write_batch_bundles(gen, f"{run}/bundles").collect()
+    _finish(B.write_batch_bundles(gen, f"{run}/bundles"))
     return G.nreq_rows(gen), f"{run}/bundles"
 
 
@@ -335,7 +340,7 @@ def ppnq_response_generation(spark, root):
     gen = G.generate_ppnq(H.resolve_header(_lines(spark, root)), DEFAULT_SEED,
                           work_path=f"{run}/positions")
     gen = B.materialize(gen, f"{run}/responses")
-    B.write_batch_bundles(gen, f"{run}/bundles").collect()
+    _finish(B.write_batch_bundles(gen, f"{run}/bundles"))
     return G.ppnq_rows(gen)
 
 
@@ -344,7 +349,7 @@ def batch_bundle_sink(spark, root):
     run = _run_dir(spark, root, "bundles/responses")
     cur = CU.current_resources(store, ["QuestionnaireResponse"])
     rows = B.materialize(B.batch_bundle_sink(cur, "qr", 250, f"{run}/positions"), f"{run}/rows")
-    B.write_batch_bundles(rows, f"{run}/bundles").collect()
+    _finish(B.write_batch_bundles(rows, f"{run}/bundles"))
     B.broken_bodies(rows).write.parquet(f"{run}/rejects")
     return rows.select("res_id", "chunk", "entry_pos", "bundle_name", "method", "request_url")
 
@@ -356,7 +361,7 @@ def definition_bundle_build(spark, root):
     files = defs.select(F.concat(F.col("res_id").cast("string"), F.lit(".json")).alias("file_name"),
                         F.col("res_jsonb").alias("content"))
     from pxlake.sources.files import write_named_files
-    write_named_files(files, f"{run}/input").collect()
+    _finish(write_named_files(files, f"{run}/input"))
     resources, problems = B.resource_dir_scan(spark, f"{run}/input")
     problems.write.mode("overwrite").parquet(f"{run}/problems")
     entries = B.materialize(B.definition_entries(resources, "auto", f"{run}/positions"),
@@ -398,11 +403,17 @@ def clamp_nps(spark, root):
 
 
 def model_answer_retry(spark, root):
-    from pxlake.plans.model import run_model_answers, template_model
+    """Outcome per header row; accepted answers become responses in batch bundles."""
+    run = _run_dir(spark, root, "model_answers")
     resolved = H.resolve_header(_lines(spark, root))
-    prompts = H.prompt_table(resolved)
-    return run_model_answers(prompts, template_model(DEFAULT_SEED),
-                             _run_dir(spark, root, "model_answers"))
+    results = B.materialize(MA.run_model_answers(
+        H.prompt_table(resolved), MA.template_model(DEFAULT_SEED), run), f"{run}/results")
+    gen = B.materialize(G.responses_from_answers(
+        resolved, MA.accepted_model_answers(results), DEFAULT_SEED,
+        work_path=f"{run}/positions"), f"{run}/responses")
+    _finish(B.write_batch_bundles(gen, f"{run}/bundles"))
+    return results.join(gen.select("file_name", "line_no", "qr_id", "bundle_name"),
+                        ["file_name", "line_no"], "left")
 
 
 # ------------------------------------------------------------ load reports
