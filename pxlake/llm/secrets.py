@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
-from bisect import bisect_left
+from bisect import bisect_right
 from collections import Counter
 from itertools import accumulate
 from typing import NamedTuple
@@ -107,11 +107,11 @@ def literal_score(value: str) -> float:
     return min(1.0, bits / 4 * 0.7 + classes * 0.15)
 
 
-def literal_spans(text: str) -> list[Span]:
+def literal_spans(pairs: list[Assignment]) -> list[Span]:
     """Literals that reach a telling name, directly or through constants."""
     constants: dict[str, Assignment] = {}
     best: dict[tuple[int, int], tuple[float, str]] = {}
-    for a in assignments(text):
+    for a in pairs:
         if not a.quoted and _REFERENCE.fullmatch(a.value) and a.value in constants:
             a = constants[a.value]._replace(name=a.name)
         constants[a.name] = a
@@ -123,17 +123,36 @@ def literal_spans(text: str) -> list[Span]:
             if score and (score + literal_score(value)) / 2 >= MIN_SCORE and literal_score(value)]
 
 
+class _Cover:
+    """The union of spans that are sorted by start."""
+
+    def __init__(self, spans: list[Span]) -> None:
+        self.starts = [s.start for s in spans]
+        # The furthest end of the spans up to each one.
+        self.ends = list(accumulate((s.end for s in spans), max))
+
+    def end(self, at: int) -> int:
+        """Where the covered stretch around ``at`` ends; ``at`` itself if it is not covered."""
+        while (k := bisect_right(self.starts, at)) and self.ends[k - 1] > at:
+            at = self.ends[k - 1]
+        return at
+
+
 def secret_spans(text: str | None) -> tuple[list[Span], list[Span]]:
-    """(spans of the fixed patterns, all spans); a literal that touches a fixed match is not listed again."""
+    """(spans of the fixed patterns, all spans); a literal that fixed matches cover completely is not listed again.
+
+    The fixed pattern for assignments ends at the first character it does not know.  A literal it ends in is a
+    secret as a whole, whatever its score.
+    """
     if not text:
         return [], []
     base = base_spans(text)
     if ":" not in text and "=" not in text:
         return base, base
-    starts = [b.start for b in base]
-    # The furthest end of the fixed matches up to each one.
-    ends = list(accumulate((b.end for b in base), max))
-    new = [s for s in literal_spans(text) if (k := bisect_left(starts, s.end)) == 0 or ends[k - 1] <= s.start]
+    covered, assigned = _Cover(base), _Cover([b for b in base if b.kind == "assign"])
+    pairs = assignments(text)
+    found = {*literal_spans(pairs), *(Span("literal", a.start, a.end) for a in pairs if assigned.end(a.start) > a.start)}
+    new = [s for s in found if covered.end(s.start) < s.end]
     return base, sorted([*base, *new], key=lambda s: (s.start, KINDS.index(s.kind)))
 
 
