@@ -41,9 +41,9 @@ PLACEHOLDER = re.compile(r"(?i)change.?me|example|placeholder|your[_-]|dummy|x{4
 
 _OPERATOR = re.compile(r":=|=>|[:=]")
 _NAME = re.compile(r"""(?:([A-Za-z_$][\w$.-]*)(?:\[["']([\w.-]+)["']\])?|["']([\w.$-]+)["'])(?:\s*:\s*[\w<>\[\]]+)?[ \t]*$""")
-_VALUE = re.compile(r"""[ \t]*(?:[rbuf]?"((?:[^"\\\n]|\\.){0,4096}+)"|[rbuf]?'((?:[^'\\\n]|\\.){0,4096}+)'|([^\s,;"'(){}\[\]]{1,4096}+)(?![(\[]|[ \t]*=[^=>]))""")
+_VALUE = re.compile(r"""[ \t]*(?:[rbuf]?"([^"\\\n]*+(?:\\.[^"\\\n]*+)*+)"|[rbuf]?'([^'\\\n]*+(?:\\.[^'\\\n]*+)*+)'|([^\s,;"'(){}\[\]]++)(?P<call>[(\[]|[ \t]*+=[^=>])?)""")
 _REFERENCE = re.compile(r"[A-Za-z_$][\w$.]*")
-# Longer literals are no single secret.  A name longer than this before an operator is no identifier.
+# A name longer than this before an operator is no identifier.
 _NAME_CHARS = 160
 
 
@@ -75,14 +75,18 @@ class Assignment(NamedTuple):
 
 def assignments(text: str) -> list[Assignment]:
     """Name-literal pairs in order: ``a.b = "x"``, ``key: x``, ``"key": "x"``, ``cfg["key"] = x``, ``k := x``, ``k => x``."""
-    out, done = [], 0
+    # Names are sought after ``done``, the end of the last literal.  Up to ``read``, text without quotes or spaces was
+    # found to be no literal, and it is not read again from each operator in it.
+    out, done, read = [], 0, 0
     for op in _OPERATOR.finditer(text):
-        if op.start() < done:
+        if op.start() < done or op.end() < read:
             continue
         left = text[max(done, op.start() - _NAME_CHARS):op.start()].rpartition("\n")[2]
         name = _NAME.search(left)
         value = name and _VALUE.match(text, op.end())
-        if value:
+        if value and value["call"]:
+            read = value.end(3)
+        elif value:
             k = value.lastindex
             out.append(Assignment(name[2] or name[1] or name[3], value[k], *value.span(k), k < 3))
             done = value.end()
