@@ -36,8 +36,15 @@ NAME_SCORES = {
 }
 MIN_SCORE = 0.7
 MIN_LITERAL_CHARS = 8
-# Values that stand for a secret to be filled in.
-PLACEHOLDER = re.compile(r"(?i)change.?me|example|placeholder|your[_-]|dummy|x{4,}|\*{3,}|[<{$]")
+# Names with this score take literals with spaces, such as passphrases and keys in PEM form.
+STRONG_NAME_SCORE = 1.0
+# Whole values that stand for a secret to be filled in: variables and templates, stock words, and runs of x or *.
+PLACEHOLDER = re.compile(r"""(?xi)
+    (?: \$\{[\w.]+\} | \{\{[\w\s.|-]*\}\} | \{[\w.]*\} | <[\w\s.-]+> | (?-i:\$(?:[A-Z_][A-Z0-9_]*|[A-Za-z_]+)) )
+    | (?=.*(?:change|example|placeholder|dummy|your))
+      (?:(?:change|me|example|placeholder|dummy|your|my|here|api|access|secret|token|key|password|value)[\s_.-]*+)++ \d{0,3}
+    | your[_-][a-z_-]+ \d{0,3}
+    | (?:[a-z]{1,8}[_-]){0,2} [x*.-]{4,}""")
 
 _OPERATOR = re.compile(r":=|=>|[:=]")
 _NAME = re.compile(r"""(?:([A-Za-z_$][\w$.-]*)(?:\[["']([\w.-]+)["']\])?|["']([\w.$-]+)["'])(?:\s*:\s*[\w<>\[\]]+)?[ \t]*$""")
@@ -101,9 +108,9 @@ def name_score(name: str) -> float:
     return max((NAME_SCORES.get(w, 0.0) for w in [*words, *pairs]), default=0.0)
 
 
-def literal_score(value: str) -> float:
-    """0 to 1 by the variety of characters; 0 for short, spaced and placeholder values."""
-    if len(value) < MIN_LITERAL_CHARS or any(c.isspace() for c in value) or PLACEHOLDER.search(value):
+def literal_score(value: str, spaces: bool = False) -> float:
+    """0 to 1 by the variety of characters; 0 for short values, placeholders and, unless ``spaces``, spaced values."""
+    if len(value) < MIN_LITERAL_CHARS or not spaces and any(map(str.isspace, value)) or PLACEHOLDER.fullmatch(value):
         return 0.0
     n = len(value)
     bits = -sum(k / n * math.log2(k / n) for k in Counter(value).values())
@@ -123,8 +130,8 @@ def literal_spans(pairs: list[Assignment]) -> list[Span]:
             score = name_score(a.name)
             if score > best.get((a.start, a.end), (0.0, ""))[0]:
                 best[a.start, a.end] = score, a.value
-    return [Span("literal", *at) for at, (score, value) in best.items()
-            if score and (score + literal_score(value)) / 2 >= MIN_SCORE and literal_score(value)]
+    looks = {at: literal_score(value, score >= STRONG_NAME_SCORE) for at, (score, value) in best.items()}
+    return [Span("literal", *at) for at, look in looks.items() if look and (best[at][0] + look) / 2 >= MIN_SCORE]
 
 
 class _Cover:
