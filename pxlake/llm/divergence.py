@@ -8,16 +8,21 @@ by chance alone, so a minimum length and an allowance for chance guard the compa
 
 from __future__ import annotations
 
+import json
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pxlake.llm.scratch import written
+from pxlake.operators.joins import lookup_join
+
 MIN_WORDS = 50
 # Percent of a text's words that may lie in repeated windows of three words.
 MAX_REPEATED_PERCENT = 50
@@ -26,8 +31,10 @@ SYMBOLS = b"#*$%&|<>"
 COMMON_WORDS = 48
 # Common words are sought among short ones, which hold every language's articles, prepositions and pronouns.
 COMMON_WORD_CHARS = 5
-# A language with a smaller share of all words has no reference of its own, so there are at most this many.
-MAX_LANGUAGES = 1_000
+# Fewer words than in twenty texts of the least length say little about a language.
+MIN_LANGUAGE_WORDS = 1_000
+# References take about a kilobyte each; more of them are not broadcast.
+MAX_BROADCAST_LANGUAGES = 5_000
 # Largest distances of a kept text, beyond what chance adds at its length.
 MAX_WORD_DISTANCE = 0.22
 MAX_CHAR_DISTANCE = 0.20
@@ -74,11 +81,28 @@ class Reference:
     char_counts: np.ndarray
 
 
-def language_references(docs: DataFrame) -> dict[str | None, Reference]:
-    """Histograms of each language that holds at least a thousandth of all words, counted over all texts.
+@lru_cache(maxsize=1_000)
+def decoded(reference: str | None) -> Reference | None:
+    """A reference from its JSON form in ``language_references``."""
+    if reference is None:
+        return None
+    n = json.loads(reference)
+    common = sorted(w for w in n if w and w[0] != " ")
+    rest = n[""] - sum(n[w] for w in common)
+    return Reference({w.encode(): i for i, w in enumerate(common)}, np.array([*(n[w] for w in common), rest]),
+                     np.array([n.get(f" {k}", 0) for k in range(CHAR_CLASSES)]))
+
+
+def _language_key(lang: Column) -> Column:
+    """A key that is never null, so texts without a language are compared with each other."""
+    return F.coalesce(F.concat(F.lit("="), lang.cast("string")), F.lit(""))
+
+
+def language_references(docs: DataFrame) -> DataFrame:
+    """(_of, _reference): histograms of each language with at least 1,000 words, counted over all texts.
 
     Common words are counted in each task, then summed, so a language with most of the texts is no hot
-    group.  The result has at most 1,000 languages with 48 words each.
+    group.  ``_reference`` is a JSON object of 48 words at most, the number of all words and the class counts.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: dict[str | None, Counter] = defaultdict(Counter)
@@ -103,20 +127,10 @@ def language_references(docs: DataFrame) -> dict[str | None, Reference]:
               .mapInArrow(count, "lang string, entry string, n long").groupBy("lang", "entry").agg(F.sum("n").alias("n")))
     special = (F.col("entry") == "") | F.col("entry").startswith(" ")
     rank = F.row_number().over(Window.partitionBy("lang", special).orderBy(F.desc("n"), "entry"))
-    small = (counts.withColumn("rank", rank).filter(F.col("rank") <= COMMON_WORDS)
-             .withColumn("words", F.max(F.when(F.col("entry") == "", F.col("n"))).over(Window.partitionBy("lang"))))
-    all_words = small.filter("entry = ''").agg(F.sum("n")).first()[0] or 0
-    rows = small.filter(F.col("words") * MAX_LANGUAGES >= max(all_words, 1)).collect()
-    by_language = defaultdict(dict)
-    for row in rows:
-        by_language[row["lang"]][row["entry"]] = row["n"]
-    out = {}
-    for lang, n in by_language.items():
-        common = sorted(w for w in n if w and w[0] != " ")
-        rest = n[""] - sum(n[w] for w in common)
-        out[lang] = Reference({w.encode(): i for i, w in enumerate(common)}, np.array([*(n[w] for w in common), rest]),
-                              np.array([n.get(f" {k}", 0) for k in range(CHAR_CLASSES)]))
-    return out
+    entries = F.map_from_entries(F.sort_array(F.collect_list(F.struct("entry", "n"))))
+    return (counts.withColumn("rank", rank).filter(F.col("rank") <= COMMON_WORDS).groupBy("lang")
+            .agg(F.to_json(entries).alias("_reference"), F.max(F.when(F.col("entry") == "", F.col("n"))).alias("words"))
+            .filter(F.col("words") >= MIN_LANGUAGE_WORDS).select(_language_key(F.col("lang")).alias("_of"), "_reference"))
 
 
 def _repeated_words(words: list[bytes]) -> int:
@@ -162,14 +176,17 @@ def quality(docs: DataFrame, min_words: int = MIN_WORDS, max_repeated_percent: i
     """``docs`` with a struct ``quality`` of the statistics, base_failed and kept.
 
     ``docs`` has text and lang.  A text without words, null included, has zeros, fails the base rules and is
-    not kept.  A text whose language has no reference is judged by the base rules alone.
+    not kept.  A text whose language has fewer than 1,000 words in all is judged by the base rules alone.
     """
-    references = language_references(docs)
+    # Written, since the join counts the references before it reads them.
+    references = written(language_references(docs), "languages")
+    compared = lookup_join(docs.withColumn("_lang", _language_key(F.col("lang"))), references, "_lang", "_of",
+                           max_rows=MAX_BROADCAST_LANGUAGES)
 
     @F.arrow_udf("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
                  "word_distance double, char_distance double")
-    def statistics(texts: pa.Array, langs: pa.Array) -> pa.Array:
-        rows = [measure(t.as_py(), references.get(lang)) for t, lang in zip(texts, langs.to_pylist(), strict=True)]
+    def statistics(texts: pa.Array, references: pa.Array) -> pa.Array:
+        rows = [measure(t.as_py(), decoded(r.as_py())) for t, r in zip(texts, references, strict=True)]
         columns = zip(*rows, strict=True) if rows else [()] * 7
         kinds = [pa.int64()] * 5 + [pa.float64()] * 2
         names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "word_distance", "char_distance"]
@@ -179,7 +196,7 @@ def quality(docs: DataFrame, min_words: int = MIN_WORDS, max_repeated_percent: i
     failed = (q["n_words"] < min_words) | (q["n_repeat_words"] * 100 > q["n_words"] * max_repeated_percent)
     far = (F.coalesce(q["word_distance"] > max_word_distance, F.lit(False))
            | F.coalesce(q["char_distance"] > max_char_distance, F.lit(False)))
-    return (docs.withColumn("quality", statistics(F.col("text"), F.col("lang").cast("string")))
+    return (compared.withColumn("quality", statistics(F.col("text"), F.col("_reference"))).drop("_lang", "_of", "_reference")
             .withColumn("quality", q.withField("base_failed", failed).withField("kept", ~failed & ~far)))
 
 
