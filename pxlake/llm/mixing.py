@@ -5,7 +5,7 @@ get on average.  The whole copies are given; what remains is a probability below
 rounding pairs two such documents and moves probability from one to the other, in a random
 direction that keeps both expectations, until one of them is decided.  The move is measured in
 words, so a source's words never leave its target by more than one document.  Each task is left
-with one undecided document per source; these meet in fewer and fewer tasks until none is left.
+with one undecided document per source; those of a source then meet in one task, which decides them all.
 """
 
 from __future__ import annotations
@@ -23,9 +23,8 @@ from pxlake.llm.scratch import totals_before, word_count, written
 WEIGHTS = (1, 2, 3)
 MAX_COPIES = 3
 SEED = 17
-# Documents rounded by one task, and tasks whose undecided documents meet in one task of the next step.
+# Documents rounded by one task.
 TASK_ROWS = 20_000
-FAN_IN = 64
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies: int = MAX_COPIES) -> DataFrame:
@@ -91,16 +90,21 @@ def _settled(row: dict, draw: random.Random, last: bool) -> dict:
     return row | {"share": float(draw.random() < row["share"])} if last else row
 
 
-def _rounded(rows: DataFrame, tasks: int, level: int, seed: int) -> DataFrame:
+def _tasks(rows: DataFrame) -> int:
+    return -(-rows.count() // TASK_ROWS) or 1
+
+
+def _rounded(rows: DataFrame, tasks: int, by: str, last: bool, seed: int) -> DataFrame:
+    """``rows`` dealt by a column and decided in each task; the last step leaves none undecided."""
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        draw = random.Random(f"{seed}:{level}:{TaskContext.get().partitionId()}")
+        draw = random.Random(f"{seed}:{by}:{TaskContext.get().partitionId()}")
         schema, out = None, []
         def read() -> Iterator[dict]:
             nonlocal schema
             for batch in batches:
                 schema = batch.schema
                 yield from batch.to_pylist()
-        for row in _decide(read(), draw, tasks == 1):
+        for row in _decide(read(), draw, last):
             out.append(row)
             if len(out) >= 10_000:
                 yield pa.RecordBatch.from_pylist(out, schema)
@@ -110,8 +114,7 @@ def _rounded(rows: DataFrame, tasks: int, level: int, seed: int) -> DataFrame:
 
     # The order within a task follows from the rows alone, so a task run again decides alike.
     order = ["source", "key", "doc_id", "size"]
-    dealt = rows.coalesce(1) if tasks == 1 else rows.repartition(tasks, "key")
-    return dealt.sortWithinPartitions(*order).mapInArrow(decide, rows.schema)
+    return rows.repartition(tasks, by).sortWithinPartitions(*order).mapInArrow(decide, rows.schema)
 
 
 def copies(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies: int = MAX_COPIES,
@@ -129,19 +132,12 @@ def copies(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies: int
     exact = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rows = (sizes.join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of")
             .withColumn("whole", F.floor(exact)).withColumn("share", exact - F.col("whole")))
-    tasks, level, decided = -(-sizes.count() // TASK_ROWS) or 1, 0, []
-    while True:
-        done = written(_rounded(rows, tasks, level, seed), "rounded")
-        if tasks == 1:
-            decided.append(done)
-            break
+    tasks = _tasks(sizes)
+    out = written(_rounded(rows, tasks, "key", tasks == 1, seed), "rounded")
+    if tasks > 1:
         is_open = (F.col("share") > 0) & (F.col("share") < 1)
-        decided.append(done.filter(~is_open))
-        # Undecided documents of FAN_IN tasks meet in one.
-        rows, tasks, level = done.filter(is_open), -(-tasks // FAN_IN), level + 1
-    out = decided[0]
-    for part in decided[1:]:
-        out = out.unionByName(part)
+        left = out.filter(is_open)
+        out = out.filter(~is_open).unionByName(written(_rounded(left, _tasks(left), "source", True, seed), "settled"))
     return out.select("doc_id", "key", "size", "source_size", "target",
                       (F.col("whole") + F.col("share")).cast("long").alias("copies"))
 
