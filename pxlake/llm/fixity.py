@@ -59,11 +59,16 @@ def damaged_records(replica: DataFrame, other: DataFrame) -> DataFrame:
             if suspects is not None:
                 width = RANGE_BYTES if level == 0 else FAN
                 here = here.withColumn("above", F.floor(F.col("node") / width).cast("long"))
-                here = here.join(suspects.select("archive", F.col("node").alias("above")), ["archive", "above"], "left_semi")
+                here = here.join(suspects, F.col("archive").eqNullSafe(F.col("_archive")) & F.col("above").eqNullSafe(F.col("_node")),
+                                 "left_semi")
             nodes.append(here.select("archive", "node", F.col("digest").alias(digest), F.col("length").alias(length)))
-        differ = nodes[0].join(nodes[1], ["archive", "node"], "full").filter(~F.col("digest").eqNullSafe(F.col("other_digest")))
+        # Records may lack an archive, so keys are compared null-safely.
+        right = nodes[1].withColumnsRenamed({"archive": "_archive", "node": "_node"})
+        differ = (nodes[0].join(right, F.col("archive").eqNullSafe(F.col("_archive")) & F.col("node").eqNullSafe(F.col("_node")), "full")
+                  .filter(~F.col("digest").eqNullSafe(F.col("other_digest")))
+                  .withColumns({"archive": F.coalesce("archive", "_archive"), "node": F.coalesce("node", "_node")}))
         if level == 0:
             state = (F.when(F.col("other_digest").isNull(), "missing").when(F.col("digest").isNull(), "extra").otherwise("changed"))
             return differ.select("archive", F.col("node").alias("start"), "length", "other_length", state.alias("state"))
-        suspects = written(differ.select("archive", "node"), "suspects")
+        suspects = written(differ.select(F.col("archive").alias("_archive"), F.col("node").alias("_node")), "suspects")
         level -= 1

@@ -18,3 +18,15 @@ def test_damage_is_located(spark, monkeypatch):
     none = spark.createDataFrame([], schema)
     assert fixity.damaged_records(none, none).count() == 0
     assert fixity.damaged_records(none, spark.createDataFrame(rows[:3], schema)).count() == 3
+
+
+def test_damage_without_an_archive_is_located(spark, monkeypatch):
+    monkeypatch.setattr(fixity, "RANGE_BYTES", 50)
+    monkeypatch.setattr(fixity, "FAN", 3)
+    schema = "archive string, start long, record binary"
+    rows = [(None, 20 * i, f"{i}".encode()) for i in range(50)]
+    # Deliberately corrupted copy.
+    other = [*rows[:7], (None, 140, b"changed"), *rows[8:30], *rows[31:], (None, 991, b"new")]
+    got = fixity.damaged_records(spark.createDataFrame(rows, schema), spark.createDataFrame(other, schema)).collect()
+    assert sorted((r["archive"], r["start"], r["state"]) for r in got) == [
+        (None, 140, "changed"), (None, 600, "missing"), (None, 991, "extra")]
