@@ -32,14 +32,14 @@ BEST = 2000
 COVERED_PERCENT = 80
 UNKNOWN_LANGUAGE = "und"
 
-SHARDS = 5
-_SHARD_BITS = 3
-# Candidates fall on 2**27 bits (16 MB); when the bitmap fills up, more phrases are counted for nothing.
+SHARDS = 2
+_SHARD_BITS = 1
+# Candidates fall on 2**27 bits (16 MB), two for each; when the bitmap fills up, more phrases are counted for nothing.
 BITMAP_BITS = 27
 # Bytes of text looked at together; phrases and texts remembered before counts leave a task.
 BLOCK_BYTES = 1 << 18
 HELD_HASHES = 1 << 22
-HELD_PHRASES = 300_000
+HELD_PHRASES = 500_000
 
 # Upper-case letters become lower case, tabs become spaces, and all that ends a piece becomes a line feed.
 _CLEAN = bytes(b + 32 if 65 <= b <= 90 else 32 if b == 9 else 10 if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
@@ -120,9 +120,12 @@ def _blocks(batch: pa.RecordBatch, longest: int) -> Iterator[tuple[str, Block]]:
 
 
 def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether both bits of each hash are set, that of its upper half and that of its lower half."""
     bits = (8 * len(bitmap)).bit_length() - 1
-    place = hashes >> np.uint64(64 - bits)
-    return (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
+    found = np.ones(len(hashes), bool)
+    for place in (hashes >> np.uint64(64 - bits), (hashes >> np.uint64(_SHARD_BITS)) & np.uint64((1 << bits) - 1)):
+        found &= (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
+    return found
 
 
 def _mine(longest: int, pairs: Broadcast | None):
@@ -161,8 +164,10 @@ def _candidates(texts: DataFrame, support: int, longest: int, pairs: Broadcast |
     """Bitmap of all phrases that reach their share of the support in some shard."""
     found = (texts.mapInArrow(_mine(longest, pairs), "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
              .filter(F.col("n") >= -(-support // SHARDS)))
-    place = F.shiftrightunsigned("phrase", 64 - BITMAP_BITS) + 1
-    pieces = (found.groupBy(F.bitmap_bucket_number(place).alias("at"))
+    places = F.array(F.shiftrightunsigned("phrase", 64 - BITMAP_BITS),
+                     F.shiftrightunsigned("phrase", _SHARD_BITS).bitwiseAND((1 << BITMAP_BITS) - 1))
+    place = F.col("place") + 1
+    pieces = (found.select(F.explode(places).alias("place")).groupBy(F.bitmap_bucket_number(place).alias("at"))
               .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
     bitmap = np.zeros(1 << (BITMAP_BITS - 3), np.uint8)
     for row in pieces:
