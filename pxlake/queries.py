@@ -10,6 +10,7 @@ they wrote.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,14 +20,18 @@ from pxlake.operators import bundles as B
 from pxlake.operators import comments as C
 from pxlake.operators import current as CU
 from pxlake.operators import definitions as D
+from pxlake.operators import drivers as DR
 from pxlake.operators import encounters as E
 from pxlake.operators import generation as G
 from pxlake.operators import header as H
+from pxlake.operators import hierarchy as HI
 from pxlake.operators import metrics as M
+from pxlake.operators import patient_groups as PG
 from pxlake.operators import patients as P
 from pxlake.operators import reports as RP
 from pxlake.operators import responses as R
 from pxlake.operators import validation as V
+from pxlake.plans import exports as EX
 from pxlake.plans import loads as L
 from pxlake.plans import model as MA
 from pxlake.plans import sync as S
@@ -243,6 +248,36 @@ def age_band_scores(spark, root):
     return M.age_band_scores(scored, P.patient_dim(store))
 
 
+def location_rollup_scores(spark, root):
+    """Domain scores of wards, departments and sites."""
+    store, scored = _scored(spark, root)
+    return HI.location_rollup_scores(scored, E.encounter_wards(store), read_table(spark, root, "location_parts"),
+                                     _run_dir(spark, root, "location_rollup"))
+
+
+def experience_drivers(spark, root):
+    return DR.experience_drivers(_scored(spark, root)[1])
+
+
+def case_mix_scores(spark, root):
+    store, scored = _scored(spark, root)
+    return PG.case_mix_scores(scored, E.encounter_wards(store), P.patient_dim(store), _run_dir(spark, root, "case_mix"))
+
+
+def deidentified_export(spark, root):
+    """A release under a secret of its own, which is forgotten afterwards."""
+    store = _store(spark, root)
+    return PG.deidentified_answers(R.answer_fact(store), P.patient_dim(store), secrets.token_hex(32),
+                                   _run_dir(spark, root, "release"))
+
+
+def ordered_export(spark, root):
+    """The answer fact and the encounter header in the order in which loaders expect them."""
+    store, run = _store(spark, root), _run_dir(spark, root, "ordered_export")
+    now = dt.datetime.now(dt.timezone.utc)
+    return EX.ordered_export(R.answer_fact(store), E.encounter_header(store, now), f"{run}/files", f"{run}/work")
+
+
 def patient_response_history(spark, root):
     store, scored = _scored(spark, root)
     return M.patient_response_history(scored, _run_dir(spark, root, "patient_history"))
