@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pxlake.functions import json as J
 from pxlake.functions.hashing import uuid_from
-from pxlake.sources.files import read_whole_files, rename_single_part, write_named_files
+from pxlake.sources.files import read_whole_files, write_named_files
 
 DEPENDENCY_RANK = {"CodeSystem": 0, "ValueSet": 1, "Questionnaire": 2}
 
@@ -97,7 +97,8 @@ def batch_bundle_sink(resources: DataFrame, prefix: str, size: int, work_path: s
 def write_batch_bundles(rows: DataFrame, out_dir: str) -> DataFrame:
     """Write the bundles of :func:`batch_bundle_sink` rows (or any with the same columns).
 
-    A body that is not JSON would spoil its whole bundle and is left out; see :func:`broken_bodies`.
+    A body that is not JSON would spoil its whole bundle and is left out; see :func:`broken_bodies`.  Returns
+    the files.
     """
     entries = rows.filter(J.parse(F.col("res_jsonb")).isNotNull()).select("bundle_name", "entry_pos", entry_json(
         F.col("full_url"), F.col("res_jsonb"), F.col("method"), F.col("request_url")).alias("entry"))
@@ -165,22 +166,20 @@ def definition_entries(resources: DataFrame, mode: str, work_path: str,
                     .alias("full_url"), "text")
 
 
-def write_transaction_bundle(entries: DataFrame, folder: str, target: str) -> str:
-    """Write one transaction Bundle file, streaming entries in entry_pos order.
+def write_transaction_bundles(entries: DataFrame, out_dir: str) -> DataFrame:
+    """Write one transaction Bundle per ``file_name``, with its entries in entry_pos order from 1.
 
-    Entry lines are written by a single sorted task (a Bundle is one file),
-    without gathering the entries into memory, then moved to ``target``.
+    ``entries`` has file_name, entry_pos, full_url, text, method and request_url.  A bundle's entries are
+    written one after the other, so its size does not matter.
     """
-    n = entries.count()
-    line = F.concat(
-        F.when(F.col("entry_pos") == 1,
-               F.lit('{"resourceType":"Bundle","type":"transaction","entry":[\n'))
-        .otherwise(F.lit(",")),
-        entry_json(F.col("full_url"), F.col("text"), F.col("method"), F.col("request_url")),
-        F.when(F.col("entry_pos") == n, F.lit("\n]}")).otherwise(F.lit("")))
-    (entries.select("entry_pos", line.alias("value")).orderBy("entry_pos")
-     .select("value").coalesce(1).write.mode("overwrite").text(folder))
-    return rename_single_part(entries.sparkSession, folder, target)
+    body = entry_json(F.col("full_url"), F.col("text"), F.col("method"), F.col("request_url"))
+    line = F.concat(F.when(F.col("entry_pos") == 1, "").otherwise(","), body)
+    ends = entries.groupBy("file_name").agg(F.max("entry_pos").alias("n"))
+    frame = F.array(F.struct(F.lit(0).cast("long").alias("entry_pos"), F.lit('{"resourceType":"Bundle","type":"transaction","entry":[').alias("content")),
+                    F.struct((F.col("n") + 1).cast("long").alias("entry_pos"), F.lit("]}").alias("content")))
+    pieces = entries.select("file_name", F.col("entry_pos").cast("long").alias("entry_pos"), line.alias("content")).unionByName(
+        ends.select("file_name", F.inline(frame)))
+    return write_named_files(pieces, out_dir, "entry_pos")
 
 
 # -------------------------------------------------------------------- ingest

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from pxlake.functions.text import nfkc_lower, not_blank, words
 from pxlake.functions.times import month_in_zone
+from pxlake.operators.bundles import materialize
 from pxlake.operators.joins import broadcast_if_small
+from pxlake.operators.metrics import NPS_LINK_ID
 
 REPORTING_ZONE = "Europe/Zurich"
 
@@ -22,14 +24,18 @@ def comment_answers(fact: DataFrame) -> DataFrame:
     return fact.filter((F.col("answer_kind") == "string") & not_blank(F.col("value_string")))
 
 
+def stop_list(stop_words: DataFrame) -> DataFrame:
+    return broadcast_if_small(stop_words.select(F.lower(F.col("word")).alias("stop"))
+                              .filter(F.col("stop").isNotNull()).distinct())
+
+
 def keyword_counts(fact: DataFrame, stop_words: DataFrame, k: int = 20) -> DataFrame:
     """The k most frequent non-stop words and two-word phrases; ties by term bytes.
 
     Each word is counted together with the word after it, so the stop words
     meet counted pairs instead of every word of every comment.
     """
-    stop = broadcast_if_small(stop_words.select(F.lower(F.col("word")).alias("stop"))
-                              .filter(F.col("stop").isNotNull()).distinct())
+    stop = stop_list(stop_words)
     c = comment_answers(fact).select(words(nfkc_lower(F.col("value_string"))).alias("w"))
     pairs = (c.select(F.explode(F.zip_with(
         F.col("w"), F.slice(F.col("w"), F.lit(2), F.size("w")),
@@ -69,6 +75,34 @@ def _sentiment(score: Column) -> Column:
     return (F.when(score > 0, "Positive").when(score < 0, "Negative").otherwise("Neutral"))
 
 
+def detractor_terms(fact: DataFrame, stop_words: DataFrame, work_path: str) -> DataFrame:
+    """Words by how much more likely detractors are to use them than promoters, as a difference of log-odds.
+
+    A response scores 0 to 6 (detractor) or 9 to 10 (promoter) in the recommendation question; others do not
+    count.  A word counts once per response, over all its comments.  Half a response is added to every count,
+    so that a word of one side only has finite odds.
+    """
+    score = F.when((F.col("item_linkid") == NPS_LINK_ID) & (F.col("answer_ordinal") == 1), F.col("numeric_value"))
+    comment = F.when((F.col("answer_kind") == "string") & not_blank(F.col("value_string")), F.col("value_string"))
+    # Comments are apart by a line feed, so no word runs from one into the next.
+    sides = (fact.select("res_id", score.alias("score"), comment.alias("comment"))
+             .filter("score is not null or comment is not null").groupBy("res_id")
+             .agg(F.max("score").alias("score"), F.array_join(F.collect_list("comment"), "\n").alias("text"))
+             .withColumn("detractor", F.when(F.col("score").between(0, 6), True).when(F.col("score").between(9, 10), False))
+             .filter(F.col("detractor").isNotNull()))
+    # The null term stands for the response itself and counts both sides.
+    terms = F.concat(F.array(F.lit(None).cast("string")), F.array_distinct(words(nfkc_lower(F.col("text")))))
+    counts = materialize(sides.select("detractor", F.explode(terms).alias("term")).groupBy("term").agg(
+        F.count_if("detractor").alias("detractors"), F.count_if(~F.col("detractor")).alias("promoters")), f"{work_path}/terms")
+    totals = counts.filter(F.col("term").isNull()).first() or {"detractors": 0, "promoters": 0}
+
+    def log_odds(side: str) -> Column:
+        return F.ln((F.col(side) + 0.5) / (F.lit(totals[side]) - F.col(side) + 0.5))
+
+    return (counts.filter(F.col("term").isNotNull()).join(stop_list(stop_words), F.col("term") == F.col("stop"), "left_anti")
+            .withColumn("log_odds", log_odds("detractors") - log_odds("promoters")))
+
+
 def comment_tags(fact: DataFrame, lexicon: DataFrame, zone: str = REPORTING_ZONE) -> DataFrame:
     """Lexicon tags and sentiment per comment; score sums matched word weights.
 

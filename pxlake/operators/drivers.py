@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pxlake.operators.bundles import materialize
 from pxlake.operators.joins import broadcast_if_small
 
 OUTCOME_DOMAIN = "overall-perceived-quality"
@@ -20,17 +21,17 @@ OUTCOME_DOMAIN = "overall-perceived-quality"
 LEAST_EIGENVALUE = 1e-9
 
 
-def domain_vectors(scored: DataFrame, outcome: str = OUTCOME_DOMAIN) -> DataFrame:
+def domain_vectors(scored: DataFrame, work_path: str, outcome: str = OUTCOME_DOMAIN) -> DataFrame:
     """(questionnaire_url, drivers, scores): a response's mean per domain, the outcome last.
 
     ``drivers`` are all other domains in which the survey has scores, in order of their codes.  Responses
     without a score in one of them, or in the outcome, are left out.
     """
-    per_domain = (scored.filter(F.col("domain_code").isNotNull()).groupBy("questionnaire_url", "res_id", "domain_code")
-                  .agg(F.avg("numeric_value").cast("double").alias("score")))
-    domains = broadcast_if_small(
-        scored.filter(F.col("domain_code").isNotNull()).groupBy("questionnaire_url").agg(
-            F.array_sort(F.array_remove(F.collect_set("domain_code"), outcome)).alias("drivers")))
+    # Written once: the surveys' domains must be known before the responses can be put in order.
+    per_domain = materialize(scored.filter(F.col("domain_code").isNotNull()).groupBy("questionnaire_url", "res_id", "domain_code")
+                             .agg(F.avg("numeric_value").cast("double").alias("score")), f"{work_path}/domain_scores")
+    domains = broadcast_if_small(per_domain.groupBy("questionnaire_url").agg(
+        F.array_sort(F.array_remove(F.collect_set("domain_code"), outcome)).alias("drivers")))
     per_response = per_domain.groupBy("questionnaire_url", "res_id").agg(
         F.map_from_entries(F.collect_list(F.struct("domain_code", "score"))).alias("of"))
     in_order = F.transform(F.concat("drivers", F.array(F.lit(outcome))), lambda d: F.col("of")[d])
@@ -62,13 +63,13 @@ def _fit(surveys: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["questionnaire_url", "domain_code", "n", "mean_score", "correlation", "weight"])
 
 
-def experience_drivers(scored: DataFrame, outcome: str = OUTCOME_DOMAIN) -> DataFrame:
+def experience_drivers(scored: DataFrame, work_path: str, outcome: str = OUTCOME_DOMAIN) -> DataFrame:
     """Per survey and driver: n, mean_score, its correlation with the outcome and its weight in a linear fit.
 
     The fit explains the outcome by all drivers of the survey together, with an intercept.  Weights are null
     when it is not unique: a driver is constant or follows from others, or there are too few responses.
     """
-    numbered = domain_vectors(scored, outcome).withColumn("i", F.sequence(F.lit(0), F.size("drivers")))
+    numbered = domain_vectors(scored, work_path, outcome).withColumn("i", F.sequence(F.lit(0), F.size("drivers")))
     # Each response gives a few pairs of scores, which are summed up before they leave the task.
     pairs = F.flatten(F.transform("i", lambda i: F.transform(
         F.sequence(i, F.size("drivers")), lambda j: F.struct(

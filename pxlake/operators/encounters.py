@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pxlake.functions import json as J
+from pxlake.functions.arrays import keep_rows
 from pxlake.functions.refs import split_reference
+from pxlake.functions.times import parse_fhir_datetime
 from pxlake.operators.current import current_parsed, current_resources, live_registry
 from pxlake.operators.joins import lookup_join
 from pxlake.sources.store import Store
@@ -181,3 +183,12 @@ def encounter_wards(store: Store) -> DataFrame:
         F.concat(F.lit("Encounter/"), F.col("logical_id")).alias("encounter_ref"),
         J.get_str(F.get(J.get_arr(F.col("v"), "$.location"), 0), "$.location.reference")
         .alias("ward_ref"))
+
+
+def finished_stays(store: Store) -> DataFrame:
+    """(encounter_ref, ward_ref, ended_at) of current encounters whose period has an end that is a time."""
+    enc = current_parsed(store, ["Encounter"]).select(
+        F.concat(F.lit("Encounter/"), F.col("logical_id")).alias("encounter_ref"),
+        J.get_str(F.get(J.get_arr(F.col("v"), "$.location"), 0), "$.location.reference").alias("ward_ref"),
+        parse_fhir_datetime(J.get_str(F.col("v"), "$.period.end")).alias("ended_at"))
+    return keep_rows(enc, F.col("ended_at").isNotNull())

@@ -179,6 +179,22 @@ def response_completion_rate(completeness: DataFrame, zone: str = REPORTING_ZONE
                         .cast("double")))
 
 
+def survey_response_rate(stays: DataFrame, context: DataFrame, zone: str = REPORTING_ZONE) -> DataFrame:
+    """Share of finished stays with a response, and the usual delay in days, per month of the end and ward.
+
+    ``stays`` is (encounter_ref, ward_ref, ended_at).  A stay counts once however many responses it has; its
+    delay runs to the earliest and is left out of the mean when no response has a time.
+    """
+    first = (context.filter(F.col("encounter_ref").isNotNull()).groupBy("encounter_ref")
+             .agg(F.min("authored_ts").alias("_first"), F.lit(True).alias("_answered")))
+    days = (F.unix_micros("_first") - F.unix_micros("ended_at")) / F.lit(86_400_000_000.0)
+    return (stays.join(first, "encounter_ref", "left").withColumn("month", month_in_zone(F.col("ended_at"), zone))
+            .groupBy("month", "ward_ref")
+            .agg(F.count("*").alias("stays"), F.count("_answered").alias("responded"), F.avg(days).alias("mean_delay_days"))
+            .select("month", "ward_ref", "stays", "responded",
+                    (F.lit(100.0) * F.col("responded") / F.col("stays")).alias("rate"), "mean_delay_days"))
+
+
 def sliced_scores(scored: DataFrame, wards: DataFrame, conditions: DataFrame,
                   start: dt.date | None = None, end: dt.date | None = None,
                   ward_ref: str | None = None, practitioner_ref: str | None = None,

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pxlake.operators import bundles as B
 from pxlake.operators import comments as C
 from pxlake.operators import current as CU
+from pxlake.operators import definition_sets as DS
 from pxlake.operators import definitions as D
 from pxlake.operators import drivers as DR
 from pxlake.operators import encounters as E
@@ -38,7 +39,7 @@ from pxlake.plans import sync as S
 from pxlake.session import apply_runtime_conf, output_path
 from pxlake.sources import header_csv as HC
 from pxlake.sources import ndjson as N
-from pxlake.sources.files import is_folder
+from pxlake.sources.files import is_folder, write_named_files
 from pxlake.sources.store import STORE_TABLES, load_store, read_table
 
 DEFAULT_SEED = 42
@@ -58,11 +59,6 @@ def _run_dir(spark: SparkSession, root: str, name: str) -> str:
     return _out(spark, root, f"{name}/{uuid.uuid4().hex}")
 
 
-def _finish(job: DataFrame) -> None:
-    """Run a job for what it writes; its rows go nowhere."""
-    job.write.format("noop").mode("overwrite").save()
-
-
 # ------------------------------------------------------------ store and dims
 
 def current_resources(spark, root):
@@ -256,7 +252,7 @@ def location_rollup_scores(spark, root):
 
 
 def experience_drivers(spark, root):
-    return DR.experience_drivers(_scored(spark, root)[1])
+    return DR.experience_drivers(_scored(spark, root)[1], _run_dir(spark, root, "drivers"))
 
 
 def case_mix_scores(spark, root):
@@ -295,6 +291,11 @@ def response_completion_rate(spark, root):
     return M.response_completion_rate(_completeness(_store(spark, root)))
 
 
+def survey_response_rate(spark, root):
+    store = _store(spark, root)
+    return M.survey_response_rate(E.finished_stays(store), R.response_context(store))
+
+
 def sliced_scores(spark, root):
     """All answers, cut by month, ward, therapist and condition."""
     store, scored = _scored(spark, root)
@@ -311,6 +312,10 @@ def keyword_counts(spark, root):
     return C.keyword_counts(_fact(spark, root), read_table(spark, root, "stop_words"))
 
 
+def detractor_terms(spark, root):
+    return C.detractor_terms(_fact(spark, root), read_table(spark, root, "stop_words"), _run_dir(spark, root, "detractor_terms"))
+
+
 def comment_tags(spark, root):
     return C.comment_tags(_fact(spark, root), read_table(spark, root, "lexicon_terms"))
 
@@ -366,7 +371,7 @@ def _nreq_generation(spark, root):
     gen = G.generate_nreq(H.resolve_header(_lines(spark, root)), store, DEFAULT_SEED,
                           work_path=f"{run}/positions")
     gen = B.materialize(gen, f"{run}/responses")
-    _finish(B.write_batch_bundles(gen, f"{run}/bundles"))
+    B.write_batch_bundles(gen, f"{run}/bundles")
     return G.nreq_rows(gen), f"{run}/bundles"
 
 
@@ -375,7 +380,7 @@ def ppnq_response_generation(spark, root):
     gen = G.generate_ppnq(H.resolve_header(_lines(spark, root)), DEFAULT_SEED,
                           work_path=f"{run}/positions")
     gen = B.materialize(gen, f"{run}/responses")
-    _finish(B.write_batch_bundles(gen, f"{run}/bundles"))
+    B.write_batch_bundles(gen, f"{run}/bundles")
     return G.ppnq_rows(gen)
 
 
@@ -384,7 +389,7 @@ def batch_bundle_sink(spark, root):
     run = _run_dir(spark, root, "bundles/responses")
     cur = CU.current_resources(store, ["QuestionnaireResponse"])
     rows = B.materialize(B.batch_bundle_sink(cur, "qr", 250, f"{run}/positions"), f"{run}/rows")
-    _finish(B.write_batch_bundles(rows, f"{run}/bundles"))
+    B.write_batch_bundles(rows, f"{run}/bundles")
     B.broken_bodies(rows).write.parquet(f"{run}/rejects")
     return rows.select("res_id", "chunk", "entry_pos", "bundle_name", "method", "request_url")
 
@@ -395,16 +400,31 @@ def definition_bundle_build(spark, root):
     defs = CU.current_resources(store, CU.DEFINITION_TYPES, few=True)
     files = defs.select(F.concat(F.col("res_id").cast("string"), F.lit(".json")).alias("file_name"),
                         F.col("res_jsonb").alias("content"))
-    from pxlake.sources.files import write_named_files
-    _finish(write_named_files(files, f"{run}/input"))
+    write_named_files(files, f"{run}/input")
     resources, problems = B.resource_dir_scan(spark, f"{run}/input")
     problems.write.mode("overwrite").parquet(f"{run}/problems")
     entries = B.materialize(B.definition_entries(resources, "auto", f"{run}/positions"),
                             f"{run}/entries")
-    B.write_transaction_bundle(entries, f"{run}/bundle_parts", f"{run}/definitions_bundle.json")
+    B.write_transaction_bundles(entries.withColumn("file_name", F.lit("definitions_bundle.json")), f"{run}/bundle")
+    return entries.drop("text")
+
+
+def transaction_bundle_sink(spark, root):
+    """One transaction bundle per folder of definition files, with reports of what was left out."""
+    run = _run_dir(spark, root, "bundles/definition_sets")
+    checked = B.materialize(DS.checked_files(read_table(spark, root, "definition_files")), f"{run}/checked")
+    entries = B.materialize(DS.set_entries(checked), f"{run}/entries")
+    B.write_transaction_bundles(entries.withColumn("file_name", DS.bundle_file(F.col("set_name"))), f"{run}/bundles")
+    DS.left_out(checked).write.parquet(f"{run}/left_out")
+    DS.sets_without_bundle(checked).write.parquet(f"{run}/sets_without_bundle")
     return entries.drop("text")
 
 
+def survey_version_changes(spark, root):
+    checked = DS.checked_files(read_table(spark, root, "definition_files"))
+    return DS.survey_version_changes(DS.set_entries(checked), _run_dir(spark, root, "survey_versions"))
+
+
 def response_bundle_ingest(spark, root):
     rows, bundles = _nreq_generation(spark, root)
     entries, rejects = B.bundle_ingest(spark, bundles)
@@ -446,7 +466,7 @@ def model_answer_retry(spark, root):
     gen = B.materialize(G.responses_from_answers(
         resolved, MA.accepted_model_answers(results), DEFAULT_SEED,
         work_path=f"{run}/positions"), f"{run}/responses")
-    _finish(B.write_batch_bundles(gen, f"{run}/bundles"))
+    B.write_batch_bundles(gen, f"{run}/bundles")
     return results.join(gen.select("file_name", "line_no", "qr_id", "bundle_name"),
                         ["file_name", "line_no"], "left")
 

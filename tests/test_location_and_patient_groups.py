@@ -54,28 +54,28 @@ def test_rollup_counts_are_those_below_plus_own(spark, work):
                    ("site", "d"): (None, 40.0, 4, 3), ("lost", None): (None, 7.0, 1, 1)}
 
 
-def drivers(spark, surveys):
+def drivers(spark, work, surveys):
     """``surveys``: name -> (domain codes, matrix of one row per response)."""
     rows = [(100_000 * k + i, "e", "p", name, d, x) for k, (name, (domains, m)) in enumerate(surveys.items())
             for i, scores in enumerate(m) for d, x in zip(domains, scores) if x is not None]
-    return {(r.questionnaire_url, r.domain_code): tuple(r)[2:] for r in experience_drivers(scored(spark, rows)).collect()}
+    return {(r.questionnaire_url, r.domain_code): tuple(r)[2:] for r in experience_drivers(scored(spark, rows), work).collect()}
 
 
-def test_driver_weights_equal_a_direct_fit(spark):
+def test_driver_weights_equal_a_direct_fit(spark, work):
     draw = np.random.default_rng(3)
     x = draw.integers(0, 101, (60, 3)).astype(float)
     y = np.round(0.5 * x[:, 0] - 0.2 * x[:, 1] + draw.normal(0, 5, 60) + 30, 2)
     domains = ["care", "food", "noise", OUTCOME_DOMAIN]
     incomplete = [[1, 2, None, 3], [1, 2, 3, None]]
-    got = drivers(spark, {"s": (domains, [*np.column_stack([x, y]).tolist(), *incomplete])})
+    got = drivers(spark, work, {"s": (domains, [*np.column_stack([x, y]).tolist(), *incomplete])})
     fit = np.linalg.lstsq(np.column_stack([np.ones(60), x]), y, rcond=None)[0]
     for i, d in enumerate(domains[:3]):
         assert got["s", d] == pytest.approx((60, x[:, i].mean(), np.corrcoef(x[:, i], y)[0, 1], fit[i + 1]))
 
 
-def test_driver_weights_are_null_when_not_unique(spark):
+def test_driver_weights_are_null_when_not_unique(spark, work):
     both = ["a", "b", OUTCOME_DOMAIN]
-    got = drivers(spark, {
+    got = drivers(spark, work, {
         "follows": (both, [[1, 2, 5], [2, 4, 1], [3, 6, 4], [9, 18, 2]]),
         "constant": (both, [[1, 7, 5], [2, 7, 1], [3, 7, 4], [9, 7, 2]]),
         "few": (both, [[1, 5, 5], [2, 4, 1]]),
