@@ -44,11 +44,12 @@ def _kind(e: Column) -> Column:
 
 
 def clamp_code(raw: Column) -> Column:
-    """Integer text (white space and sign allowed) clamped to 0..10, else '7'."""
+    """Integer text of any length (white space and sign allowed) clamped to 0..10, else '7'."""
     s = F.regexp_replace(raw, r"^\s+|\s+$", "")
-    n = F.when(s.rlike(r"^[+-]?\d+$"), s.try_cast("decimal(38,0)"))
-    return F.when(n.isNull(), F.lit("7")).otherwise(
-        F.greatest(F.lit(0), F.least(F.lit(10), n)).cast("int").cast("string"))
+    digits = F.regexp_replace(s, r"^[+-]?0*", "")
+    return (F.when(~F.coalesce(s.rlike(r"^[+-]?[0-9]+$"), F.lit(False)), "7")
+            .when(s.startswith("-") | (digits == ""), "0")
+            .when(F.length(digits) > 1, "10").otherwise(digits))
 
 
 def reply_entries(replies: DataFrame) -> DataFrame:

@@ -377,13 +377,26 @@ def _nreq_generation(spark, root):
 
 def ppnq_response_generation(spark, root):
     run = _run_dir(spark, root, "generation/ppnq")
-    gen = G.generate_ppnq(H.resolve_header(_lines(spark, root)), DEFAULT_SEED,
+    gen = G.generate_ppnq(H.resolve_header(_lines(spark, root)), _store(spark, root), DEFAULT_SEED,
                           work_path=f"{run}/positions")
     gen = B.materialize(gen, f"{run}/responses")
     B.write_batch_bundles(gen, f"{run}/bundles")
     return G.ppnq_rows(gen)
 
 
+def model_response_generation(spark, root):
+    """Responses from stored model replies, as batch bundles; header rows without an accepted reply are reported."""
+    run = _run_dir(spark, root, "generation/model")
+    resolved = B.materialize(H.resolve_header(_lines(spark, root)), f"{run}/header")
+    # Validated once; the choice of replies and their answers both read the written result.
+    validated = B.materialize(V.validate_replies(_replies(spark, root)), f"{run}/validated")
+    gen = B.materialize(G.responses_from_answers(resolved, G.answers_from_replies(resolved, validated), DEFAULT_SEED,
+                                                 work_path=f"{run}/positions"), f"{run}/responses")
+    B.write_batch_bundles(gen, f"{run}/bundles")
+    resolved.join(gen, ["file_name", "line_no"], "left_anti").write.parquet(f"{run}/without_reply")
+    return G.model_rows(gen)
+
+
 def batch_bundle_sink(spark, root):
     store = _store(spark, root)
     run = _run_dir(spark, root, "bundles/responses")
