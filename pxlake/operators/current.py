@@ -41,7 +41,13 @@ def current_resources(store: Store, types: Iterable[str] | None = None,
     survey definitions): after a size check they are broadcast, and their
     id range is pushed into the scan of the version table, so that large
     table is neither shuffled nor read in full to find their bodies.
+
+    A store that keeps its current resources by type reads those of ``types`` and joins nothing.
     """
+    if store.current is not None:
+        own = store.current(None if types is None else list(types))
+        if own is not None:
+            return own.select(*CURRENT_COLUMNS)
     reg = live_registry(store, types)
     ver = (store.res_ver
            .filter((F.col("res_encoding") == "JSON") & F.col("res_text_vc").isNotNull())
@@ -92,6 +98,14 @@ def current_parsed(store: Store, types: Iterable[str] | None = None,
     return out.select(*keep, F.explode(wrapped).alias("v"))
 
 
+def readable_resources(store: Store) -> DataFrame:
+    """(res_id, res_type, logical_id) of the current resources whose body is JSON, without moving the bodies."""
+    readable = (store.res_ver.filter((F.col("res_encoding") == "JSON") & J.parse(F.col("res_text_vc")).isNotNull())
+                .select("res_id", "res_ver"))
+    return (live_registry(store).join(readable, ["res_id", "res_ver"])
+            .select("res_id", "res_type", F.col("fhir_id").alias("logical_id")))
+
+
 def newest_per_url(defs: DataFrame) -> DataFrame:
     """Keep, per (res_type, url), the resource with the greatest (res_updated, res_id).
 
@@ -128,14 +142,13 @@ def stale_version_audit(store: Store) -> DataFrame:
     reg = live_registry(store).select("res_id", "res_type", "res_ver")
     ver = store.res_ver
     max_ver = ver.groupBy("res_id").agg(F.max("res_ver").alias("max_ver"))
-    pointed = ver.select("res_id", "res_ver", "res_encoding", "res_text_vc",
-                         F.lit(True).alias("_found"))
+    # Each body becomes what is asked of it before the join, which then moves no bodies.
+    body = (F.when(F.col("res_encoding") != "JSON", "encoding").when(F.col("res_text_vc").isNull(), "null_body")
+            .when(J.parse(F.col("res_text_vc")).isNull(), "unparseable").otherwise("readable"))
+    pointed = ver.select("res_id", "res_ver", body.alias("_body"))
     joined = (reg.join(pointed, ["res_id", "res_ver"], "left")
               .join(max_ver, "res_id", "left"))
-    problem = (F.when(F.col("_found").isNull(), "missing")
-               .when(F.col("res_encoding") != "JSON", "encoding")
-               .when(F.col("res_text_vc").isNull(), "null_body")
-               .when(J.parse(F.col("res_text_vc")).isNull(), "unparseable")
+    problem = (F.when(F.col("_body").isNull(), "missing").when(F.col("_body") != "readable", F.col("_body"))
                .when(F.col("max_ver") > F.col("res_ver"), "behind"))
     return (joined.withColumn("problem", problem)
             .filter(F.col("problem").isNotNull())

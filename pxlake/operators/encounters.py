@@ -17,7 +17,8 @@ from pxlake.functions import json as J
 from pxlake.functions.arrays import keep_rows
 from pxlake.functions.refs import split_reference
 from pxlake.functions.times import parse_fhir_datetime
-from pxlake.operators.current import current_parsed, current_resources, live_registry
+from pxlake.operators.bundles import materialize
+from pxlake.operators.current import current_parsed, live_registry, readable_resources
 from pxlake.operators.joins import lookup_join
 from pxlake.sources.store import Store
 
@@ -140,32 +141,32 @@ def reference_occurrences(store: Store) -> DataFrame:
             .filter(F.col("ref").isNotNull()))
 
 
-def resolve_references(store: Store) -> DataFrame:
+def resolve_references(store: Store, work_path: str) -> DataFrame:
     """Every reference occurrence with its target id, NULL when it does not resolve.
 
     A 'Type/id' reference resolves to the current resource of that type whose
-    logical id is ``id``.  The join on (type, id) may be skewed by a hot
-    target; adaptive execution splits skewed partitions.
+    logical id is ``id``.  References of other forms resolve to nothing and
+    take no part in the join.  A target of very many references skews it;
+    adaptive execution splits such partitions.
     """
     occ = reference_occurrences(store)
     rtype, rid = split_reference(F.col("ref"))
     occ = occ.withColumn("_t", rtype).withColumn("_i", rid)
-    targets = current_parsed(store).select(
+    occ = materialize(occ, f"{work_path}/references")
+    known = F.col("_t").isNotNull() & F.col("_i").isNotNull()
+    targets = readable_resources(store).select(
         F.col("res_type").alias("_t"), F.col("logical_id").alias("_i"),
         F.col("res_id").alias("target_resource_id"))
-    return occ.join(targets, ["_t", "_i"], "left")
+    return occ.filter(known).join(targets, ["_t", "_i"], "left").unionByName(
+        occ.filter(~known).withColumn("target_resource_id", F.lit(None).cast("long")))
 
 
-def resource_links(store: Store, resolved: DataFrame | None = None
-                   ) -> tuple[DataFrame, DataFrame]:
+def resource_links(resolved: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(edges, rejects): references resolved to current resources, and the rest.
 
-    ``resolved`` is the output of :func:`resolve_references` when the caller
-    has already computed (and stored) it, so that both results come from one
-    pass over the bodies.
+    ``resolved`` is the stored output of :func:`resolve_references`, so that
+    both results come from one pass over the bodies.
     """
-    if resolved is None:
-        resolved = resolve_references(store)
     edges = (resolved.filter(F.col("target_resource_id").isNotNull())
              .select("src_resource_id", "src_path", "target_resource_id",
                      F.col("_t").alias("target_resource_type")))

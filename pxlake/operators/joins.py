@@ -9,6 +9,13 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 200_000
 
 
+def is_broadcastable(df: DataFrame) -> bool:
+    """Whether Spark would broadcast ``df`` in a join, by its own estimate of the size in bytes."""
+    plan = df._jdf.queryExecution().optimizedPlan()
+    most = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(plan.stats().sizeInBytes())) <= most
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
 

@@ -119,9 +119,14 @@ def item_tree(store: Store) -> DataFrame:
                     .cast("int").alias("answer_count")))
 
 
-def answers(store: Store) -> DataFrame:
-    """One row per answer at any depth, with context, node and answer positions."""
+def answers(store: Store, link_id: str | None = None) -> DataFrame:
+    """One row per answer at any depth, with context, node and answer positions.
+
+    ``link_id`` keeps the answers of one item; the others are dropped before they become rows.
+    """
     resp = with_item_nodes(responses(store, False))
+    if link_id is not None:
+        resp = resp.withColumn("nodes", F.filter("nodes", lambda n: n["link_id"] == link_id))
     nodes = resp.select(*CONTEXT_COLUMNS,
                         F.posexplode(explode_input(F.col("nodes"))).alias("_npos", "n"))
     return (nodes.select(*CONTEXT_COLUMNS, (F.col("_npos") + 1).cast("long").alias("node_pos"),
@@ -237,14 +242,14 @@ def score_answers(a: DataFrame, concepts: DataFrame) -> DataFrame:
 
 
 def answer_fact(store: Store, newest_concepts: bool = True,
-                keep_internal: bool = False) -> DataFrame:
+                keep_internal: bool = False, link_id: str | None = None) -> DataFrame:
     """The scored answer fact: one row per answer of every current response.
 
     The answer number is a window over (response, linkId); ``res_ver`` rides
     in the partition key because it is fixed per response and lets the
     window reuse the hash partitioning of the registry/version join.
     """
-    scored = score_answers(answers(store), concept_lookup(store, newest_concepts))
+    scored = score_answers(answers(store, link_id), concept_lookup(store, newest_concepts))
     w = Window.partitionBy("res_id", "res_ver", "item_linkid").orderBy("node_pos", "answer_pos")
     fact = scored.withColumn("answer_ordinal", F.row_number().over(w).cast("long"))
     if keep_internal:

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
-import json
+from dataclasses import replace
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pxlake.operators.current import CURRENT_COLUMNS
 from pxlake.operators.joins import restrict_to_keys
+from pxlake.sources.buckets import BucketTable
 from pxlake.sources.store import Store
 
-EARLIEST = dt.datetime(1, 1, 1)
+SYNCED_COLUMNS = ["res_id", "res_type", "res_ver", "res_updated", "fhir_id", "res_text_vc"]
 
 
 def incremental_extract(store: Store, cursor: dt.datetime | None = None) -> DataFrame:
@@ -36,59 +37,55 @@ def incremental_extract(store: Store, cursor: dt.datetime | None = None) -> Data
                     F.col("_top.res_text_vc").alias("res_text_vc")))
 
 
-def merge_extract(target: DataFrame | None, extract: DataFrame) -> DataFrame:
-    """Upsert ``extract`` into ``target`` by res_id and drop deleted resources."""
-    cols = ["res_id", "res_type", "res_ver", "res_updated", "fhir_id", "res_text_vc"]
-    incoming = extract.select(*cols, "deleted")
-    if target is None:
-        return incoming.filter(~F.col("deleted")).select(*cols)
-    kept = target.select(*cols).join(incoming.select("res_id"), "res_id", "left_anti")
-    return kept.unionByName(incoming.filter(~F.col("deleted")).select(*cols))
-
+def incremental_sync(store: Store, state_dir: str) -> DataFrame:
+    """One sync run: extract since the committed cursor and merge it into the current table.
 
-def _read_cursor(spark: SparkSession, state_dir: str) -> tuple[dt.datetime | None, int]:
-    """Cursor and generation of the last committed run; (None, 0) before the first."""
-    try:
-        runs = spark.read.schema("cursor string, generation bigint").json(f"{state_dir}/cursor")
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None, 0
-    last = runs.agg(F.max(F.struct("generation", "cursor")).alias("r")).first()["r"]
-    if last is None:
-        return None, 0
-    return dt.datetime.fromisoformat(last["cursor"]) if last["cursor"] else None, last["generation"]
+    The table (:func:`synced_table`) is kept in buckets, of which a run rewrites those with changed resources.
+    The cursor is committed together with the merge, so a run cut off before is redone from the old cursor and
+    the old table.  Returns the extract of this run.
+    """
+    table = BucketTable(store.spark, f"{state_dir}/current")
+    number, note = table.last_update()
+    cursor = dt.datetime.fromisoformat(note) if note else None
+    path = f"{state_dir}/extract_{number + 1}"
+    incremental_extract(store, cursor).write.mode("overwrite").parquet(path)
+    extract = store.spark.read.parquet(path)
+    latest = extract.agg(F.max("res_updated")).first()[0] or cursor
+    table.update(extract, SYNCED_COLUMNS, latest.isoformat() if latest else None)
+    return extract
 
 
-def _write_cursor(spark: SparkSession, state_dir: str, cursor: dt.datetime | None,
-                  generation: int) -> None:
-    """Add the run's cursor; earlier ones stay, so a crash while writing loses none."""
-    payload = json.dumps({"cursor": cursor.isoformat() if cursor else None,
-                          "generation": generation})
-    spark.createDataFrame([(payload,)], "value string").coalesce(1) \
-        .write.mode("append").text(f"{state_dir}/cursor")
+def synced_table(spark: SparkSession, state_dir: str, types: list[str] | None = None) -> DataFrame | None:
+    """Live resources as of the last sync, at their highest stored version; None when there are none."""
+    return BucketTable(spark, f"{state_dir}/current").read(types)
 
 
-def incremental_sync(store: Store, state_dir: str) -> DataFrame:
-    """One sync run: extract since the committed cursor, merge, then commit the cursor.
+def refresh_current(store: Store, path: str) -> Store:
+    """``store`` with its current bodies in a table split by type under ``path``, brought up to date.
 
-    The current table is written as a new generation folder; a cursor file
-    names the generation together with the cursor and is added only after
-    the merge is written, so a run cut off before that point is redone from
-    the old cursor and the old table.  Returns the extract of this run.
+    Reading the resources of one type then opens the bodies of that type alone, where the version table has no
+    type and would be shuffled whole.  The first run writes all current bodies; later ones take the registry rows
+    updated since, and the buckets these fall into.
     """
-    spark = store.spark
-    cursor, gen = _read_cursor(spark, state_dir)
-    extract = incremental_extract(store, cursor)
-    ext_path = f"{state_dir}/extract_{gen + 1}"
-    extract.write.mode("overwrite").parquet(ext_path)
-    extract = spark.read.parquet(ext_path)
-    target = spark.read.parquet(f"{state_dir}/current_{gen}") if gen > 0 else None
-    merged = merge_extract(target, extract)
-    merged.write.mode("overwrite").parquet(f"{state_dir}/current_{gen + 1}")
-    new_cursor = extract.agg(F.max("res_updated")).collect()[0][0] or cursor
-    _write_cursor(spark, state_dir, new_cursor, gen + 1)
-    return extract
+    table = BucketTable(store.spark, path)
+    number, note = table.last_update()
+    registry = store.resource
+    versions = store.res_ver.filter((F.col("res_encoding") == "JSON") & F.col("res_text_vc").isNotNull())
+    if note:
+        registry = registry.filter(F.col("res_updated") >= F.lit(dt.datetime.fromisoformat(note)))
+        versions = restrict_to_keys(versions, registry.select("res_id").distinct(), "res_id")
+    bodies = versions.select("res_id", "res_ver", "res_encoding", F.col("res_text_vc").alias("res_jsonb"))
+    # A resource that was deleted, or whose pointer has no usable body, is no longer current.
+    gone = F.col("res_deleted_at").isNotNull() | F.col("res_jsonb").isNull()
+    changed = (registry.join(bodies, ["res_id", "res_ver"], "left").withColumnRenamed("fhir_id", "logical_id")
+               .withColumn("deleted", gone).select(*CURRENT_COLUMNS, "deleted"))
+    changes = f"{path}/changes_{number + 1}"
+    changed.write.mode("overwrite").parquet(changes)
+    changed = store.spark.read.parquet(changes)
+    latest = changed.agg(F.max("res_updated")).first()[0]
+    if latest is not None:
+        table.update(changed, CURRENT_COLUMNS, latest.isoformat())
+    return replace(store, current=table.read)
 
 
 def zone_publish(tables: dict[str, dict[str, DataFrame]], root: str,

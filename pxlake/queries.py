@@ -32,6 +32,7 @@ from pxlake.operators import patients as P
 from pxlake.operators import reports as RP
 from pxlake.operators import responses as R
 from pxlake.operators import validation as V
+from pxlake.operators.joins import is_broadcastable
 from pxlake.plans import exports as EX
 from pxlake.plans import loads as L
 from pxlake.plans import model as MA
@@ -46,8 +47,16 @@ DEFAULT_SEED = 42
 
 
 def _store(spark: SparkSession, root: str):
+    """The store under ``root``.
+
+    A registry too large to broadcast would shuffle the bodies of all types to find those of one.  Such a
+    store keeps its current bodies by type, in a table that the queries of one application share.
+    """
     apply_runtime_conf(spark)
-    return load_store(spark, root)
+    store = load_store(spark, root)
+    if is_broadcastable(store.resource):
+        return store
+    return S.refresh_current(store, _out(spark, root, f"current/{spark.sparkContext.applicationId}"))
 
 
 def _out(spark: SparkSession, root: str, name: str) -> str:
@@ -200,9 +209,9 @@ def encounter_header_export(spark, root):
 def resource_links(spark, root):
     store = _store(spark, root)
     # Resolve once; edges and rejects are both cut from the stored result.
-    resolved = B.materialize(E.resolve_references(store),
+    resolved = B.materialize(E.resolve_references(store, _run_dir(spark, root, "references")),
                              _out(spark, root, "stg/resource_link_resolution"))
-    edges, rejects = E.resource_links(store, resolved)
+    edges, rejects = E.resource_links(resolved)
     rejects.write.mode("overwrite").parquet(_out(spark, root, "stg/resource_link_rejects"))
     return edges
 
@@ -223,7 +232,7 @@ def domain_scorecard(spark, root):
 
 
 def nps_score(spark, root):
-    return M.nps_score(R.answer_fact(_store(spark, root)))
+    return M.nps_score(R.answer_fact(_store(spark, root), link_id=M.NPS_LINK_ID))
 
 
 def theme_scores(spark, root):

@@ -10,6 +10,7 @@ over JDBC, partitioned on the id column.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,11 +46,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 @dataclass
 class Store:
-    """Lazily read store tables; each attribute is a DataFrame."""
+    """Lazily read store tables; each attribute is a DataFrame.
+
+    ``current`` reads the current resources of some types (or all) where they are kept in a table of their own,
+    see :func:`pxlake.plans.sync.refresh_current`.
+    """
 
     spark: SparkSession
     root: str | None = None
     tables: dict[str, DataFrame] = field(default_factory=dict)
+    current: Callable[[list[str] | None], DataFrame | None] | None = None
 
     def table(self, name: str) -> DataFrame:
         if name not in self.tables:

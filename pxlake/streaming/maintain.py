@@ -7,10 +7,11 @@ points at - is kept in two parts:
 * **Pairing, in Spark's state store.**  A stream-stream inner join on
   ``(res_id, res_ver)`` pairs every registry row with the version body it
   points at, whichever arrives first; the unmatched side waits in the join
-  state (RocksDB when configured, see ``pxlake.session``).  Only bodies that
-  can ever be current enter the join: JSON encoding, a body, and a response
-  or survey-definition resource type.  Each pair is an *image* of the
-  resource under one registry row.
+  state (RocksDB when configured, see ``pxlake.session``).  The state holds
+  keys and the name of the file with the body, not the body itself, which is
+  read from that file once its registry row is there; version files must
+  therefore stay in place until then.  Each pair is an *image* of the resource
+  under one registry row, whose type alone says what the resource is.
 * **Choosing, on read.**  Every micro-batch appends its own partition
   (``batch_id=N``) of registry pointers, response answers, response heads,
   definition images and trend contributions.  Readers take each resource's
@@ -34,6 +35,8 @@ changes or deletes definitions recomputes every contribution once.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (LongType, StringType, StructField, StructType, TimestampType)
@@ -42,6 +45,7 @@ from pxlake.operators import metrics as M
 from pxlake.operators import responses as R
 from pxlake.operators.current import DEFINITION_TYPES
 from pxlake.operators.definitions import item_domains
+from pxlake.operators.joins import restrict_to_keys
 from pxlake.sources.store import store_from_frames
 
 REGISTRY_SCHEMA = StructType([
@@ -192,9 +196,8 @@ class FactMaintainer:
         batch.write.mode("overwrite").parquet(staged)
         batch = spark.read.parquet(staged)
         pointers = batch.filter(F.col("kind") == "pointer").select(*REGISTRY_COLUMNS)
-        images = (batch.filter(F.col("kind") == "image")
-                  .select(*REGISTRY_COLUMNS, "res_encoding", "res_text_vc")
-                  .dropDuplicates(POINTER_KEY))
+        with_bodies(batch.filter(F.col("kind") == "image")).write.mode("overwrite").parquet(f"{self.state_dir}/staging/images")
+        images = spark.read.parquet(f"{self.state_dir}/staging/images")
         _write_batch(pointers, self.state_dir, "pointers", batch_id)
         defs = images.filter(F.col("res_type").isin(list(DEFINITION_TYPES)))
         _write_batch(defs, self.state_dir, "definitions", batch_id)
@@ -240,21 +243,32 @@ def _null(name: str, dtype: str) -> Column:
 
 
 def maintenance_events(registry: DataFrame, versions: DataFrame) -> DataFrame:
-    """Pointer rows (every registry row) and images (registry row joined to its body)."""
-    # A body that names no type still counts: the registry decides the type.
-    body_type = F.get_json_object(F.col("res_text_vc"), "$.resourceType")
-    usable = (versions
+    """Pointer rows (every registry row) and images (registry rows with the file that holds their body)."""
+    usable = (versions.select("res_id", "res_ver", "res_encoding", "res_text_vc", F.col("_metadata.file_path").alias("body_file"))
               .filter((F.col("res_encoding") == "JSON") & F.col("res_text_vc").isNotNull())
-              .filter(body_type.isNull() | body_type.isin(list(TRACKED_TYPES))))
+              .select("res_id", "res_ver", "body_file"))
     tracked = registry.filter(F.col("res_type").isin(list(TRACKED_TYPES)))
     images = (tracked.join(usable, ["res_id", "res_ver"], "inner")
-              .select(F.lit("image").alias("kind"), *REGISTRY_COLUMNS,
-                      "res_encoding", "res_text_vc"))
-    pointers = registry.select(F.lit("pointer").alias("kind"), *REGISTRY_COLUMNS,
-                               _null("res_encoding", "string"), _null("res_text_vc", "string"))
+              .select(F.lit("image").alias("kind"), *REGISTRY_COLUMNS, "body_file"))
+    pointers = registry.select(F.lit("pointer").alias("kind"), *REGISTRY_COLUMNS, _null("body_file", "string"))
     return images.unionByName(pointers)
 
 
+def with_bodies(images: DataFrame) -> DataFrame:
+    """Images with res_encoding and res_text_vc, read from the files they name; one row per registry row.
+
+    The driver sees the names of these files only, as it did when the stream listed them.
+    """
+    spark = images.sparkSession
+    files = [unquote(r[0]) for r in images.select("body_file").distinct().collect()]
+    reader = spark.read.schema(VERSION_SCHEMA)
+    bodies = reader.parquet(*files) if files else spark.createDataFrame([], VERSION_SCHEMA)
+    bodies = restrict_to_keys(bodies, images.select("res_id").distinct(), "res_id").filter(
+        (F.col("res_encoding") == "JSON") & F.col("res_text_vc").isNotNull())
+    return (images.select(*REGISTRY_COLUMNS).dropDuplicates(POINTER_KEY).join(bodies, ["res_id", "res_ver"])
+            .select(*REGISTRY_COLUMNS, "res_encoding", "res_text_vc").dropDuplicates(POINTER_KEY))
+
+
 def start_maintenance(spark: SparkSession, registry_dir: str, versions_dir: str,
                       state_dir: str, checkpoint: str, with_trend: bool = False,
                       available_now: bool = True, max_files: int | None = None,

@@ -7,6 +7,7 @@ from pxlake import queries as Q
 from pxlake.operators import bundles as B
 from pxlake.operators import comments as C
 from pxlake.operators import encounters as E
+from pxlake.operators.current import current_resources
 from pxlake.operators import responses as R
 
 FACT = "res_id long, item_linkid string, answer_ordinal long, answer_kind string, value_string string, authored_ts timestamp"
@@ -50,11 +51,11 @@ def test_code_that_is_a_number_is_no_text(spark):
 def test_broken_bodies_stay_out_of_bundles_and_edges(spark, tmp_path):
     condition = {"resourceType": "Condition", "subject": {"reference": "Patient/2"}}
     store = make_store(spark, [(1, "Condition", condition), (2, "Patient", '{"resourceType":'), (3, "Condition", {**condition, "subject": {"reference": "Patient/4"}}), (4, "Patient", {"resourceType": "Patient"})])
-    edges, rejects = E.resource_links(store)
+    edges, rejects = E.resource_links(E.resolve_references(store, f"{tmp_path}/references"))
     assert [(r.src_resource_id, r.target_resource_id) for r in edges.collect()] == [(3, 4)]
     assert [r.src_resource_id for r in rejects.collect()] == [1]
 
-    rows = B.materialize(B.batch_bundle_sink(E.current_resources(store), "x", 3, f"{tmp_path}/positions"), f"{tmp_path}/rows")
+    rows = B.materialize(B.batch_bundle_sink(current_resources(store), "x", 3, f"{tmp_path}/positions"), f"{tmp_path}/rows")
     B.write_batch_bundles(rows, f"{tmp_path}/bundles").collect()
     files = sorted((tmp_path / "bundles").rglob("*.json"))
     assert [len(json.loads(f.read_text())["entry"]) for f in files] == [2, 1]
@@ -68,3 +69,11 @@ def test_stream_reads_tables_of_many_files(spark, tmp_path):
     store.res_ver.repartition(2).write.parquet(f"{tmp_path}/hfj_res_ver.parquet")
     got = Q.answer_fact_stream(spark, str(tmp_path)).collect()
     assert sorted((r.res_id, int(r.numeric_value)) for r in got) == [(i, i) for i in range(4)]
+
+
+def test_stream_goes_by_the_type_in_the_registry(spark, tmp_path):
+    other = {**response([{"linkId": "a", "answer": [coding("agree")]}]), "resourceType": "Observation"}
+    store = make_store(spark, [(1, "QuestionnaireResponse", other), (2, "QuestionnaireResponse", response([{"linkId": "b", "answer": [coding("agree")]}]))])
+    store.resource.write.parquet(f"{tmp_path}/hfj_resource.parquet")
+    store.res_ver.write.parquet(f"{tmp_path}/hfj_res_ver.parquet")
+    assert sorted(r.res_id for r in Q.answer_fact_stream(spark, str(tmp_path)).collect()) == [1, 2]

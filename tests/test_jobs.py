@@ -17,6 +17,7 @@ from pxlake.operators import metrics as M
 from pxlake.operators import responses as R
 from pxlake.plans import sync as S
 from pxlake.session import workspace
+from pxlake.sources.buckets import BucketTable
 from pxlake.sources.store import load_store, store_from_frames
 from tests.conftest import LIKERT, coding, make_store, response
 
@@ -112,17 +113,18 @@ def test_generated_bundles_read_back_to_the_same_answers(spark):
     assert got == want
 
 
-def test_incremental_extracts_equal_full_load(spark, sf_small):
+def test_incremental_extracts_equal_full_load(spark, sf_small, tmp_path):
     store = load_store(spark, sf_small)
     cut = store.resource.agg(F.percentile_approx("res_updated", 0.5)).collect()[0][0]
-    first = S.incremental_extract(store, None)
-    target = S.merge_extract(None, first.filter(F.col("res_updated") < cut))
-    target = S.merge_extract(target, S.incremental_extract(store, cut))
-    full = S.merge_extract(None, S.incremental_extract(store, None))
+    full = S.incremental_extract(store, None)
+    target = BucketTable(spark, str(tmp_path), buckets=8)
+    target.update(full.filter(F.col("res_updated") < cut), S.SYNCED_COLUMNS)
+    target.update(S.incremental_extract(store, cut), S.SYNCED_COLUMNS)
     key = lambda df: sorted(tuple(r) for r in df.select("res_id", "res_ver").collect())
-    assert key(target) == key(full)
-    again = S.merge_extract(target, S.incremental_extract(store, cut))
-    assert key(again) == key(target)
+    want = key(full.filter("not deleted"))
+    assert key(target.read()) == want
+    target.update(S.incremental_extract(store, cut), S.SYNCED_COLUMNS)
+    assert key(target.read()) == want
 
 
 def test_sync_commits_cursor_and_resumes(spark, sf_small):

@@ -19,6 +19,7 @@ from pxlake.plans import model as MA
 from pxlake.plans import sync as S
 from pxlake.streaming.maintain import (REGISTRY_SCHEMA, VERSION_SCHEMA, maintained_fact,
                                        maintained_trend, start_maintenance)
+from pxlake.sources.buckets import BucketTable
 from tests.conftest import LIKERT, T0, coding, make_store, response
 
 SCORED = ("res_id long, questionnaire_url string, domain_code string, item_linkid string, month string, "
@@ -168,11 +169,17 @@ def test_model_answers_become_responses_that_read_back(spark, tmp_path):
 
 
 def test_a_run_without_a_finished_cursor_starts_from_the_last_one(spark, tmp_path):
-    assert S._read_cursor(spark, str(tmp_path)) == (None, 0)
-    S._write_cursor(spark, str(tmp_path), None, 1)
-    S._write_cursor(spark, str(tmp_path), T0, 2)
-    (tmp_path / "cursor" / "_temporary").mkdir()
-    assert S._read_cursor(spark, str(tmp_path)) == (T0, 2)
+    table = BucketTable(spark, str(tmp_path), buckets=2)
+    rows = lambda *ids: spark.createDataFrame([(i, "T", False) for i in ids], "res_id long, res_type string, deleted boolean")
+    assert table.last_update() == (0, None) and table.read() is None
+    table.update(rows(1, 2), ["res_id", "res_type"])
+    table.update(rows(3), ["res_id", "res_type"], "second")
+    # What a run leaves behind that was cut off before its entry was written.
+    (tmp_path / "updates" / "_temporary").mkdir()
+    rows(7).write.parquet(f"{tmp_path}/data/generation=3/res_type=T/bucket=0")
+    assert table.last_update() == (2, "second") and sorted(r.res_id for r in table.read().collect()) == [1, 2, 3]
+    table.update(rows(4), ["res_id", "res_type"])
+    assert sorted(r.res_id for r in table.read().collect()) == [1, 2, 3, 4]
 
 
 def test_stream_drops_scores_of_a_deleted_survey(spark, tmp_path):
