@@ -172,8 +172,9 @@ def measure(text: str | None, reference: Reference | None) -> tuple:
 
 
 def quality(docs: DataFrame, min_words: int = MIN_WORDS, max_repeated_percent: int = MAX_REPEATED_PERCENT,
-            max_word_distance: float = MAX_WORD_DISTANCE, max_char_distance: float = MAX_CHAR_DISTANCE) -> DataFrame:
-    """``docs`` with a struct ``quality`` of the statistics, base_failed and kept.
+            max_word_distance: float = MAX_WORD_DISTANCE, max_char_distance: float = MAX_CHAR_DISTANCE,
+            name: str = "quality") -> DataFrame:
+    """``docs`` with a struct ``quality`` (or ``name``) of the statistics, base_failed and kept.
 
     ``docs`` has text and lang.  A text without words, null included, has zeros, fails the base rules and is
     not kept.  A text whose language has fewer than 1,000 words in all is judged by the base rules alone.
@@ -192,12 +193,12 @@ def quality(docs: DataFrame, min_words: int = MIN_WORDS, max_repeated_percent: i
         names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "word_distance", "char_distance"]
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
-    q = F.col("quality")
+    q = F.col(name)
     failed = (q["n_words"] < min_words) | (q["n_repeat_words"] * 100 > q["n_words"] * max_repeated_percent)
     far = (F.coalesce(q["word_distance"] > max_word_distance, F.lit(False))
            | F.coalesce(q["char_distance"] > max_char_distance, F.lit(False)))
-    return (compared.withColumn("quality", statistics(F.col("text"), F.col("_reference"))).drop("_lang", "_of", "_reference")
-            .withColumn("quality", q.withField("base_failed", failed).withField("kept", ~failed & ~far)))
+    return (compared.withColumn(name, statistics(F.col("text"), F.col("_reference"))).drop("_lang", "_of", "_reference")
+            .withColumn(name, q.withField("base_failed", failed).withField("kept", ~failed & ~far)))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -118,15 +118,17 @@ def _rounded(rows: DataFrame, tasks: int, by: str, last: bool, seed: int) -> Dat
 
 
 def copies(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies: int = MAX_COPIES,
-           seed: int = SEED) -> DataFrame:
+           seed: int = SEED, row: str | None = None) -> DataFrame:
     """Per document doc_id, key, size, source_size, target and copies, the times that the mix takes it.
 
     ``docs`` has doc_id, source and text; ``size`` is the number of words.  Null texts and texts without
     words have size 0 and no copies.  ``key`` is a hash of the row: equal rows have equal keys and may still
-    get different copies.  The same rows give the same copies, however they are stored.
+    get different copies.  The same rows give the same copies, however they are stored.  ``row`` names a column
+    that tells rows apart and comes out as well.
     """
     sizes = written(docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"),
-                                word_count(F.col("text")).alias("size"), F.xxhash64("doc_id", "source", "text").alias("key")),
+                                word_count(F.col("text")).alias("size"), F.xxhash64("doc_id", "source", "text").alias("key"),
+                                *([F.col(row)] if row else [])),
                     "sizes")
     targets = source_targets(sizes, weights, max_copies).withColumnRenamed("source", "of")
     exact = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -138,7 +140,7 @@ def copies(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies: int
         is_open = (F.col("share") > 0) & (F.col("share") < 1)
         left = out.filter(is_open)
         out = out.filter(~is_open).unionByName(written(_rounded(left, _tasks(left), "source", True, seed), "settled"))
-    return out.select("doc_id", "key", "size", "source_size", "target",
+    return out.select("doc_id", "key", "size", "source_size", "target", *([row] if row else []),
                       (F.col("whole") + F.col("share")).cast("long").alias("copies"))
 
 

@@ -23,15 +23,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pxlake.llm.scratch import written
+from pxlake.llm.scratch import scratch_path, written
+from pxlake.operators.bundles import global_positions
 
 LENGTH = 100
 ANCHOR = 32
 # Bytes of a text looked at together; longer texts are taken in overlapping parts.
 PART_BYTES = 1 << 19
 _PLACE_BITS = 20
-# A place holds 24 bits of the text's hash, the start and the number of strings in a run (at most 127).
-_RUN_BITS, _START_BITS, _TEXT_BITS = 7, 31, 24
+# A place holds the start and the number of strings in a run (at most 127).
+_RUN_BITS = 7
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -85,13 +86,13 @@ def runs(data: np.ndarray, length: int = LENGTH, anchor: int = ANCHOR) -> tuple[
     return tuple(np.concatenate(c) for c in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 4
 
 
-def _place(start: np.ndarray, count: np.ndarray | int, text_hash: int) -> np.ndarray:
-    return (np.int64(text_hash) << (_START_BITS + _RUN_BITS)) | (start.astype(np.int64) << _RUN_BITS) | count
+def _place(start: np.ndarray, count: np.ndarray | int) -> np.ndarray:
+    return (start.astype(np.int64) << _RUN_BITS) | count
 
 
 def _start_and_count(places: list[int] | None) -> tuple[np.ndarray, np.ndarray]:
     p = np.array(places or [], np.int64)
-    return (p >> _RUN_BITS) & ((1 << _START_BITS) - 1), p & ((1 << _RUN_BITS) - 1)
+    return p >> _RUN_BITS, p & ((1 << _RUN_BITS) - 1)
 
 
 def _batch(schema: pa.Schema, *columns: list) -> pa.RecordBatch:
@@ -105,10 +106,9 @@ def _find_runs(length: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: tuple[list, ...] = ([], [], [], [])
-            for doc, text_hash, text in zip(*(batch[c] for c in ("doc", "text_hash", "text")), strict=True):
+            for doc, text in zip(batch["doc"], batch["text"], strict=True):
                 anchor, run, start, count = runs(np.frombuffer(text.as_buffer(), np.uint8), length)
-                for column, values in zip(out, (anchor, run, np.full(len(start), doc.as_py()),
-                                                _place(start, count, text_hash.as_py())), strict=True):
+                for column, values in zip(out, (anchor, run, np.full(len(start), doc.as_py()), _place(start, count)), strict=True):
                     column.append(values)
             yield _batch(schema, *out)
 
@@ -121,7 +121,7 @@ def _find_strings(length: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: tuple[list, ...] = ([], [], [])
-            for doc, text_hash, text, edges in zip(*(batch[c] for c in ("doc", "text_hash", "text", "edges")), strict=True):
+            for doc, text, edges in zip(*(batch[c] for c in ("doc", "text", "edges")), strict=True):
                 start, count = _start_and_count(edges.as_py())
                 wanted = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
                 data = np.frombuffer(text.as_buffer(), np.uint8)
@@ -130,7 +130,7 @@ def _find_strings(length: int):
                     if len(own):
                         out[0].append(Hashes(part).of(own - at, own - at + length))
                         out[1].append(np.full(len(own), doc.as_py()))
-                        out[2].append(_place(own, 1, text_hash.as_py()))
+                        out[2].append(_place(own, 1))
             yield _batch(schema, *out)
 
     return find
@@ -159,39 +159,48 @@ def _remove(length: int):
     return remove
 
 
+def _in_order(docs: DataFrame, doc_id: Column) -> DataFrame:
+    """(id, doc, text): ``doc`` is a number of its own for each document, in order of the ids.
+
+    Ids that are all there and unique serve as they are.  Otherwise the ids are sorted, without the texts, and
+    each document takes its position.
+    """
+    own = docs.select(doc_id.cast("long").alias("id"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
+    if own.groupBy("id").count().filter("id is null or count > 1").isEmpty():
+        return own.select("id", F.col("id").alias("doc"), "text")
+    stored = written(own.withColumn("row", F.monotonically_increasing_id()), "texts")
+    order = [F.asc_nulls_first("id"), F.asc("hash"), F.asc("row")]
+    positions = global_positions(stored.select("row", "id", F.xxhash64("text").alias("hash")), order, scratch_path(docs, "positions"), "doc")
+    return written(stored.join(positions.select("row", "doc"), "row").select("id", "doc", "text"), "ordered")
+
+
 def without_repeats(docs: DataFrame, length: int = LENGTH, doc_id: Column | str = "doc_id") -> DataFrame:
     """Per document doc_id, n_bytes, n_removed, n_spans (maximal removed runs), kept_sha256 and kept (bytes).
 
     Earlier means a smaller doc_id, null being the smallest, or the same document and an earlier start.
-    Documents with equal ids are ordered by a hash of their text, and rows that are equal in both are one
-    document.  Null texts are empty.  What is left of a text may end within a character, so it is binary.
+    Documents with equal ids, or without one, are documents of their own, in an order that follows from a hash of
+    their texts; of repeated rows all but one are repeats throughout.  Null texts are empty.  What is left of a
+    text may end within a character, so it is binary.
     """
-    column = F.col(doc_id) if isinstance(doc_id, str) else doc_id
-    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    # Ids are never null here, so both joins below share one shuffle of the texts.
-    own = docs.select(F.coalesce(column.cast("long"), F.lit(-2**63)).alias("doc"),
-                      F.shiftrightunsigned(F.xxhash64("text"), 64 - _TEXT_BITS).alias("text_hash"), text.alias("text"))
+    own = _in_order(docs, F.col(doc_id) if isinstance(doc_id, str) else doc_id)
     by_anchor = Window.partitionBy("anchor").orderBy("run", "doc", "place")
     whole = by_anchor.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     seen = F.coalesce(F.lag("run").over(by_anchor) == F.col("run"), F.lit(False))
-    met = (own.mapInArrow(_find_runs(length), "anchor long, run long, doc long, place long")
+    met = (own.select("doc", "text").mapInArrow(_find_runs(length), "anchor long, run long, doc long, place long")
            .select("doc", "place", seen.alias("seen"),
                    (F.first("run").over(whole) != F.last("run").over(whole)).alias("edge"))
            .filter("seen or edge").select("doc", "place", "seen"))
-    met = written(met, "runs").withColumn("text_hash", F.shiftright("place", _START_BITS + _RUN_BITS))
-    runs_of = met.groupBy("doc", "text_hash").agg(
+    runs_of = written(met, "runs").groupBy("doc").agg(
         F.collect_list(F.when(F.col("seen"), F.col("place"))).alias("repeats"),
         F.collect_list(F.when(~F.col("seen"), F.col("place"))).alias("edges"))
-    key = ["doc", "text_hash"]
     earlier = Window.partitionBy("string").orderBy("doc", "place")
-    strings = (own.join(runs_of.filter(F.size("edges") > 0).select(*key, "edges"), key)
+    strings = (own.join(runs_of.filter(F.size("edges") > 0).select("doc", "edges"), "doc").select("doc", "text", "edges")
                .mapInArrow(_find_strings(length), "string long, doc long, place long")
                .withColumn("n", F.row_number().over(earlier)).filter("n > 1")
-               .withColumn("text_hash", F.shiftright("place", _START_BITS + _RUN_BITS))
-               .groupBy(*key).agg(F.collect_list("place").alias("strings")))
+               .groupBy("doc").agg(F.collect_list("place").alias("strings")))
     kept = F.arrow_udf(_remove(length), "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
-    return (own.join(runs_of.select(*key, "repeats"), key, "left").join(strings, key, "left")
-            .select(F.nullif("doc", F.lit(-2**63)).alias("doc_id"), kept("text", "repeats", "strings").alias("kept"))
+    return (own.join(runs_of.select("doc", "repeats"), "doc", "left").join(strings, "doc", "left")
+            .select(F.col("id").alias("doc_id"), kept("text", "repeats", "strings").alias("kept"))
             .select("doc_id", "kept.*"))
 
 

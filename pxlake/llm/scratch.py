@@ -26,6 +26,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores until no column of ``df`` has it; case does not tell columns apart."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def totals_before(parts: DataFrame, order: str, value: str) -> DataFrame:
     """(order, before): the sum of ``value`` over all smaller ``order``.
 

@@ -36,6 +36,8 @@ NAME_SCORES = {
 }
 MIN_SCORE = 0.7
 MIN_LITERAL_CHARS = 8
+# Names with this score take shorter literals.
+TELLING_NAME_SCORE = 0.9
 # Names with this score take literals with spaces, such as passphrases and keys in PEM form.
 STRONG_NAME_SCORE = 1.0
 # Whole values that stand for a secret to be filled in: variables and templates, stock words, and runs of x or *.
@@ -108,9 +110,9 @@ def name_score(name: str) -> float:
     return max((NAME_SCORES.get(w, 0.0) for w in [*words, *pairs]), default=0.0)
 
 
-def literal_score(value: str, spaces: bool = False) -> float:
+def literal_score(value: str, spaces: bool = False, min_chars: int = MIN_LITERAL_CHARS) -> float:
     """0 to 1 by the variety of characters; 0 for short values, placeholders and, unless ``spaces``, spaced values."""
-    if len(value) < MIN_LITERAL_CHARS or not spaces and any(map(str.isspace, value)) or PLACEHOLDER.fullmatch(value):
+    if len(value) < min_chars or not spaces and any(map(str.isspace, value)) or PLACEHOLDER.fullmatch(value):
         return 0.0
     n = len(value)
     bits = -sum(k / n * math.log2(k / n) for k in Counter(value).values())
@@ -130,7 +132,8 @@ def literal_spans(pairs: list[Assignment]) -> list[Span]:
             score = name_score(a.name)
             if score > best.get((a.start, a.end), (0.0, ""))[0]:
                 best[a.start, a.end] = score, a.value
-    looks = {at: literal_score(value, score >= STRONG_NAME_SCORE) for at, (score, value) in best.items()}
+    looks = {at: literal_score(value, score >= STRONG_NAME_SCORE, MIN_VALUE_CHARS if score >= TELLING_NAME_SCORE else MIN_LITERAL_CHARS)
+             for at, (score, value) in best.items()}
     return [Span("literal", *at) for at, look in looks.items() if look and (best[at][0] + look) / 2 >= MIN_SCORE]
 
 
@@ -167,16 +170,42 @@ def secret_spans(text: str | None) -> tuple[list[Span], list[Span]]:
     return base, sorted([*base, *new], key=lambda s: (s.start, KINDS.index(s.kind)))
 
 
+# What follows a keyword in ordinary code and prose: a name, a dotted name or a plain word.
+_PLAIN_VALUE = re.compile(r"[A-Za-z_]+(?:\.[A-Za-z_]+)*[.=]*")
+
+
+def _is_credential(text: str, start: int, end: int) -> bool:
+    """Whether the value of a keyword assignment is a credential, rather than a call, a reference or a word."""
+    value = text[start:end]
+    if PLACEHOLDER.fullmatch(value) or text[end:end + 1] in ("(", "["):
+        return False
+    return text[start - 1] in "\"'" or not _PLAIN_VALUE.fullmatch(value)
+
+
+def masked_spans(text: str) -> list[tuple[int, int]]:
+    """Places of the values to mask: all but those matches of the fixed patterns that only look like assignments."""
+    found = [(s.start, s.end) for s in base_spans(text) if s.kind != "assign"]
+    values = [ASSIGN.match(text, s.start).span(2) for s in base_spans(text) if s.kind == "assign"]
+    values = [v for v in values if _is_credential(text, *v)]
+    if ":" in text or "=" in text:
+        pairs = assignments(text)
+        found += [(s.start, s.end) for s in literal_spans(pairs)]
+        # A credential that goes on after the fixed match is masked to the end of its literal.
+        starts = {start for start, _ in values}
+        found += [(a.start, a.end) for a in pairs if a.start in starts]
+    return sorted([*found, *values])
+
+
 def mask(text: str | None) -> str | None:
-    """The text with each secret replaced by ``[secret]``; overlapping ones become one."""
-    spans = secret_spans(text)[1]
+    """The text with the value of each secret replaced by ``[secret]``; overlapping ones become one."""
+    spans = masked_spans(text) if text else []
     if not spans:
         return text
     parts, at = [], 0
-    for s in spans:
-        if s.start >= at:
-            parts += [text[at:s.start], "[secret]"]
-        at = max(at, s.end)
+    for start, end in spans:
+        if start >= at:
+            parts += [text[at:start], "[secret]"]
+        at = max(at, end)
     return "".join([*parts, text[at:]])
 
 

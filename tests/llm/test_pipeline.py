@@ -27,3 +27,15 @@ def test_stages(spark, no_documents):
     for _, stage in corpus_pipeline.STAGES:
         empty = written(stage(spark, empty, ""), "stage")
     assert empty.count() == 0
+
+
+def test_columns_of_the_documents_survive(spark):
+    texts = [prose(s, 300) for s in range(6)] + [prose(0, 300)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, quality string, _key string, row int, Times int"
+    rows = [(None if i == 2 else i, t, "en", "a", 1, "own", "own key", 7, 8) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame([*rows, rows[2]], schema)
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = written(stage(spark, docs, ""), "stage")
+        assert docs.columns == [c.split()[0] for c in schema.split(", ")]
+        assert {tuple(r)[5:] for r in docs.collect()} == {("own", "own key", 7, 8)}
+    assert docs.select("text").distinct().count() == 6

@@ -55,3 +55,15 @@ def test_repeated_ids(spark, documents):
     assert len(rows) == documents.count()
     for r in rows:
         assert len(r["kept"]) == r["n_bytes"] - r["n_removed"]
+
+
+def test_many_rows_without_an_id_are_told_apart(spark):
+    texts = [f"{i:07d}" + chr(97 + i % 26) * 120 for i in range(25_000)]
+    rows = [(None, t) for t in texts] + [(None, texts[0]), (3, texts[1]), (3, texts[1] + "tail"), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(6)
+    got = repeats.without_repeats(docs).groupBy("doc_id", "n_bytes", "n_removed").count().collect()
+    # The first text with a letter keeps one of its 120, the others none; one of two equal texts goes whole.
+    count = {tuple(r)[:3]: r[3] for r in got}
+    assert sum(count.values()) == len(rows) and count[4, 0, 0] == 1
+    assert count[None, 127, 127] == 1 and count[3, 127, 127] == 1 and count[3, 131, 127] == 1
+    assert count[None, 127, 119] == 26
