@@ -13,41 +13,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pxlake.llm import divergence, mixing, packing, secrets, similar
-from pxlake.llm.scratch import written
+from pxlake.llm.scratch import free_name, written
 
 # Near duplicates share 80 percent of their five-word shingles.
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 
 
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` in a stored table with a number for each row, and the name of that column."""
+    row = free_name(docs, "row")
+    return written(docs.withColumn(row, F.monotonically_increasing_id()), "numbered"), row
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return divergence.quality(docs).filter("quality.kept").select(docs.columns)
+    """Documents that pass the quality rules.  Null and empty texts fail them; equal rows pass or fail alike."""
+    verdict = free_name(docs, "quality")
+    return divergence.quality(docs, name=verdict).filter(f"{verdict}.kept").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near duplicates; rows equal in id and text are one document."""
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    groups = similar.similar_groups(docs, SHINGLE_WORDS, SIMILAR_PERCENT, F.xxhash64("doc_id", "text"))
-    first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct()
-    return keyed.join(first, "_key").dropDuplicates(["_key"]).select(docs.columns)
+    """One document of each group of near duplicates, copies and repeated rows included.
+
+    Texts without words, null included, resemble nothing and all stay.
+    """
+    rows, row = numbered(docs)
+    groups = similar.similar_groups(rows, SHINGLE_WORDS, SIMILAR_PERCENT, row)
+    first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias(row))
+    return rows.join(first, row, "left_semi").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents, with credentials masked."""
+    """All documents, with the values of credentials masked.  Null texts stay null."""
     return docs.withColumn("text", secrets.masked(F.col("text"))).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Each document as often as the mix takes it."""
-    times = mixing.copies(docs).groupBy(F.col("key").alias("_key")).agg(F.sum("copies").cast("int").alias("_copies"))
-    keyed = docs.withColumn("_key", F.xxhash64(F.col("doc_id"), F.col("source"), F.col("text")))
-    return (keyed.join(times.filter("_copies > 0"), "_key").dropDuplicates(["_key"])
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns))
+    """Each document as often as the mix takes it; never one without words.  A null source is one of its own."""
+    rows, row = numbered(docs)
+    times = free_name(rows, "times")
+    taken = mixing.copies(rows, row=row).filter("copies > 0").select(row, F.sequence(F.lit(1), F.col("copies").cast("int")).alias(times))
+    return rows.join(taken, row).withColumn(times, F.explode(times)).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Pieces of all documents and their places in sequences of 1024 tokens."""
+    """Pieces of all documents and their places in sequences of 1024 tokens.  Null texts are empty."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return packing.pack_pieces(packing.token_pieces(docs, path))
 
