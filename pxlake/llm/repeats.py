@@ -159,19 +159,20 @@ def _remove(length: int):
     return remove
 
 
-def _in_order(docs: DataFrame, doc_id: Column) -> DataFrame:
-    """(id, doc, text): ``doc`` is a number of its own for each document, in order of the ids.
+def _in_order(docs: DataFrame, doc_id: Column) -> tuple[DataFrame, DataFrame | None]:
+    """(doc, text), where ``doc`` is a number of its own for each document in order of the ids, and (doc, doc_id).
 
-    Ids that are all there and unique serve as they are.  Otherwise the ids are sorted, without the texts, and
-    each document takes its position.
+    Ids that are all there and unique serve as they are, without the second table.  Otherwise the ids are sorted,
+    without the texts, and each document takes its position.
     """
-    own = docs.select(doc_id.cast("long").alias("id"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
-    if own.groupBy("id").count().filter("id is null or count > 1").isEmpty():
-        return own.select("id", F.col("id").alias("doc"), "text")
-    stored = written(own.withColumn("row", F.monotonically_increasing_id()), "texts")
-    order = [F.asc_nulls_first("id"), F.asc("hash"), F.asc("row")]
-    positions = global_positions(stored.select("row", "id", F.xxhash64("text").alias("hash")), order, scratch_path(docs, "positions"), "doc")
-    return written(stored.join(positions.select("row", "doc"), "row").select("id", "doc", "text"), "ordered")
+    own = docs.select(doc_id.cast("long").alias("doc"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
+    if own.groupBy("doc").count().filter("doc is null or count > 1").isEmpty():
+        # Never null, so that all joins on it can share one shuffle of the texts.
+        return own.withColumn("doc", F.coalesce("doc", F.lit(0))), None
+    stored = written(own.withColumnRenamed("doc", "doc_id").withColumn("row", F.monotonically_increasing_id()), "texts")
+    order = [F.asc_nulls_first("doc_id"), F.asc("hash"), F.asc("row")]
+    positions = global_positions(stored.select("row", "doc_id", F.xxhash64("text").alias("hash")), order, scratch_path(docs, "positions"), "doc")
+    return written(stored.join(positions.select("row", "doc"), "row").select("doc", "text"), "ordered"), positions.select("doc", "doc_id")
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH, doc_id: Column | str = "doc_id") -> DataFrame:
@@ -182,11 +183,11 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, doc_id: Column | str
     their texts; of repeated rows all but one are repeats throughout.  Null texts are empty.  What is left of a
     text may end within a character, so it is binary.
     """
-    own = _in_order(docs, F.col(doc_id) if isinstance(doc_id, str) else doc_id)
+    own, ids = _in_order(docs, F.col(doc_id) if isinstance(doc_id, str) else doc_id)
     by_anchor = Window.partitionBy("anchor").orderBy("run", "doc", "place")
     whole = by_anchor.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     seen = F.coalesce(F.lag("run").over(by_anchor) == F.col("run"), F.lit(False))
-    met = (own.select("doc", "text").mapInArrow(_find_runs(length), "anchor long, run long, doc long, place long")
+    met = (own.mapInArrow(_find_runs(length), "anchor long, run long, doc long, place long")
            .select("doc", "place", seen.alias("seen"),
                    (F.first("run").over(whole) != F.last("run").over(whole)).alias("edge"))
            .filter("seen or edge").select("doc", "place", "seen"))
@@ -194,14 +195,16 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, doc_id: Column | str
         F.collect_list(F.when(F.col("seen"), F.col("place"))).alias("repeats"),
         F.collect_list(F.when(~F.col("seen"), F.col("place"))).alias("edges"))
     earlier = Window.partitionBy("string").orderBy("doc", "place")
-    strings = (own.join(runs_of.filter(F.size("edges") > 0).select("doc", "edges"), "doc").select("doc", "text", "edges")
+    strings = (own.join(runs_of.filter(F.size("edges") > 0).select("doc", "edges"), "doc")
                .mapInArrow(_find_strings(length), "string long, doc long, place long")
                .withColumn("n", F.row_number().over(earlier)).filter("n > 1")
                .groupBy("doc").agg(F.collect_list("place").alias("strings")))
     kept = F.arrow_udf(_remove(length), "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
-    return (own.join(runs_of.select("doc", "repeats"), "doc", "left").join(strings, "doc", "left")
-            .select(F.col("id").alias("doc_id"), kept("text", "repeats", "strings").alias("kept"))
-            .select("doc_id", "kept.*"))
+    left = (own.join(runs_of.select("doc", "repeats"), "doc", "left").join(strings, "doc", "left")
+            .select("doc", kept("text", "repeats", "strings").alias("kept")).select("doc", "kept.*"))
+    if ids is None:
+        return left.withColumnRenamed("doc", "doc_id")
+    return left.join(ids, "doc").select("doc_id", *left.columns[1:])
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:
