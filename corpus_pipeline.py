@@ -21,8 +21,14 @@ SIMILAR_PERCENT = 80
 
 
 def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
-    """``docs`` in a stored table with a number for each row, and the name of that column."""
-    row = free_name(docs, "row")
+    """``docs`` with a number of its own for each row, and the name of that column.
+
+    Ids that are all there and unique serve as numbers; only where they are not, the rows are numbered in a table
+    of their own.
+    """
+    row, doc_id = free_name(docs, "row"), F.col("doc_id").cast("long")
+    if docs.groupBy(doc_id.alias("id")).count().filter("id is null or count > 1").isEmpty():
+        return docs.withColumn(row, doc_id), row
     return written(docs.withColumn(row, F.monotonically_increasing_id()), "numbered"), row
 
 
