@@ -10,6 +10,8 @@ from pxlake.operators import bundles as B
 from pxlake.operators import comments as C
 from pxlake.operators import definition_sets as DS
 from pxlake.operators import metrics as M
+from pxlake.operators.patients import cohort_selection
+from pxlake.operators.validation import clamp_code
 from pxlake.sources.files import write_named_files
 
 
@@ -102,3 +104,17 @@ def test_detractor_terms_count_responses(spark, tmp_path):
     odds = lambda n, total: math.log((n + 0.5) / (total - n + 0.5))
     assert got == {"cold": (2, 0, round(odds(2, 2) - odds(0, 2), 9)), "food": (1, 0, round(odds(1, 2) - odds(0, 2), 9)), "kind": (0, 1, round(odds(0, 2) - odds(1, 2), 9))}
     assert C.detractor_terms(fact.limit(0), stop, str(tmp_path)).count() == 0
+
+
+def test_scores_of_any_length_are_clamped(spark):
+    codes = {"9" * 45: "10", "-" + "9" * 45: "0", " +007 ": "7", "0" * 50: "0", "-0": "0", "10": "10", "8.5": "7", "x": "7", "": "7"}
+    rows = spark.createDataFrame(list(codes.items()), "raw string, want string")
+    assert rows.filter(clamp_code(rows.raw) != rows.want).count() == 0
+
+
+def test_a_version_of_a_patient_is_no_subject(spark):
+    patients = [("Patient", i, json.dumps({"resourceType": "Patient", "id": i, "birthDate": "1980"})) for i in ("1", "2")]
+    condition = {"clinicalStatus": {"coding": [{"code": "active"}]}, "code": {"coding": [{"code": "230690007"}]}}
+    subjects = [("Condition", s, json.dumps({**condition, "subject": {"reference": s}})) for s in ("Patient/a/_history/2", "Patient/1")]
+    rows = spark.createDataFrame(patients + subjects, "res_type string, logical_id string, body string")
+    assert [r.patient_id for r in cohort_selection(rows, dt.date(2024, 1, 1)).collect()] == ["1"]

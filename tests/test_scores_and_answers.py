@@ -16,7 +16,6 @@ from pxlake.operators import patients as P
 from pxlake.operators import responses as R
 from pxlake.plans import loads as L
 from pxlake.plans import model as MA
-from pxlake.plans import sync as S
 from pxlake.streaming.maintain import (REGISTRY_SCHEMA, VERSION_SCHEMA, maintained_fact,
                                        maintained_trend, start_maintenance)
 from pxlake.sources.buckets import BucketTable
