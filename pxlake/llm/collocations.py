@@ -41,8 +41,8 @@ BITMAP_BITS = 27
 # Bytes of text looked at together; hashes, texts and bytes of texts remembered before counts leave a task.
 BLOCK_BYTES = 1 << 18
 HELD_HASHES = 1 << 22
-HELD_PHRASES = 1_500_000
-HELD_BYTES = 1 << 26
+HELD_PHRASES = 600_000
+HELD_BYTES = 1 << 25
 
 # Upper-case letters become lower case, tabs become spaces, and all that ends a piece becomes a line feed.
 _CLEAN = bytes(b + 32 if 65 <= b <= 90 else 32 if b == 9 else 10 if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
