@@ -38,11 +38,10 @@ SHARDS = 2
 _SHARD_BITS = 16
 # Candidates fall on 2**27 bits (16 MB), two for each; when the bitmap fills up, more phrases are counted for nothing.
 BITMAP_BITS = 27
-# Bytes of text looked at together; hashes, texts and bytes of texts remembered before counts leave a task.
+# Bytes of text looked at together; hashes and texts remembered before counts leave a task.
 BLOCK_BYTES = 1 << 18
-HELD_HASHES = 1 << 22
-HELD_PHRASES = 600_000
-HELD_BYTES = 1 << 25
+HELD_HASHES = 1 << 21
+HELD_PHRASES = 500_000
 
 # Upper-case letters become lower case, tabs become spaces, and all that ends a piece becomes a line feed.
 _CLEAN = bytes(b + 32 if 65 <= b <= 90 else 32 if b == 9 else 10 if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
@@ -185,45 +184,30 @@ def _candidates(texts: DataFrame, support: int, longest: int, pairs: Broadcast |
 
 def _count(longest: int, candidates: Broadcast):
     """Candidates of one task with their counts; the empty phrase counts all words."""
-    key = ["lang", "phrase", "words"]
-
-    def table(language: str, phrases: list[bytes], words: int, n: int = 1) -> pa.Table:
-        size = len(phrases)
-        return pa.table({"lang": pa.repeat(language, size), "phrase": pa.array(phrases, pa.binary()),
-                         "words": pa.repeat(pa.scalar(words, pa.int32()), size), "n": pa.repeat(pa.scalar(n, pa.int64()), size)})
+    schema = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("words", pa.int32()), ("n", pa.int64())])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.Table] = []
-        rows = size = 0
-
-        def summed() -> pa.Table:
-            sums = pa.concat_tables(held).group_by(key, use_threads=False).aggregate([("n", "sum")])
-            return sums.select([*key, "n_sum"]).rename_columns([*key, "n"])
-
-        def sent() -> Iterator[pa.RecordBatch]:
-            for batch in held[0].to_batches(max_chunksize=100_000):
-                yield batch.set_column(1, "phrase", batch["phrase"].cast(pa.string()))
+        held: dict[tuple[str, int], Counter] = defaultdict(Counter)
+
+        def counts() -> Iterator[pa.RecordBatch]:
+            for (language, n), found in held.items():
+                phrases = pa.array(found.keys(), pa.binary()).cast(pa.string())
+                size = len(phrases)
+                yield pa.RecordBatch.from_arrays([pa.array([language] * size, pa.string()), phrases, pa.array([n] * size, pa.int32()),
+                                                  pa.array(found.values(), pa.int64())], schema=schema)
             held.clear()
 
         for batch in batches:
             for language, block in _blocks(batch, longest):
                 for n, first, hashes in block.phrases(longest):
                     if n == 1:
-                        held.append(table(language, [b""], 0, len(first)))
+                        held[language, 0][b""] += len(first)
                     first = first[_marked(candidates.value, hashes)]
                     text, start, end = block.text, block.start[first].tolist(), block.end[first + n - 1].tolist()
-                    held.append(table(language, [text[a:b] for a, b in zip(start, end, strict=True)], n))
-                    rows, size = rows + len(first), size + held[-1].nbytes
-                if rows >= HELD_PHRASES or size >= HELD_BYTES:
-                    held = [summed()]
-                    rows, size = held[0].num_rows, held[0].nbytes
-                    # Counts stay while there is room for as many more.
-                    if rows >= HELD_PHRASES // 2 or size >= HELD_BYTES // 2:
-                        yield from sent()
-                        rows = size = 0
-        if held:
-            held = [summed()]
-            yield from sent()
+                    held[language, n].update([text[a:b] for a, b in zip(start, end, strict=True)])
+                if sum(map(len, held.values())) >= HELD_PHRASES:
+                    yield from counts()
+        yield from counts()
 
     return count
 
