@@ -58,6 +58,19 @@ def test_queries_give_the_same_rows_from_the_current_table(spark, sf_small, quer
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.mark.parametrize("query", ["natural_item_order", "respondent_count_approx", "answer_kind_mix"])
+def test_reading_a_store_with_a_large_registry_writes_nothing(spark, sf_small, tmp_path, query):
+    workspace = spark.conf.get("pxlake.workspace")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10")
+    spark.conf.set("pxlake.workspace", str(tmp_path / "work"))
+    try:
+        assert getattr(Q, query)(spark, sf_small).count() > 0
+        assert not (tmp_path / "work").exists()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("pxlake.workspace", workspace)
+
+
 def test_a_small_sync_leaves_other_buckets_alone(spark, sf_small, tmp_path):
     store, state = load_store(spark, sf_small), str(tmp_path)
     S.incremental_sync(store, state)
