@@ -1,7 +1,7 @@
 """Free-text comments: keyword counts, lexicon tags, sentiment and filtering.
 
-Text is NFKC-normalised and lower-cased (an Arrow-batched pandas UDF, since
-Spark has no NFKC function); word splitting, stop-word removal, lexicon
+Text is NFKC-normalised and lower-cased (an Arrow UDF where it is not plain ASCII,
+since Spark has no NFKC function); word splitting, stop-word removal, lexicon
 matching and counting are built-in Spark expressions and joins.
 """
 

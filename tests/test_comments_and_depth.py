@@ -1,9 +1,13 @@
 """Comment analytics, deep items, bundles and streams, with fixed expected rows from small made-up stores."""
 
 import json
+import unicodedata
+
+from pyspark.sql import functions as F
 
 from tests.conftest import T0, coding, make_store, response
 from pxlake import queries as Q
+from pxlake.functions import text as T
 from pxlake.operators import bundles as B
 from pxlake.operators import comments as C
 from pxlake.operators import encounters as E
@@ -77,3 +81,12 @@ def test_stream_goes_by_the_type_in_the_registry(spark, tmp_path):
     store.resource.write.parquet(f"{tmp_path}/hfj_resource.parquet")
     store.res_ver.write.parquet(f"{tmp_path}/hfj_res_ver.parquet")
     assert sorted(r.res_id for r in Q.answer_fact_stream(spark, str(tmp_path)).collect()) == [1, 2]
+
+
+def test_only_text_beyond_ascii_is_normalised_in_python(spark, monkeypatch):
+    texts = ["Kind NURSE\n", "", None, "Z\u00dcRICH \ufb01ne", "\u03a3\u0391\u03a3 \u0130"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").orderBy("i")
+    read = lambda: [r[0] for r in df.select(T.nfkc_lower(F.col("t"))).collect()]
+    assert read() == [t and unicodedata.normalize("NFKC", t).lower() for t in texts]
+    monkeypatch.setattr(T, "_nfkc_lower", lambda c: F.when(c.isNotNull(), F.lit("in Python")))
+    assert read() == ["kind nurse\n", "", None, "in Python", "in Python"]
