@@ -71,6 +71,19 @@ def test_reading_a_store_with_a_large_registry_writes_nothing(spark, sf_small, t
         spark.conf.set("pxlake.workspace", workspace)
 
 
+def test_the_fact_load_of_a_large_registry_writes_its_tables_only(spark, sf_small, tmp_path):
+    workspace = spark.conf.get("pxlake.workspace")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10")
+    spark.conf.set("pxlake.workspace", str(tmp_path / "work"))
+    try:
+        loaded = sorted(map(str, Q.answer_fact_load(spark, sf_small).collect()))
+        assert loaded and loaded == sorted(map(str, Q.answer_fact(spark, sf_small).collect()))
+        assert {p.name for p in (tmp_path / "work").glob("*/*/*")} == {"answer_fact", "answer_fact_quarantine"}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("pxlake.workspace", workspace)
+
+
 def test_a_small_sync_leaves_other_buckets_alone(spark, sf_small, tmp_path):
     store, state = load_store(spark, sf_small), str(tmp_path)
     S.incremental_sync(store, state)
