@@ -71,6 +71,15 @@ def test_reading_a_store_with_a_large_registry_writes_nothing(spark, sf_small, t
         spark.conf.set("pxlake.workspace", workspace)
 
 
+def test_a_large_registry_does_not_make_the_join_sort_bodies(spark, sf_small):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10")
+    try:
+        plan = Q.response_context(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+        assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan and " Sort " not in plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_the_fact_load_of_a_large_registry_writes_its_tables_only(spark, sf_small, tmp_path):
     workspace = spark.conf.get("pxlake.workspace")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10")
