@@ -106,23 +106,25 @@ def detractor_terms(fact: DataFrame, stop_words: DataFrame, work_path: str) -> D
 def comment_tags(fact: DataFrame, lexicon: DataFrame, zone: str = REPORTING_ZONE) -> DataFrame:
     """Lexicon tags and sentiment per comment; score sums matched word weights.
 
-    The comments' words are joined to the lexicon and summed per comment; the
-    texts themselves are not repeated for each word.
+    Each comment becomes a row for itself, which carries its text, and one for each word.  Only words of the
+    lexicon are kept, and the comment is put together again where it lies: the answers are computed once.
     """
     cm = comments(fact, zone)
-    lex = broadcast_if_small(lexicon.select(F.lower(F.col("term")).alias("word"), "weight", "tag"))
-    toks = cm.select("res_id", "link_id", F.explode(words(nfkc_lower(F.col("text")))).alias("word"))
-    hits = (toks.join(lex, "word")
-            .groupBy(F.col("res_id").alias("_res_id"), F.col("link_id").alias("_link_id"))
-            .agg(F.sum("weight").alias("_score"),
-                 F.array_sort(F.collect_set("tag")).alias("_tags")))
-    out = cm.join(hits, (F.col("res_id") == F.col("_res_id"))
-                  & F.col("link_id").eqNullSafe(F.col("_link_id")), "left")
+    lex = broadcast_if_small(lexicon.select(F.lower(F.col("term")).alias("word"), "weight", "tag", F.lit(True).alias("_hit")))
+    none = F.lit(None).cast("string")
+    whole = F.struct(none.alias("word"), F.col("month"), F.col("text"))
+    parts = F.concat(F.array(whole), F.transform(
+        words(nfkc_lower(F.col("text"))), lambda w: F.struct(w.alias("word"), none.alias("month"), none.alias("text"))))
+    out = (cm.select("res_id", "link_id", F.inline(parts)).join(lex, "word", "left")
+           .filter(F.col("text").isNotNull() | F.col("_hit"))
+           .groupBy("res_id", "link_id")
+           .agg(F.max("month").alias("month"), F.max("text").alias("text"), F.sum("weight").alias("_score"),
+                F.array_sort(F.collect_set("tag")).alias("_tags")))
     score = F.coalesce(F.col("_score"), F.lit(0.0)).cast("double")
     return out.select(
         "res_id", "link_id", "month", "text", score.alias("score"),
         _sentiment(score).alias("sentiment"),
-        F.coalesce(F.col("_tags"), F.array().cast("array<string>")).alias("tags"))
+        F.col("_tags").alias("tags"))
 
 
 def sentiment_mix(tags: DataFrame) -> DataFrame:

@@ -36,6 +36,13 @@ def test_tags_sum_every_matching_word(spark):
                    2: (-1.0, "Negative", ["time"]), 3: (0.0, "Neutral", [])}
 
 
+def test_tagging_comments_reads_the_answers_once(spark, tmp_path):
+    comments_of(spark, "Kind", "late").write.parquet(f"{tmp_path}/fact")
+    lexicon = spark.createDataFrame([("kind", 1.0, "staff")], "term string, weight double, tag string")
+    tags = C.comment_tags(spark.read.parquet(f"{tmp_path}/fact"), lexicon)
+    assert tags._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+
+
 def test_items_are_found_at_any_depth(spark):
     item = {"linkId": "deep", "answer": [{"valueInteger": 7}]}
     for _ in range(39):
