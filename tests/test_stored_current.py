@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pxlake import queries as Q
 from pxlake.operators.current import current_resources
 from pxlake.plans import sync as S
+from pxlake.session import apply_runtime_conf
 from pxlake.sources.store import load_store
 from tests.conftest import T0, make_store
 
@@ -80,6 +81,16 @@ def test_a_large_registry_does_not_make_the_join_sort_bodies(spark, sf_small):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_sorting_tasks_are_small_unless_the_user_sets_their_size(spark):
+    key, own = "spark.sql.adaptive.advisoryPartitionSizeInBytes", spark.newSession()
+    own.conf.unset(key)
+    apply_runtime_conf(own)
+    assert own.conf.get(key) == "12m"
+    own.conf.set(key, "80m")
+    apply_runtime_conf(own)
+    assert own.conf.get(key) == "80m"
+
+
 def test_the_fact_load_of_a_large_registry_writes_its_tables_only(spark, sf_small, tmp_path):
     workspace = spark.conf.get("pxlake.workspace")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10")
