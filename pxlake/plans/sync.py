@@ -88,6 +88,14 @@ def refresh_current(store: Store, path: str) -> Store:
     return replace(store, current=table.read)
 
 
+def with_current(store: Store, current: DataFrame) -> Store:
+    """``store`` reading its current resources, of all types or some, from the table ``current``."""
+    def read(types: list[str] | None) -> DataFrame:
+        return current if types is None else current.filter(F.col("res_type").isin(types))
+
+    return replace(store, current=read)
+
+
 def zone_publish(tables: dict[str, dict[str, DataFrame]], root: str,
                  partitions: dict[str, str] | None = None) -> DataFrame:
     """Write tables into zone folders and report their row counts.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 from pathlib import Path
 
 import pytest
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 
 from pxlake import queries as Q
 from pxlake.operators.current import current_resources
+from pxlake.operators.responses import answer_fact, answers
 from pxlake.plans import sync as S
 from pxlake.session import apply_runtime_conf
 from pxlake.sources.store import load_store
-from tests.conftest import T0, make_store
+from tests.conftest import T0, coding, make_store, response
 
 EARLIER, LATER = dt.datetime(2023, 12, 1), dt.datetime(2024, 2, 1)
 
@@ -114,3 +116,24 @@ def test_a_small_sync_leaves_other_buckets_alone(spark, sf_small, tmp_path):
     assert len(files(f"{state}/current/data") - old) <= changed
     live = S.incremental_extract(store).filter("not deleted").select(*S.SYNCED_COLUMNS)
     assert sorted(map(str, S.synced_table(spark, state).select(*S.SYNCED_COLUMNS).collect())) == sorted(map(str, live.collect()))
+
+
+def test_answers_read_from_current_bodies_are_numbered_without_a_shuffle(spark):
+    def item(*codes, **more):
+        return {"linkId": "q1", "answer": [coding(c) for c in codes], **more}
+
+    store = make_store(spark, [(1, "QuestionnaireResponse", response([item("agree", "neutral", item=[item("agree")]), item("disagree")]))])
+    expected = [("agree", 1), ("agree", 4), ("disagree", 3), ("neutral", 2)]
+    published = S.with_current(store, current_resources(store).localCheckpoint())
+    for source in (store, published):
+        fact = answer_fact(source).select("value_code", "answer_ordinal")
+        assert sorted(tuple(r) for r in fact.collect()) == expected
+    plan = answers(published)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "Exchange" not in plan and "Sort" not in plan
+
+
+def test_answers_of_a_copied_response_are_numbered_together(spark):
+    body = json.dumps(response([{"linkId": "q1", "answer": [coding("agree"), coding("neutral")]}]))
+    store = make_store(spark, [(1, "QuestionnaireResponse", None)], versions=[(1, 1, "JSON", body)] * 2)
+    fact = answer_fact(store).select("value_code", "answer_ordinal")
+    assert sorted(tuple(r) for r in fact.collect()) == [("agree", 1), ("agree", 2), ("neutral", 3), ("neutral", 4)]
