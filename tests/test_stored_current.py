@@ -14,7 +14,7 @@ from pxlake.operators.current import current_resources
 from pxlake.operators.responses import answer_fact, answers
 from pxlake.plans import sync as S
 from pxlake.session import apply_runtime_conf
-from pxlake.sources.store import load_store
+from pxlake.sources.store import STORE_TABLES, load_store
 from tests.conftest import T0, coding, make_store, response
 
 EARLIER, LATER = dt.datetime(2023, 12, 1), dt.datetime(2024, 2, 1)
@@ -137,3 +137,20 @@ def test_answers_of_a_copied_response_are_numbered_together(spark):
     store = make_store(spark, [(1, "QuestionnaireResponse", None)], versions=[(1, 1, "JSON", body)] * 2)
     fact = answer_fact(store).select("value_code", "answer_ordinal")
     assert sorted(tuple(r) for r in fact.collect()) == [("agree", 1), ("agree", 2), ("neutral", 3), ("neutral", 4)]
+
+
+def test_published_answers_of_a_month_lie_in_one_file(spark, tmp_path):
+    months = [f"2024-{1 + i % 2:02d}-10T10:00:00+01:00" for i in range(8)]
+    rows = [(i, "QuestionnaireResponse", response([{"linkId": "q1", "answer": [coding("agree")]}], authored=m)) for i, m in enumerate(months)]
+    store, root, workspace = make_store(spark, rows), str(tmp_path / "store"), spark.conf.get("pxlake.workspace")
+    for name in STORE_TABLES:
+        store.table(name).repartition(4).write.parquet(f"{root}/{name}.parquet")
+    spark.createDataFrame([], "term string, weight double, tag string").write.parquet(f"{root}/lexicon_terms.parquet")
+    spark.conf.set("pxlake.workspace", str(tmp_path / "work"))
+    try:
+        counts = {(r.zone, r.table_name): r.row_count for r in Q.zone_publish(spark, root).collect()}
+    finally:
+        spark.conf.set("pxlake.workspace", workspace)
+    assert counts["stg", "answer_fact_load"] == counts["stg", "current_resources"] == 8
+    folders = list((tmp_path / "work").glob("*/zones/stg/answer_fact_load/authored_month=*"))
+    assert len(folders) == 2 and all(len(list(f.glob("*.parquet"))) == 1 for f in folders)
