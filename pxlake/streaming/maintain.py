@@ -37,7 +37,7 @@ from __future__ import annotations
 
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (LongType, StringType, StructField, StructType, TimestampType)
 
@@ -45,7 +45,8 @@ from pxlake.operators import metrics as M
 from pxlake.operators import responses as R
 from pxlake.operators.current import DEFINITION_TYPES
 from pxlake.operators.definitions import item_domains
-from pxlake.operators.joins import restrict_to_keys
+from pxlake.operators.joins import MAX_BROADCAST_ROWS, keys_repeat
+from pxlake.plans.sync import with_current
 from pxlake.sources.store import store_from_frames
 
 REGISTRY_SCHEMA = StructType([
@@ -88,9 +89,8 @@ def _table(spark: SparkSession, state_dir: str, name: str) -> DataFrame | None:
 
 def _write_batch(df: DataFrame, state_dir: str, name: str, batch_id: int) -> None:
     """Write ``df`` as partition ``batch_id`` of table ``name``, replacing a replayed one."""
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(f"{state_dir.rstrip('/')}/{name}"))
+    # Written straight into its folder: a write split by column would first sort the rows by it.
+    df.write.mode("overwrite").parquet(f"{state_dir.rstrip('/')}/{name}/batch_id={batch_id}")
 
 
 def live_pointers(pointers: DataFrame) -> DataFrame:
@@ -156,20 +156,17 @@ def score_stored(answers: DataFrame, concepts: DataFrame) -> DataFrame:
 
 def _stored_answers(images: DataFrame) -> DataFrame:
     """Answers of response images with typed values and their answer number."""
-    store = store_from_frames(images.sparkSession, hfj_resource=images.select(*REGISTRY_COLUMNS),
-                              hfj_res_ver=images.select(*VERSION_COLUMNS))
-    a = R.answers(store)
+    # An image holds its body, so nothing is joined, and being one row per registry row it numbers its own answers.
+    current = (images.filter(F.col("res_deleted_at").isNull())
+               .withColumnsRenamed({"fhir_id": "logical_id", "res_text_vc": "res_jsonb"}))
+    a = R.response_answers(R.responses(with_current(store_from_frames(images.sparkSession), current), False))
     ans = F.col("ans")
     typed = R.typed_values(ans)
     keys = R.score_keys(ans)
-    # One image per registry row, so numbering within (registry row, linkId)
-    # equals numbering within the response.
-    w = Window.partitionBy(*POINTER_KEY, "item_linkid").orderBy("node_pos", "answer_pos")
     return (a.select("*", *[c.alias(n) for n, c in typed.items()],
                      *[c.alias(n) for n, c in keys.items()],
                      R.answer_kind(ans).alias("answer_kind"),
                      F.to_json(ans).alias("answer_json"))
-            .withColumn("answer_ordinal", F.row_number().over(w).cast("long"))
             .select(*ANSWER_COLUMNS))
 
 
@@ -263,10 +260,15 @@ def with_bodies(images: DataFrame) -> DataFrame:
     files = [unquote(r[0]) for r in images.select("body_file").distinct().collect()]
     reader = spark.read.schema(VERSION_SCHEMA)
     bodies = reader.parquet(*files) if files else spark.createDataFrame([], VERSION_SCHEMA)
-    bodies = restrict_to_keys(bodies, images.select("res_id").distinct(), "res_id").filter(
-        (F.col("res_encoding") == "JSON") & F.col("res_text_vc").isNotNull())
-    return (images.select(*REGISTRY_COLUMNS).dropDuplicates(POINTER_KEY).join(bodies, ["res_id", "res_ver"])
-            .select(*REGISTRY_COLUMNS, "res_encoding", "res_text_vc").dropDuplicates(POINTER_KEY))
+    rows = images.select(*REGISTRY_COLUMNS).dropDuplicates(POINTER_KEY)
+    n, lo, hi = rows.agg(F.count("*"), F.min("res_id"), F.max("res_id")).first()
+    bodies = bodies.filter(F.col("res_id").between(lo, hi) if n else F.lit(False))
+    copies = keys_repeat(bodies.select("res_id", "res_ver"))
+    # The narrow registry rows are hashed in either case; bodies are not sorted.
+    found = (rows.hint("broadcast" if n <= MAX_BROADCAST_ROWS else "shuffle_hash")
+             .join(bodies.filter((F.col("res_encoding") == "JSON") & F.col("res_text_vc").isNotNull()), ["res_id", "res_ver"])
+             .select(*REGISTRY_COLUMNS, "res_encoding", "res_text_vc"))
+    return found.dropDuplicates(POINTER_KEY) if copies else found
 
 
 def start_maintenance(spark: SparkSession, registry_dir: str, versions_dir: str,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import uuid
 
@@ -19,7 +20,7 @@ from pxlake.plans import sync as S
 from pxlake.session import workspace
 from pxlake.sources.buckets import BucketTable
 from pxlake.sources.store import load_store, store_from_frames
-from tests.conftest import LIKERT, coding, make_store, response
+from tests.conftest import LIKERT, REGISTRY, T0, coding, make_store, response
 
 
 def _fresh(spark, name):
@@ -252,3 +253,16 @@ def test_patient_history_with_a_busy_patient(spark):
     assert key(got) == key(want)
     assert got.count() == 600
 
+
+
+def test_an_image_gives_its_answers_once_and_without_a_join(spark):
+    """A registry row may be updated without a new version; each of its images then has the same body."""
+    from pxlake.streaming.maintain import _stored_answers
+    body = json.dumps(response([{"linkId": "q1", "answer": [coding("agree"), coding("neutral")]}]))
+    images = spark.createDataFrame(
+        [(1, "QuestionnaireResponse", 1, T0 + dt.timedelta(days=d), T0, None, "1", "JSON", body) for d in (0, 1)],
+        f"{REGISTRY}, res_encoding string, res_text_vc string")
+    stored = _stored_answers(images)
+    rows = sorted((r.res_updated.day, r.value_code, r.answer_ordinal) for r in stored.collect())
+    assert rows == [(1, "agree", 1), (1, "neutral", 2), (2, "agree", 1), (2, "neutral", 2)]
+    assert "Join" not in stored._jdf.queryExecution().executedPlan().toString()
