@@ -1,14 +1,14 @@
 """Collocations: phrases of a few words that occur together more often than their parts suggest.
 
-Phrases are mined by partitioning.  The corpus is dealt to a fixed number of shards; a phrase that
-reaches the support in the whole corpus reaches its share of it in at least one shard.  So each shard
-is mined completely at that lower support, and only the union of what they find is counted in all texts:
-
-1. Every shard counts words and pairs by hash, then longer phrases whose pairs were all frequent in
-   some shard.  Equal hashes of unlike phrases can only add candidates.
-2. What the shards report is united, without phrases that stay below the support even if every shard
-   that did not report them just missed its share.  The rest forms a bitmap of fixed size for every task.
-3. A last pass counts the texts of the candidates themselves, exactly.
+No phrase is more frequent than its parts, so the search goes from short phrases to longer ones and counts exactly:
+
+1. Words are counted as text.  Those that reach the support in a language are numbered, the most frequent first.
+2. Pairs of numbered words are counted as numbers.
+3. Longer phrases are counted, also as numbers, where every pair in them is frequent.  A bitmap of fixed size tells
+   every task which pairs are; pairs that share bits by chance can only add phrases to count.
+4. Only phrases that reach the support are spelled out again.
+
+Each task holds the numbered words; a vocabulary grows far slower than its texts.
 """
 
 from __future__ import annotations
@@ -16,11 +16,13 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import reduce
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,185 +35,160 @@ BEST = 2000
 COVERED_PERCENT = 80
 UNKNOWN_LANGUAGE = "und"
 
-SHARDS = 2
-# The upper 48 bits of a hash stand for a phrase while shards are mined; the lower ones name the shard.
-_SHARD_BITS = 16
-# Candidates fall on 2**27 bits (16 MB), two for each; when the bitmap fills up, more phrases are counted for nothing.
+# Frequent pairs fall on 2**27 bits (16 MB), two for each; when the bitmap fills up, more phrases are counted for nothing.
 BITMAP_BITS = 27
-# Bytes of text looked at together; hashes and texts remembered before counts leave a task.
+# Bytes of text split into words together.
 BLOCK_BYTES = 1 << 18
-HELD_HASHES = 1 << 21
-HELD_PHRASES = 500_000
+# Entries of a task's hash table of words, and phrases it remembers, before their counts leave it.
+HELD_HASHES = 500_000
+HELD_PHRASES = 1 << 21
 
 # Upper-case letters become lower case, tabs become spaces, and all that ends a piece becomes a line feed.
 _CLEAN = bytes(b + 32 if 65 <= b <= 90 else 32 if b == 9 else 10 if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
 _GAP = re.compile(rb"[ \n]")
-
-_BASE = 0x9E3779B97F4A7C15
-_BYTE_VALUES = np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ (x >> np.uint64(29))
+# Stands among the words where a piece ends; no word holds this character.
+_END = b"."
 
 
-@lru_cache(2)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    return tuple(np.cumprod(np.full(n, b, np.uint64)) for b in (_BASE, pow(_BASE, -1, 1 << 64)))
+def _words(batch: pa.RecordBatch) -> Iterator[tuple[str, list[bytes]]]:
+    """The words of the texts of a batch with their language; long texts come in several parts."""
+    for language, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True):
+        text, at = text.translate(_CLEAN), 0
+        while at < len(text):
+            gap = _GAP.search(text, at + BLOCK_BYTES)
+            end = gap.start() if gap else len(text)
+            yield language, text[at:end].replace(b"\n", b" . ").split()
+            at = end
+        yield language, [_END]
 
 
-class Block:
-    """Words of a part of a text, with hashes of the phrases that begin before ``own``."""
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words of one task with their counts; the empty word counts all."""
+    held: dict[str, Counter] = defaultdict(Counter)
 
-    def __init__(self, text: bytes, own: int, language: str):
-        data = np.frombuffer(text, np.uint8)
-        gap = (data == 32) | (data == 10)
-        edges = np.flatnonzero(np.diff(gap, prepend=True, append=True))
-        self.text, self.start, self.end = text, edges[::2], edges[1::2]
-        self.own = int(np.searchsorted(self.start, own))
-        self.piece = np.cumsum(data == 10)[self.start]
-        power, inverse = _powers(1 << max(len(data), BLOCK_BYTES).bit_length())
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[data] * power[:len(data)])])
-        words = (sums[self.end] - sums[self.start]) * inverse[self.start]
-        self.words = _mix(words + np.uint64(hash_of(language)))
+    def counts() -> Iterator[pa.RecordBatch]:
+        for language, found in held.items():
+            del found[_END]
+            found[b""] = found.total()
+            yield pa.RecordBatch.from_arrays([pa.array([language] * len(found), pa.string()), pa.array(found.keys(), pa.binary()).cast(pa.string()),
+                                              pa.array(found.values(), pa.int64())], ["lang", "phrase", "n"])
+        held.clear()
 
-    def phrases(self, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """(n, first words, hashes) of the phrases of 1, 2, ... words within one piece."""
-        hashes = self.words
-        for n in range(1, longest + 1):
-            if n > 1:
-                hashes = _mix(hashes[:-1] * np.uint64(_BASE) + self.words[n - 1:])
-            first = np.flatnonzero(self.piece[:len(hashes)] == self.piece[n - 1:])
-            first = first[:np.searchsorted(first, self.own)]
-            yield n, first, hashes[first]
+    for batch in batches:
+        for language, words in _words(batch):
+            held[language].update(words)
+        if sum(map(len, held.values())) >= HELD_HASHES:
+            yield from counts()
+    yield from counts()
 
 
-@lru_cache(1000)
-def hash_of(language: str) -> int:
-    return int.from_bytes(language.encode()[-64:], "little") * _BASE % (1 << 64)
+def _mix(x: np.ndarray) -> np.ndarray:
+    x = x.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return x ^ (x >> np.uint64(29))
 
 
-def _blocks(batch: pa.RecordBatch, longest: int) -> Iterator[tuple[str, Block]]:
-    """The texts of a batch, short ones of a language joined and long ones cut between words.
+def _places(pairs: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The two bits of each pair in a bitmap of 2**bits."""
+    hashes = _mix(pairs)
+    return hashes >> np.uint64(64 - bits), hashes & np.uint64((1 << bits) - 1)
 
-    A part of a long text goes on for as many words as a phrase may need that begins before its end.
-    """
-    ahead = re.compile(rb"(?:[^ \n]+ ?){0,%d}" % (longest - 1))
-    held: dict[str, list[bytes]] = defaultdict(list)
-    sizes: Counter = Counter()
-
-    def cut(language: str) -> Iterator[tuple[str, Block]]:
-        text = b"\n".join(held.pop(language)).translate(_CLEAN)
-        if b"  " in text:
-            text = re.sub(rb" +", b" ", text)
-        at, sizes[language] = 0, 0
-        while at < len(text):
-            gap = _GAP.search(text, at + BLOCK_BYTES)
-            end = gap.end() if gap else len(text)
-            yield language, Block(text[at:ahead.match(text, end).end()], end - at, language)
-            at = end
 
-    for language, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True):
-        held[language].append(text)
-        sizes[language] += len(text)
-        if sizes[language] >= BLOCK_BYTES:
-            yield from cut(language)
-    for language in list(held):
-        yield from cut(language)
-
-
-def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Whether both bits of each hash are set, that of its upper half and that of its lower half."""
-    bits = (8 * len(bitmap)).bit_length() - 1
-    found = np.ones(len(hashes), bool)
-    for place in (hashes >> np.uint64(64 - bits), (hashes >> np.uint64(_SHARD_BITS)) & np.uint64((1 << bits) - 1)):
+def _marked(bitmap: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Whether both bits of each pair are set."""
+    found = np.ones(len(pairs), bool)
+    for place in _places(pairs, (8 * len(bitmap)).bit_length() - 1):
         found &= (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
     return found
 
 
-def _mine(longest: int, pairs: Broadcast | None):
-    """Phrase hashes of one task with their counts; the last bits of ``phrase`` name the task's shard."""
-    def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = np.uint64(TaskContext.get().partitionId() % SHARDS)
-        held: list[np.ndarray] = []
-
-        def counts() -> pa.RecordBatch:
-            found, n = np.unique(np.concatenate(held), return_counts=True)
-            held.clear()
-            keys = (found >> np.uint64(_SHARD_BITS) << np.uint64(_SHARD_BITS)) | shard
-            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["phrase", "n"])
+def _bitmap(pairs: DataFrame) -> np.ndarray:
+    """Bitmap of the pairs in column ``p0``."""
+    bits = BITMAP_BITS
 
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, block in _blocks(batch, longest):
-                for n, first, hashes in block.phrases(longest):
-                    if pairs is None:
-                        held.append(hashes)
-                    elif n == 2:
-                        frequent = np.zeros(len(block.words) + longest, bool)
-                        frequent[first] = _marked(pairs.value, hashes)
-                        # The last pairs of a part of a text begin in the next part, where they are judged.
-                        frequent[block.own:] = True
-                    elif n > 2:
-                        held.append(hashes[np.logical_and.reduce([frequent[first + i] for i in range(n - 1)])])
-                if sum(map(len, held)) >= HELD_HASHES:
-                    yield counts()
-        if held:
-            yield counts()
-
-    return mine
+            both = np.concatenate(_places(batch["p0"].to_numpy(), bits))
+            yield pa.RecordBatch.from_arrays([pa.array(both.view(np.int64))], ["place"])
 
-
-def _candidates(texts: DataFrame, support: int, longest: int, pairs: Broadcast | None = None) -> np.ndarray:
-    """Bitmap of all phrases that reach their share of the support in some shard and may reach all of it."""
-    share = -(-support // SHARDS)
-    local = (texts.mapInArrow(_mine(longest, pairs), "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
-             .filter(F.col("n") >= share))
-    most = F.sum("n") + (SHARDS - F.count("n")) * (share - 1)
-    found = (local.groupBy(F.shiftrightunsigned("phrase", _SHARD_BITS).alias("phrase")).agg(most.alias("most"))
-             .filter(F.col("most") >= support))
-    places = F.array(F.shiftrightunsigned("phrase", 64 - _SHARD_BITS - BITMAP_BITS),
-                     F.col("phrase").bitwiseAND((1 << BITMAP_BITS) - 1))
     place = F.col("place") + 1
-    pieces = (found.select(F.explode(places).alias("place")).groupBy(F.bitmap_bucket_number(place).alias("at"))
+    pieces = (pairs.select("p0").mapInArrow(places, "place long").groupBy(F.bitmap_bucket_number(place).alias("at"))
               .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
-    bitmap = np.zeros(1 << (BITMAP_BITS - 3), np.uint8)
+    bitmap = np.zeros(1 << (bits - 3), np.uint8)
     for row in pieces:
         size = len(row["bits"])
         bitmap[(row["at"] - 1) * size:row["at"] * size] = np.frombuffer(row["bits"], np.uint8)
     return bitmap
 
 
-def _count(longest: int, candidates: Broadcast):
-    """Candidates of one task with their counts; the empty phrase counts all words."""
-    schema = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("words", pa.int32()), ("n", pa.int64())])
+def _columns(longest: int) -> list[str]:
+    """Columns that hold a phrase as numbers, two words in each."""
+    return [f"p{i}" for i in range((longest + 1) // 2)]
+
+
+def _count_phrases(numbers: Broadcast, longest: int, pairs: Broadcast | None = None):
+    """Phrases of one task with their counts: all pairs of numbered words, or longer phrases of frequent ``pairs``."""
+    names = _columns(longest)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[tuple[str, int], Counter] = defaultdict(Counter)
-
-        def counts() -> Iterator[pa.RecordBatch]:
-            for (language, n), found in held.items():
-                phrases = pa.array(found.keys(), pa.binary()).cast(pa.string())
-                size = len(phrases)
-                yield pa.RecordBatch.from_arrays([pa.array([language] * size, pa.string()), phrases, pa.array([n] * size, pa.int32()),
-                                                  pa.array(found.values(), pa.int64())], schema=schema)
+        held: list[list[np.ndarray]] = []
+
+        def counts() -> pa.RecordBatch:
+            columns = [np.concatenate(c) for c in zip(*held, strict=True)]
             held.clear()
+            order = np.lexsort(columns[::-1])
+            columns = [c[order] for c in columns]
+            new = reduce(np.logical_or, [np.diff(c) != 0 for c in columns])
+            first = np.flatnonzero(np.concatenate([[True], new]))
+            n = np.diff(first, append=len(order))
+            return pa.RecordBatch.from_arrays([*[pa.array(c[first]) for c in columns], pa.array(n)], [*names, "n"])
+
+        def hold(words: np.ndarray, first: np.ndarray, n: int) -> None:
+            if len(first):
+                none = np.zeros(len(first), np.int64)
+                word = [words[first + i] if i < n else none for i in range(2 * len(names))]
+                held.append([a << 32 | b for a, b in zip(word[::2], word[1::2], strict=True)])
 
         for batch in batches:
-            for language, block in _blocks(batch, longest):
-                for n, first, hashes in block.phrases(longest):
-                    if n == 1:
-                        held[language, 0][b""] += len(first)
-                    first = first[_marked(candidates.value, hashes)]
-                    text, start, end = block.text, block.start[first].tolist(), block.end[first + n - 1].tolist()
-                    held[language, n].update([text[a:b] for a, b in zip(start, end, strict=True)])
-                if sum(map(len, held.values())) >= HELD_PHRASES:
-                    yield from counts()
-        yield from counts()
+            # Rare words and the ends of pieces are 0 and part of no phrase.
+            words = np.concatenate([np.zeros(0, np.int64), *[
+                np.fromiter(map(numbers.value.get(language, {}).get, found, repeat(0)), np.int64, len(found))
+                for language, found in _words(batch)]])
+            linked = (words[:-1] > 0) & (words[1:] > 0)
+            if pairs is None:
+                hold(words, np.flatnonzero(linked), 2)
+            else:
+                at = np.flatnonzero(linked)
+                linked[at] = _marked(pairs.value, words[at] << 32 | words[at + 1])
+                at = np.flatnonzero(linked)
+                linked = np.concatenate([linked, np.zeros(longest, bool)])
+                for n in range(3, longest + 1):
+                    at = at[linked[at + n - 2]]
+                    hold(words, at, n)
+            if sum(len(c[0]) for c in held) >= HELD_PHRASES:
+                yield counts()
+        if held:
+            yield counts()
 
     return count
 
 
+def _spell(vocabulary: Broadcast, names: list[str]):
+    """The texts of phrases that are held as numbers."""
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        languages, texts = vocabulary.value
+        for batch in batches:
+            columns = [batch[c].to_numpy() for c in names]
+            words = [w for c in columns for w in (c >> 32, c & 0xFFFFFFFF)]
+            parts = [texts.take(pa.array(w, mask=w == 0)) for w in words]
+            phrases = pc.binary_join_element_wise(*parts, " ", null_handling="skip")
+            size = np.sum([w > 0 for w in words], axis=0, dtype=np.int32)
+            yield pa.RecordBatch.from_arrays([languages.take(pa.array(words[0])), phrases, pa.array(size), batch["n"]],
+                                             ["lang", "phrase", "words", "n"])
+
+    return spell
+
+
 def phrase_counts(docs: DataFrame, support: int = SUPPORT, longest: int = LONGEST) -> DataFrame:
     """(lang, phrase, words, n): occurrences of every phrase of up to ``longest`` words that has ``support``.
 
@@ -221,11 +198,31 @@ def phrase_counts(docs: DataFrame, support: int = SUPPORT, longest: int = LONGES
     context = docs.sparkSession.sparkContext
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"),
                         F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    candidates = _candidates(texts, support, 2)
+    words = written(texts.mapInArrow(_count_words, "lang string, phrase string, n long").groupBy("lang", "phrase")
+                    .agg(F.sum("n").alias("n")).filter((F.col("n") >= support) | (F.col("phrase") == "")), "words")
+    frequent = words.filter("phrase != ''").toArrow().sort_by([("n", "descending"), ("lang", "ascending"), ("phrase", "ascending")])
+    # Number 0 stands for no word.
+    languages, spelled = (pa.concat_arrays([pa.array([""]), *frequent[c].cast(pa.string()).chunks]) for c in ("lang", "phrase"))
+    numbers: dict[str, dict[bytes, int]] = defaultdict(dict)
+    for i, (language, word) in enumerate(zip(languages.to_pylist(), spelled.cast(pa.binary()).to_pylist(), strict=True)):
+        if i:
+            numbers[language][word] = i
+    known, vocabulary = context.broadcast(dict(numbers)), context.broadcast((languages, spelled))
+
+    def counted(size: int, pairs: Broadcast | None = None) -> DataFrame:
+        names = _columns(size)
+        return (texts.mapInArrow(_count_phrases(known, size, pairs), ", ".join(f"{c} long" for c in [*names, "n"]))
+                .groupBy(*names).agg(F.sum("n").alias("n")).filter(F.col("n") >= support))
+
+    out = words.select("lang", "phrase", F.when(F.col("phrase") == "", 0).otherwise(1).alias("words"), "n")
+    schema = "lang string, phrase string, words int, n long"
+    if longest > 1:
+        pairs = written(counted(2), "pairs")
+        out = out.union(pairs.mapInArrow(_spell(vocabulary, _columns(2)), schema))
     if longest > 2:
-        candidates = candidates | _candidates(texts, support, longest, context.broadcast(candidates))
-    return (texts.mapInArrow(_count(longest, context.broadcast(candidates)), "lang string, phrase string, words int, n long")
-            .groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).filter((F.col("n") >= support) | (F.col("words") == 0)))
+        longer = counted(longest, context.broadcast(_bitmap(pairs)))
+        out = out.union(longer.mapInArrow(_spell(vocabulary, _columns(longest)), schema))
+    return out
 
 
 def collocations(docs: DataFrame, support: int = SUPPORT, longest: int = LONGEST, best: int = BEST) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 import re
+import uuid
 from collections import Counter, defaultdict
 
 from pxlake.llm import collocations as C
@@ -75,3 +76,25 @@ def test_support_in_one_shard_only(spark):
 
 def test_no_documents(spark):
     check(spark, [])
+
+
+def test_a_phrase_leaves_one_task_as_text(spark, monkeypatch, tmp_path):
+    text = " ".join(f"word{i}" for i in range(50))
+    docs = spark.createDataFrame([("en", text)] * 12, "lang string, text string").repartition(12)
+    folder, plain_map = str(tmp_path), type(docs).mapInArrow
+
+    def counting_map(df, function, schema):
+        def counted(batches):
+            for batch in function(batches):
+                if "phrase string" in schema:
+                    with open(f"{folder}/{uuid.uuid4().hex}", "w", encoding="utf-8") as f:
+                        f.writelines(p + "\n" for p in batch["phrase"].to_pylist() if " " in p)
+                yield batch
+        return plain_map(df, counted, schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", counting_map)
+    phrases = C.phrase_counts(docs, support=12).filter("words > 1").collect()
+    assert {r["n"] for r in phrases} == {12}
+    spelled = [p for file in tmp_path.iterdir() for p in file.read_text(encoding="utf-8").splitlines()]
+    assert sorted(spelled) == sorted(r["phrase"] for r in phrases)
+    assert len(spelled) == 49 + 48 + 47
