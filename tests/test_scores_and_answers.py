@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import uuid
 from decimal import Decimal
 
 import pandas as pd
@@ -66,6 +67,24 @@ def test_scores_are_cut_by_month_ward_therapist_and_condition(spark):
     assert chosen(start=dt.date(2024, 2, 1), practitioner_ref="Practitioner/x") == {("t", 1)}
 
 
+def test_slices_compute_each_answer_once(spark, tmp_path):
+    folder = str(tmp_path)
+
+    def seen(batches):
+        for batch in batches:
+            with open(f"{folder}/{uuid.uuid4().hex}", "w", encoding="utf-8") as f:
+                f.write(str(batch.num_rows))
+            yield batch
+
+    conditions = spark.createDataFrame([("Patient/p1", "c1")], "patient_ref string, condition_code string")
+    # An encounter that is stored twice counts twice in all slices but those by condition.
+    twice = wards(spark).union(wards(spark).filter("encounter_ref = 'Encounter/e1'"))
+    out = M.sliced_scores(scored(spark).mapInArrow(seen, SCORED), twice, conditions).collect()
+    n = {(r.slice_by, r.slice_value): r.n for r in out if r.level == "survey" and r.questionnaire_url == "s"}
+    assert (n["all", None], n["ward", "Location/w1"], n["condition", "c1"]) == (5, 4, 2)
+    assert sum(int(f.read_text()) for f in tmp_path.iterdir()) == 4
+
+
 def test_ward_age_and_quantile_scores(spark):
     by_ward = {(r.ward_ref, r.questionnaire_url): (r.score, r.n) for r in M.ward_scores(scored(spark), wards(spark)).collect()}
     assert by_ward == {("Location/w1", "s"): (75.0, 2), ("Location/w2", "s"): (0.0, 1), (None, "t"): (8.0, 1)}
